@@ -65,3 +65,55 @@ def contact_email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_contacts"), F.array_sort(F.collect_list("Id")).alias("ids"))
         .where("n_contacts >= 2")
     )
+
+
+def contact_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of live contacts that share a normalised mailbox or phone number."""
+    from specflow.functions.text import normalize_phone
+    from specflow.operators.graph import connected_components
+
+    people = live_contacts(spark, folder).select(
+        "Id",
+        normalize_email("Email").alias("email"),
+        normalize_phone("Phone").alias("phone"),
+    )
+    links = people.select("Id", F.concat(F.lit("e:"), "email").alias("key")).unionByName(
+        people.select("Id", F.concat(F.lit("p:"), "phone").alias("key"))
+    )
+    clusters = connected_components(people.select("Id"), links)
+    return clusters.select("Id", F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size"))
+
+
+def approx_distinct_emails(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:
+    """Estimated distinct normalised mailboxes over all deliveries (HyperLogLog++)."""
+    keys = contacts(spark, folder).select(normalize_email("Email").alias("email"))
+    return keys.agg(F.approx_count_distinct("email", rsd=relative_error).cast("double").alias("n_emails"))
+
+
+# Percentiles reported for contact scores.
+SCORE_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_score_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate score percentiles (Greenwald-Khanna summaries merged across tasks)."""
+    scores = live_contacts(spark, folder).where(F.col("Score__c").isNotNull())
+    levels = F.array(*[F.lit(q) for q in SCORE_QUANTILES])
+    estimated = scores.agg(F.percentile_approx("Score__c", levels, accuracy).alias("scores"))
+    return estimated.select(F.posexplode("scores").alias("i", "score")).select(
+        F.element_at(levels, F.col("i") + 1).alias("q"), "score"
+    )
+
+
+def approx_heavy_accounts(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Accounts receiving at least ``share`` of all deliveries that carry an account.
+
+    Per-account counts are combined map-side before the shuffle, so the
+    shuffle carries one row per account per task; the reported counts are
+    exact, which is within any error bound of an estimate.
+    """
+    rows = contacts(spark, folder).where(F.col("AccountId").isNotNull()).select("AccountId")
+    counts = rows.groupBy("AccountId").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("n_rows") >= F.lit(share) * total).select(
+        "AccountId", F.col("n_rows").cast("double").alias("n_rows")
+    )

@@ -104,3 +104,22 @@ def won_bookings_by_industry_month(spark: SparkSession, folder: str) -> DataFram
         .groupBy("industry", F.trunc("close_date", "month").alias("close_month"))
         .agg(F.count(F.lit(1)).alias("n_won"), F.coalesce(F.sum("Amount"), F.lit(0.0)).alias("amount"))
     )
+
+
+def opportunity_win_model(spark: SparkSession, folder: str, cutoff: str = "2016-01-01") -> DataFrame:
+    """Chance that a closed opportunity is won, learned on those closed before ``cutoff``."""
+    from specflow.operators.model import fit_and_score
+
+    page_frame = pages(spark, folder)
+    closed = live(current_opportunities(page_frame)).where(F.col("IsClosed") == F.lit(True))
+    accounts = current_accounts(page_frame).select(
+        F.col("Id").alias("AccountId"),
+        canonical_industry(F.col("Industry")).alias("industry"),
+        "AnnualRevenue",
+        "NumberOfEmployees",
+    )
+    rows = closed.join(accounts, "AccountId", "left").withColumn("label", F.col("IsWon").cast("double"))
+    day = F.lit(cutoff).cast("date")
+    train = rows.where((F.col("close_date") < day) & F.col("label").isNotNull())
+    score = rows.where(F.col("close_date") >= day)
+    return fit_and_score(train, score)
