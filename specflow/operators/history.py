@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from specflow.operators.versions import latest_by, live
-from specflow.sources.objects import CONTACT_ORDER
+from specflow.sources.objects import contact_order
 
 
 def snapshot(versions: DataFrame, max_batch: int | None = None, as_of: dt.datetime | None = None) -> DataFrame:
@@ -24,13 +24,13 @@ def snapshot(versions: DataFrame, max_batch: int | None = None, as_of: dt.dateti
         rows = rows.where(F.col("batch_id") <= F.lit(max_batch))
     if as_of is not None:
         rows = rows.where(F.col("modified_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    return live(latest_by(rows, ["Id"], CONTACT_ORDER))
+    return live(latest_by(rows, ["Id"], contact_order()))
 
 
 def distinct_versions(versions: DataFrame) -> DataFrame:
     """One row per (Id, modified_at): copies collapse to the latest delivered one."""
     rows = versions.where(F.col("modified_at").isNotNull())
-    return latest_by(rows, ["Id", "modified_at"], CONTACT_ORDER[1:])
+    return latest_by(rows, ["Id", "modified_at"], contact_order()[1:])
 
 
 def validity_intervals(versions: DataFrame) -> DataFrame:
@@ -66,4 +66,4 @@ def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
     Deleted winners stay in the state as tombstones so that an older row
     arriving late cannot bring a removed record back; readers filter them.
     """
-    return latest_by(state.unionByName(incoming, allowMissingColumns=True), ["Id"], CONTACT_ORDER)
+    return latest_by(state.unionByName(incoming, allowMissingColumns=True), ["Id"], contact_order())

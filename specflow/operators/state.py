@@ -18,7 +18,7 @@ from specflow.operators.history import merge_state
 from specflow.operators.versions import latest_by, live
 from specflow.session import cut_lineage
 from specflow.sinks.tables import quote_name
-from specflow.sources.objects import CONTACT_ORDER
+from specflow.sources.objects import contact_order
 
 STATE_COLUMNS = ("Id", "AccountId", "Name", "Email", "Phone", "Score__c", "IsDeleted", "modified_at", "batch_id", "fetched_at")
 STATE_DDL = (
@@ -46,13 +46,13 @@ class ContactStateTable:
     def load(self, versions: DataFrame) -> None:
         """Replace the whole table with the current versions among ``versions``."""
         self.create()
-        rows = self._bucketed(latest_by(versions, ["Id"], CONTACT_ORDER))
+        rows = self._bucketed(latest_by(versions, ["Id"], contact_order()))
         self._write(rows, overwrite_all=True)
 
     def merge(self, versions: DataFrame) -> None:
         """Merge a batch of versions (rows with ``modified_at``) into the table."""
         self.create()
-        incoming = self._bucketed(latest_by(versions, ["Id"], CONTACT_ORDER))
+        incoming = self._bucketed(latest_by(versions, ["Id"], contact_order()))
         incoming = cut_lineage(incoming)
         touched = incoming.select("bucket").distinct()
         stored = self.spark.table(quote_name(self.name)).join(touched, "bucket", "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from specflow.functions.datetimes import seconds_between
 from specflow.operators.versions import latest_by, live
 from specflow.session import read_table
-from specflow.sources.objects import PAGE_ORDER, current_accounts, current_opportunities, page_records
+from specflow.sources.objects import current_accounts, current_opportunities, page_order, page_records
 
 OPPORTUNITY_COLUMNS = (
     "Id", "AccountId", "StageName", "Amount", "close_date", "IsClosed", "IsWon", "LeadSource", "Type", "IsDeleted", "modified_at",
@@ -58,7 +58,7 @@ def top_by_amount(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 def stage_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (Id, modification instant) versions of Opportunities with their stage."""
     records = page_records(pages(spark, folder), "Opportunity").where(F.col("modified_at").isNotNull())
-    return latest_by(records, ["Id", "modified_at"], PAGE_ORDER[1:]).select("Id", "modified_at", "StageName")
+    return latest_by(records, ["Id", "modified_at"], page_order()[1:]).select("Id", "modified_at", "StageName")
 
 
 def stage_transitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,18 +29,14 @@ CONTACT_FIELDS = (
 ACCOUNT_FIELDS = tuple(f.name for f in P.ACCOUNT_RECORD.fields if f.name != "attributes")
 OPPORTUNITY_FIELDS = tuple(f.name for f in P.OPPORTUNITY_RECORD.fields if f.name != "attributes")
 
-# Order that picks the current delivery of a Contact: latest modification, then latest batch.
-CONTACT_ORDER = (
-    F.col("modified_at").desc_nulls_last(),
-    F.col("batch_id").desc_nulls_last(),
-    F.col("fetched_at").desc_nulls_last(),
-)
-# Order that picks the current record among saved pages: latest modification, then latest page.
-PAGE_ORDER = (
-    F.col("modified_at").desc_nulls_last(),
-    F.col("requested_at").desc_nulls_last(),
-    F.col("page_id").desc_nulls_last(),
-)
+def contact_order() -> tuple:
+    """Order that picks the current delivery of a Contact: latest modification, then latest batch."""
+    return tuple(F.col(c).desc_nulls_last() for c in ("modified_at", "batch_id", "fetched_at"))
+
+
+def page_order() -> tuple:
+    """Order that picks the current record among saved pages: latest modification, then latest page."""
+    return tuple(F.col(c).desc_nulls_last() for c in ("modified_at", "requested_at", "page_id"))
 
 
 # ---------------------------------------------------------------- contacts
@@ -55,7 +51,7 @@ def current_contacts(contact_records: DataFrame, keep_delivery: bool = False) ->
     Columns: the Contact fields plus ``modified_at``; ``batch_id`` and
     ``fetched_at`` too when ``keep_delivery`` is set.
     """
-    latest = latest_by(contact_versions(contact_records), ["Id"], CONTACT_ORDER)
+    latest = latest_by(contact_versions(contact_records), ["Id"], contact_order())
     extra = ("batch_id", "fetched_at") if keep_delivery else ()
     return latest.select(*CONTACT_FIELDS, "modified_at", *extra)
 
@@ -70,13 +66,13 @@ def page_records(response_pages: DataFrame, object_name: str) -> DataFrame:
 
 def current_accounts(response_pages: DataFrame) -> DataFrame:
     """Current version of every Account in the saved pages (deleted ones kept)."""
-    latest = latest_by(page_records(response_pages, "Account"), ["Id"], PAGE_ORDER)
+    latest = latest_by(page_records(response_pages, "Account"), ["Id"], page_order())
     return latest.select(*ACCOUNT_FIELDS, "modified_at")
 
 
 def current_opportunities(response_pages: DataFrame) -> DataFrame:
     """Current version of every Opportunity in the saved pages, with ``close_date``."""
-    latest = latest_by(page_records(response_pages, "Opportunity"), ["Id"], PAGE_ORDER)
+    latest = latest_by(page_records(response_pages, "Opportunity"), ["Id"], page_order())
     return latest.select(*OPPORTUNITY_FIELDS, "modified_at", api_date("CloseDate").alias("close_date"))
 
 
