@@ -10,6 +10,7 @@ from specflow.operators.versions import live
 from specflow.plans.contacts import account_contact_counts, live_contacts
 from specflow.session import read_table
 from specflow.sources.objects import current_accounts, current_opportunities
+from specflow.plans.sql_views import CURRENT_ACCOUNTS, CURRENT_CONTACTS, CURRENT_OPPORTUNITIES
 
 ACCOUNT_COLUMNS = ("Id", "Name", "ParentId", "Industry", "Type", "AnnualRevenue", "NumberOfEmployees", "IsDeleted", "modified_at")
 
@@ -86,3 +87,54 @@ def account_ultimate_parent(spark: SparkSession, folder: str) -> DataFrame:
 def account_hierarchy_revenue(spark: SparkSession, folder: str) -> DataFrame:
     nodes = live_accounts(spark, folder).select("Id", "ParentId", "AnnualRevenue")
     return hierarchy.subtree_totals(nodes, value="AnnualRevenue")
+
+
+# ----------------------------------------------------------- reference SQL (DuckDB)
+
+LATEST_ACCOUNT_VERSIONS_SQL = f"""WITH {CURRENT_ACCOUNTS}
+SELECT Id, Name, ParentId, Industry, Type, AnnualRevenue, NumberOfEmployees, IsDeleted, modified_at FROM current_accounts"""
+ACCOUNT_CONTACT_ENRICHMENT_SQL = f"""WITH {CURRENT_CONTACTS}, {CURRENT_ACCOUNTS}
+SELECT c.Id, c.Name, c.Email, c.AccountId, a.Name AS account_name, a.Industry AS industry
+FROM live_contacts c JOIN live_accounts a ON c.AccountId = a.Id"""
+ORPHAN_CONTACT_REFERENCES_SQL = f"""WITH {CURRENT_CONTACTS}, {CURRENT_ACCOUNTS}
+SELECT c.Id, c.AccountId FROM live_contacts c
+WHERE c.AccountId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM live_accounts a WHERE a.Id = c.AccountId)"""
+ACCOUNTS_WITHOUT_CONTACTS_SQL = f"""WITH {CURRENT_CONTACTS}, {CURRENT_ACCOUNTS}
+SELECT a.Id, a.Name FROM live_accounts a WHERE NOT EXISTS (SELECT 1 FROM live_contacts c WHERE c.AccountId = a.Id)"""
+ACCOUNT_OPPORTUNITY_SUMMARY_SQL = f"""WITH {CURRENT_CONTACTS}, {CURRENT_ACCOUNTS}, {CURRENT_OPPORTUNITIES},
+o AS (
+    SELECT AccountId, count(*) FILTER (WHERE IsClosed = false) AS n_open,
+           sum(Amount) FILTER (WHERE IsClosed = false) AS open_amount, sum(Amount) FILTER (WHERE IsWon) AS won_amount
+    FROM live_opportunities GROUP BY AccountId
+),
+c AS (SELECT AccountId, count(*) AS n FROM live_contacts GROUP BY AccountId)
+SELECT a.Id, CAST(coalesce(o.n_open, 0) AS BIGINT) AS n_open, coalesce(o.open_amount, 0.0) AS open_amount,
+       coalesce(o.won_amount, 0.0) AS won_amount, CAST(coalesce(c.n, 0) AS BIGINT) AS n_contacts
+FROM live_accounts a LEFT JOIN o ON o.AccountId = a.Id LEFT JOIN c ON c.AccountId = a.Id"""
+_ACCOUNT_EDGES_SQL = """edges AS (
+    SELECT a.Id AS child, a.ParentId AS parent FROM live_accounts a JOIN live_accounts p ON a.ParentId = p.Id
+)"""
+ACCOUNT_ULTIMATE_PARENT_SQL = f"""WITH RECURSIVE {CURRENT_ACCOUNTS}, {_ACCOUNT_EDGES_SQL},
+walk(start, cur, depth, path) AS (
+    SELECT Id, Id, 0, [Id] FROM live_accounts
+    UNION ALL
+    SELECT w.start, e.parent, w.depth + 1, list_append(w.path, e.parent)
+    FROM walk w JOIN edges e ON e.child = w.cur WHERE NOT list_contains(w.path, e.parent)
+),
+ends AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY start ORDER BY depth DESC) AS rn FROM walk) WHERE rn = 1)
+SELECT start AS Id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM edges e WHERE e.child = ends.cur) THEN cur END AS top_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM edges e WHERE e.child = ends.cur) THEN CAST(depth AS INT) END AS depth
+FROM ends"""
+ACCOUNT_HIERARCHY_REVENUE_SQL = f"""WITH RECURSIVE {CURRENT_ACCOUNTS}, {_ACCOUNT_EDGES_SQL},
+closure(descendant, ancestor) AS (
+    SELECT child, parent FROM edges
+    UNION
+    SELECT c.descendant, e.parent FROM closure c JOIN edges e ON c.ancestor = e.child
+)
+SELECT a.Id, CAST(count(c.descendant) AS BIGINT) AS n_descendants,
+       coalesce(any_value(a.AnnualRevenue), 0.0) + coalesce(sum(d.AnnualRevenue), 0.0) AS subtree_revenue
+FROM live_accounts a
+LEFT JOIN closure c ON c.ancestor = a.Id AND c.descendant <> a.Id
+LEFT JOIN live_accounts d ON d.Id = c.descendant
+GROUP BY a.Id"""

@@ -9,6 +9,7 @@ from specflow.functions.types import convert, legacy_target_type, target_type
 from specflow.session import read_table
 from specflow.sources.catalog import description_fields, latest_description
 from specflow.sources.objects import current_contacts
+from specflow.plans.sql_views import CURRENT_CONTACTS, instant_sql
 
 COMPARED_PROPERTIES = ("type", "length", "precision", "scale", "custom", "label", "nillable")
 
@@ -82,3 +83,44 @@ def cast_extract_to_types(spark: SparkSession, folder: str) -> DataFrame:
     contacts = current_contacts(read_table(spark, folder, "contact_records"))
     typed, _ = typed_extract(contacts, fields)
     return typed
+
+
+# ----------------------------------------------------------- reference SQL (DuckDB)
+
+LATEST_DESCRIPTION_SQL = """latest_description AS (
+    SELECT DISTINCT * EXCLUDE (newest) FROM (
+        SELECT *, max(described_at) OVER (PARTITION BY object_name) AS newest FROM field_catalog
+    ) WHERE described_at = newest
+)"""
+MAP_FIELD_TYPES_SQL = f"""WITH {LATEST_DESCRIPTION_SQL},
+typed AS (
+    SELECT object_name, name, type,
+           CASE WHEN type IN ('id', 'string', 'picklist', 'reference', 'textarea') THEN 'varchar(' || length || ')'
+                WHEN type = 'boolean' THEN 'decimal(1,0)'
+                WHEN type IN ('datetime', 'date') THEN 'timestamp(6)'
+                WHEN type = 'double' THEN 'decimal(' || precision || ', ' || scale || ')' END AS target_type
+    FROM latest_description
+)
+SELECT DISTINCT object_name, name, type, target_type,
+       CASE WHEN type IN ('id', 'string', 'boolean', 'datetime', 'date', 'double') THEN target_type ELSE 'None' END AS legacy_type
+FROM typed"""
+FIELD_CATALOG_DRIFT_SQL = """WITH catalog AS (SELECT DISTINCT * FROM field_catalog),
+spans AS (
+    SELECT object_name, min(described_at) AS first_at, max(described_at) AS last_at FROM catalog
+    GROUP BY object_name HAVING count(DISTINCT described_at) >= 2
+),
+a AS (SELECT c.* FROM catalog c JOIN spans s ON c.object_name = s.object_name AND c.described_at = s.first_at),
+b AS (SELECT c.* FROM catalog c JOIN spans s ON c.object_name = s.object_name AND c.described_at = s.last_at)
+SELECT coalesce(a.object_name, b.object_name) AS object_name, coalesce(a.name, b.name) AS name,
+       CASE WHEN a.name IS NULL THEN 'added' WHEN b.name IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM a FULL OUTER JOIN b ON a.object_name = b.object_name AND a.name = b.name
+WHERE a.name IS NULL OR b.name IS NULL
+   OR a.type IS DISTINCT FROM b.type OR a.length IS DISTINCT FROM b.length OR a.precision IS DISTINCT FROM b.precision
+   OR a.scale IS DISTINCT FROM b.scale OR a.custom IS DISTINCT FROM b.custom OR a.label IS DISTINCT FROM b.label
+   OR a.nillable IS DISTINCT FROM b.nillable"""
+CAST_EXTRACT_TO_TYPES_SQL = f"""WITH {CURRENT_CONTACTS}
+SELECT Id, AccountId, TRY_CAST(CAST(Score__c AS VARCHAR) AS DECIMAL(18, 2)) AS Score__c,
+       CAST(TRY_CAST(Birthdate AS DATE) AS TIMESTAMP) AS Birthdate,
+       {instant_sql('CreatedDate')} AS CreatedDate, {instant_sql('LastModifiedDate')} AS LastModifiedDate,
+       CAST(CAST(IsDeleted AS INT) AS DECIMAL(1, 0)) AS IsDeleted
+FROM current_contacts"""

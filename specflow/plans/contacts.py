@@ -9,6 +9,7 @@ from specflow.functions.text import normalize_email, null_safe_length, prefix_te
 from specflow.operators.versions import live
 from specflow.session import read_table
 from specflow.sources.objects import current_contacts
+from specflow.plans.sql_views import CURRENT_CONTACTS
 
 
 def contacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,3 +118,27 @@ def approx_heavy_accounts(spark: SparkSession, folder: str, share: float = 0.01)
     return counts.where(F.col("n_rows") >= F.lit(share) * total).select(
         "AccountId", F.col("n_rows").cast("double").alias("n_rows")
     )
+
+
+# ----------------------------------------------------------- reference SQL (DuckDB)
+
+CONTACT_FIELDS_SQL = (
+    "Id, AccountId, FirstName, LastName, Name, AssistantName, Email, Phone, Title, LeadSource, Level__c, Score__c, "
+    "Birthdate, Description, MailingAddress, CreatedDate, LastModifiedDate, IsDeleted"
+)
+NORMALIZED_EMAIL_SQL = r"nullif(lower(regexp_replace(Email, '^\s+|\s+$', '', 'g')), '')"
+
+LATEST_CONTACT_VERSIONS_SQL = f"WITH {CURRENT_CONTACTS} SELECT {CONTACT_FIELDS_SQL}, modified_at FROM current_contacts"
+CONTACTS_PER_ACCOUNT_SQL = f"""WITH {CURRENT_CONTACTS}
+SELECT AccountId, count(*) AS n_contacts FROM live_contacts WHERE AccountId IS NOT NULL GROUP BY AccountId"""
+TOP_ACCOUNTS_BY_CONTACTS_SQL = f"""WITH {CURRENT_CONTACTS},
+counts AS (SELECT AccountId, count(*) AS n_contacts FROM live_contacts WHERE AccountId IS NOT NULL GROUP BY AccountId)
+SELECT CAST(row_number() OVER (ORDER BY n_contacts DESC, AccountId) AS INT) AS rank, AccountId, n_contacts
+FROM counts ORDER BY rank LIMIT 10"""
+NULL_SAFE_ASSISTANT_LENGTH_SQL = f"""WITH {CURRENT_CONTACTS}
+SELECT Id, CAST(coalesce(length(AssistantName), 0) AS INT) AS assistant_len FROM current_contacts"""
+PREFIXED_ACCOUNT_IDS_SQL = f"WITH {CURRENT_CONTACTS} SELECT Id, 'ADD_SOMETHING' || AccountId AS tagged FROM current_contacts"
+CONTACT_EMAIL_DUPLICATES_SQL = f"""WITH {CURRENT_CONTACTS},
+keyed AS (SELECT Id, {NORMALIZED_EMAIL_SQL} AS email FROM live_contacts)
+SELECT email, count(*) AS n_contacts, list_sort(list(Id)) AS ids FROM keyed WHERE email IS NOT NULL
+GROUP BY email HAVING count(*) >= 2"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from specflow.operators.history import changes_between, distinct_versions, snapshot, validity_intervals
 from specflow.session import read_table
 from specflow.sources.objects import contact_versions
+from specflow.plans.sql_views import CONTACT_VERSIONS
 
 # Start of fetch batch 1; every batch covers six hours from there.
 BATCH_EPOCH = dt.datetime(2015, 1, 1)
@@ -111,3 +112,71 @@ def contact_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select("n_rows", F.explode(F.array(*entries)).alias("e")).select(
         "e.column_name", "n_rows", "e.n_null", "e.n_empty", "e.n_distinct"
     )
+
+
+# ----------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _latest_live_sql(where: str) -> str:
+    return f"""SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY Id ORDER BY modified_at DESC NULLS LAST, batch_id DESC NULLS LAST, fetched_at DESC NULLS LAST
+        ) AS rn FROM contact_versions WHERE {where}
+    ) WHERE rn = 1 AND NOT coalesce(IsDeleted, false)"""
+
+
+_DISTINCT_VERSIONS_SQL = """distinct_versions AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY Id, modified_at ORDER BY batch_id DESC NULLS LAST, fetched_at DESC NULLS LAST
+        ) AS rn FROM contact_versions WHERE modified_at IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+CONTACT_AS_OF_SNAPSHOT_SQL = f"""WITH {CONTACT_VERSIONS}
+SELECT Id, AccountId, Name, Email, modified_at FROM ({_latest_live_sql("modified_at <= TIMESTAMP '2016-01-01 00:00:00'")})"""
+CONTACT_SCD2_HISTORY_SQL = f"""WITH {CONTACT_VERSIONS}, {_DISTINCT_VERSIONS_SQL}
+SELECT Id, modified_at AS valid_from, lead(modified_at) OVER (PARTITION BY Id ORDER BY modified_at) AS valid_to,
+       lead(modified_at) OVER (PARTITION BY Id ORDER BY modified_at) IS NULL AS is_current,
+       AccountId, Name, Email, IsDeleted
+FROM distinct_versions"""
+SNAPSHOT_CHANGE_CAPTURE_SQL = f"""WITH {CONTACT_VERSIONS},
+s1 AS ({_latest_live_sql("batch_id <= 1000")}),
+s2 AS ({_latest_live_sql("batch_id <= 2000")})
+SELECT coalesce(s1.Id, s2.Id) AS Id,
+       CASE WHEN s1.Id IS NULL THEN 'insert' WHEN s2.Id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       s2.modified_at
+FROM s1 FULL OUTER JOIN s2 ON s1.Id = s2.Id
+WHERE s1.Id IS NULL OR s2.Id IS NULL OR s1.modified_at IS DISTINCT FROM s2.modified_at"""
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {CONTACT_VERSIONS},
+lags AS (
+    SELECT batch_id, batch_id - (CAST(floor((epoch_ms(modified_at) - epoch_ms(TIMESTAMP '2015-01-01')) / 21600000.0) AS BIGINT) + 1) AS lag
+    FROM contact_versions
+)
+SELECT batch_id, count(*) AS late_rows, max(lag) AS max_lag FROM lags WHERE lag > 4 GROUP BY batch_id"""
+BATCH_DELIVERY_STATS_SQL = """WITH whole AS (SELECT DISTINCT * FROM contact_records),
+distinct_rows AS (SELECT batch_id, count(*) AS n FROM whole GROUP BY batch_id)
+SELECT r.batch_id, count(*) AS n_rows, count(DISTINCT r.Id) AS n_ids, count(*) - any_value(d.n) AS n_repeats,
+       count(*) FILTER (WHERE r.IsDeleted) AS n_deleted, min(r.fetched_at) AS first_fetch, max(r.fetched_at) AS last_fetch
+FROM contact_records r JOIN distinct_rows d ON d.batch_id = r.batch_id GROUP BY r.batch_id"""
+DAILY_CONTACT_CHANGES_SQL = f"""WITH {CONTACT_VERSIONS}, {_DISTINCT_VERSIONS_SQL},
+days AS (
+    SELECT Id, CAST(modified_at AS DATE) AS day, row_number() OVER (PARTITION BY Id ORDER BY modified_at) = 1 AS is_new,
+           coalesce(IsDeleted, false) AS is_deleted
+    FROM distinct_versions
+)
+SELECT day, count(*) AS n_versions, count(*) FILTER (WHERE is_new) AS n_new, count(*) FILTER (WHERE is_deleted) AS n_deleted,
+       count(DISTINCT Id) AS n_ids
+FROM days GROUP BY day"""
+_PROFILED_COLUMNS = (
+    ("Id", True), ("attributes", False), ("AccountId", True), ("FirstName", True), ("LastName", True), ("Name", True),
+    ("AssistantName", True), ("Email", True), ("Phone", True), ("Title", True), ("LeadSource", True),
+    ("Level__c", True), ("Score__c", False), ("Birthdate", True), ("Description", True), ("MailingAddress", False),
+    ("CreatedDate", True), ("LastModifiedDate", True), ("IsDeleted", False), ("batch_id", False), ("fetched_at", False),
+)
+CONTACT_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, count(*) AS n_rows, count(*) - count("{name}") AS n_null,
+       {f'count(*) FILTER (WHERE "{name}" = {chr(39)}{chr(39)})' if text else 'CAST(0 AS BIGINT)'} AS n_empty,
+       count(DISTINCT "{name}") AS n_distinct FROM contact_records"""
+    for name, text in _PROFILED_COLUMNS
+)

@@ -9,6 +9,7 @@ from specflow.functions.datetimes import seconds_between
 from specflow.operators.versions import latest_by, live
 from specflow.session import read_table
 from specflow.sources.objects import current_accounts, current_opportunities, page_order, page_records
+from specflow.plans.sql_views import CURRENT_ACCOUNTS, CURRENT_OPPORTUNITIES
 
 OPPORTUNITY_COLUMNS = (
     "Id", "AccountId", "StageName", "Amount", "close_date", "IsClosed", "IsWon", "LeadSource", "Type", "IsDeleted", "modified_at",
@@ -123,3 +124,51 @@ def opportunity_win_model(spark: SparkSession, folder: str, cutoff: str = "2016-
     train = rows.where((F.col("close_date") < day) & F.col("label").isNotNull())
     score = rows.where(F.col("close_date") >= day)
     return fit_and_score(train, score)
+
+
+# ----------------------------------------------------------- reference SQL (DuckDB)
+
+LATEST_OPPORTUNITY_VERSIONS_SQL = f"""WITH {CURRENT_OPPORTUNITIES}
+SELECT Id, AccountId, StageName, Amount, TRY_CAST(CloseDate AS DATE) AS close_date, IsClosed, IsWon, LeadSource, Type,
+       IsDeleted, modified_at
+FROM current_opportunities"""
+OPEN_BY_STAGE_MONTH_SQL = f"""WITH {CURRENT_OPPORTUNITIES}
+SELECT StageName, CAST(date_trunc('month', close_date) AS DATE) AS close_month, count(*) AS n_opps,
+       coalesce(sum(Amount), 0.0) AS amount
+FROM live_opportunities WHERE IsClosed = false GROUP BY 1, 2"""
+WIN_RATE_BY_SOURCE_SQL = f"""WITH {CURRENT_OPPORTUNITIES}
+SELECT LeadSource, count(*) AS n_closed, count(*) FILTER (WHERE IsWon) AS n_won,
+       (count(*) FILTER (WHERE IsWon)) / count(*) AS win_rate
+FROM live_opportunities WHERE IsClosed = true GROUP BY LeadSource"""
+TOP_BY_AMOUNT_SQL = f"""WITH {CURRENT_OPPORTUNITIES}
+SELECT CAST(row_number() OVER (ORDER BY Amount DESC, Id) AS INT) AS rank, Id, Amount
+FROM live_opportunities WHERE Amount IS NOT NULL ORDER BY rank LIMIT 20"""
+_STAGE_VERSIONS_SQL = """stage_versions AS (
+    SELECT Id, modified_at, StageName FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY Id, modified_at ORDER BY requested_at DESC NULLS LAST, page_id DESC NULLS LAST
+        ) AS rn FROM opportunity_records WHERE modified_at IS NOT NULL
+    ) WHERE rn = 1
+),
+ordered AS (
+    SELECT *, lag(StageName) OVER (PARTITION BY Id ORDER BY modified_at) AS previous,
+           row_number() OVER (PARTITION BY Id ORDER BY modified_at) AS n
+    FROM stage_versions
+)"""
+STAGE_TRANSITIONS_SQL = f"""WITH {CURRENT_OPPORTUNITIES}, {_STAGE_VERSIONS_SQL}
+SELECT previous AS from_stage, StageName AS to_stage, count(*) AS n_moves
+FROM ordered WHERE n > 1 AND previous IS DISTINCT FROM StageName GROUP BY 1, 2"""
+STAGE_DURATIONS_SQL = f"""WITH {CURRENT_OPPORTUNITIES}, {_STAGE_VERSIONS_SQL},
+starts AS (SELECT * FROM ordered WHERE n = 1 OR previous IS DISTINCT FROM StageName),
+stays AS (SELECT StageName, modified_at, lead(modified_at) OVER (PARTITION BY Id ORDER BY modified_at) AS ended_at FROM starts)
+SELECT StageName, count(*) AS n_stays, avg(epoch(ended_at) - epoch(modified_at)) / 86400.0 AS avg_days
+FROM stays WHERE ended_at IS NOT NULL GROUP BY StageName"""
+WON_BOOKINGS_BY_INDUSTRY_MONTH_SQL = f"""WITH {CURRENT_OPPORTUNITIES}, {CURRENT_ACCOUNTS},
+industries AS (
+    SELECT Id AS AccountId, upper(substr(nullif(trim(Industry), ''), 1, 1)) || lower(substr(nullif(trim(Industry), ''), 2)) AS industry
+    FROM current_accounts
+)
+SELECT i.industry, CAST(date_trunc('month', o.close_date) AS DATE) AS close_month, count(*) AS n_won,
+       coalesce(sum(o.Amount), 0.0) AS amount
+FROM live_opportunities o LEFT JOIN industries i ON i.AccountId = o.AccountId
+WHERE o.IsWon = true GROUP BY 1, 2"""

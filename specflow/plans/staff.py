@@ -71,3 +71,22 @@ def staff_repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
         )
         .where("n_lines >= 2")
     )
+
+
+# ----------------------------------------------------------- reference SQL (DuckDB)
+def _integer_sql(field: str) -> str:
+    return f"CASE WHEN regexp_full_match({field}, '[+-]?[0-9]+') THEN TRY_CAST({field} AS INTEGER) END"
+
+
+STAFF_FIELDS_SQL = f"""SELECT file_name, line_no, value, len(string_split(value, ',')) AS n_fields,
+       {_integer_sql("string_split(value, ',')[1]")} AS id,
+       CASE WHEN string_split(value, ',')[2] NOT IN ('\\N', '') THEN string_split(value, ',')[2] END AS name,
+       {_integer_sql("string_split(value, ',')[3]")} AS age
+FROM staff_lines"""
+STAFF_TABLE_RELOAD_SQL = f"SELECT id, name, age FROM ({STAFF_FIELDS_SQL}) WHERE value <> ''"
+STAFF_NAME_LISTING_SQL = f"SELECT name FROM ({STAFF_FIELDS_SQL}) WHERE value <> ''"
+STAFF_BAD_LINES_SQL = f"""SELECT file_name, line_no, value FROM ({STAFF_FIELDS_SQL})
+WHERE NOT (n_fields = 3 AND id IS NOT NULL AND name IS NOT NULL AND age IS NOT NULL)"""
+STAFF_REPEATED_IDS_SQL = f"""SELECT id, count(*) AS n_lines, count(DISTINCT file_name) AS n_files, count(DISTINCT value) AS n_variants
+FROM ({STAFF_FIELDS_SQL}) WHERE value <> '' AND id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""
+STAFF_FILE_LINE_COUNT_SQL = "SELECT file_name, count(*) AS n_lines FROM staff_lines GROUP BY file_name"

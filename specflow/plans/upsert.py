@@ -9,6 +9,7 @@ from specflow.operators.state import ContactStateTable
 from specflow.session import read_table
 from specflow.sinks.tables import ensure_database
 from specflow.sources.objects import contact_versions
+from specflow.plans.sql_views import CURRENT_CONTACTS
 
 WAREHOUSE_DATABASE = "crm"
 
@@ -41,3 +42,9 @@ def contact_upsert_merge(
     if last is not None and last > initial_cutoff:
         store.merge(versions.where(F.col("batch_id").between(max(initial_cutoff + 1, last - step + 1), last)))
     return store.current()
+
+
+# ----------------------------------------------------------- reference SQL (DuckDB)
+
+CURRENT_CONTACT_TABLE_SQL = f"""WITH {CURRENT_CONTACTS}
+SELECT Id, AccountId, Name, Email, Phone, Score__c, modified_at FROM live_contacts"""
