@@ -29,7 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task so that lines keep their numbers;
     a final line break does not start another line.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"), "value"
     )
     body = F.regexp_replace("value", r"\n$", "")
