@@ -5,7 +5,11 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+TESTS_DIR = os.path.dirname(os.path.abspath(__file__))
+REPO_DIR = os.path.dirname(TESTS_DIR)
+sys.path.insert(0, TESTS_DIR)
+# Python workers must import the library and the test stubs too.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (TESTS_DIR, REPO_DIR, os.environ.get("PYTHONPATH")) if p)
 
 
 @pytest.fixture(scope="session")
