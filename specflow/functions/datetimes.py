@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# local date-time part, then an optional zone: Z, +HHMM, -HHMM or +HH:MM
-API_DATETIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(Z|[+-]\d{2}:?\d{2})?$"
+# Trailing zone of an API datetime: Z, +HHMM, -HHMM or +HH:MM.
+ZONE_PATTERN = r"(Z|[+-]\d{2}:?\d{2})$"
 API_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -20,16 +20,24 @@ def _col(c: Column | str) -> Column:
 
 
 def api_instant(text: Column | str) -> Column:
-    """UTC instant (``timestamp_ntz``) of an API datetime text; null if unreadable."""
+    """UTC instant (``timestamp_ntz``) of an API datetime text; null if unreadable.
+
+    One regular expression finds the zone; the local part is cast as is and
+    shifted back by the zone's offset.
+    """
     text = _col(text)
-    local = F.regexp_extract(text, API_DATETIME_PATTERN, 1)
-    zone = F.regexp_extract(text, API_DATETIME_PATTERN, 2)
-    local_ts = F.nullif(local, F.lit("")).try_cast("timestamp_ntz")
-    digits = F.regexp_replace(zone, "[^0-9]", "")
-    minutes = F.substring(digits, 1, 2).try_cast("int") * 60 + F.substring(digits, 3, 2).try_cast("int")
-    signed = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
-    offset = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(signed)
-    return local_ts - F.make_dt_interval(F.lit(0), F.lit(0), offset)
+    zone = F.regexp_extract(text, ZONE_PATTERN, 1)
+    local_ts = F.left(text, F.length(text) - F.length(zone)).try_cast("timestamp_ntz")
+    digits = F.replace(zone, F.lit(":"), F.lit(""))
+    minutes = F.substring(digits, 2, 2).try_cast("int") * 60 + F.substring(digits, 4, 2).try_cast("int")
+    offset = (
+        F.when(zone == "", F.lit(0))
+        .when(zone == "Z", F.lit(0))
+        .when(zone.startswith("-"), -minutes)
+        .otherwise(minutes)
+    )
+    valid = F.substring(text, 11, 1) == "T"
+    return F.when(valid, local_ts - F.make_dt_interval(F.lit(0), F.lit(0), offset))
 
 
 def api_date(text: Column | str) -> Column:

@@ -42,7 +42,7 @@ def win_pipeline() -> Pipeline:
     )
     inputs = [f"{n}_{s}" for n in NUMERIC_FEATURES for s in ("log", "missing")] + [f"{c}_onehot" for c in CATEGORY_FEATURES]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, regression])
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.functions.types import convert, legacy_target_type, target_type
@@ -58,11 +60,13 @@ def field_catalog_drift(spark: SparkSession, folder: str) -> DataFrame:
 CAST_COLUMNS = ("Id", "AccountId", "Score__c", "Birthdate", "CreatedDate", "LastModifiedDate", "IsDeleted")
 
 
-def typed_extract(raw: DataFrame, fields: list[dict], columns=CAST_COLUMNS) -> tuple[DataFrame, Observation]:
-    """Columns converted to their described types, and an Observation of failures.
+log = logging.getLogger("specflow.catalog")
+
 
-    The observation holds, per column, the non-null values that became null;
-    it fills in once an action has run on the returned frame.
+def typed_extract(raw: DataFrame, fields: list[dict], columns=CAST_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Columns converted to their described types, and one row of conversion failures.
+
+    The failure row holds, per column, the non-null values that became null.
     """
     by_name = {f["name"]: f for f in fields}
     converted = []
@@ -71,17 +75,17 @@ def typed_extract(raw: DataFrame, fields: list[dict], columns=CAST_COLUMNS) -> t
         typed = convert(F.col(name), f["type"], f.get("precision"), f.get("scale")) if f else F.col(name)
         converted.append(typed.alias(name))
     staged = raw.select(*converted, *[F.col(c).alias(f"_raw_{c}") for c in columns])
-    failures = Observation("type_failures")
-    metrics = [
-        F.count(F.when(F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull(), F.lit(1))).alias(c) for c in columns
-    ]
-    return staged.observe(failures, *metrics).select(*columns), failures
+    failures = staged.agg(
+        *[F.count(F.when(F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull(), F.lit(1))).alias(c) for c in columns]
+    )
+    return staged.select(*columns), failures
 
 
 def cast_extract_to_types(spark: SparkSession, folder: str) -> DataFrame:
     fields = description_fields(field_catalog(spark, folder), "Contact")
     contacts = current_contacts(read_table(spark, folder, "contact_records"))
-    typed, _ = typed_extract(contacts, fields)
+    typed, failures = typed_extract(contacts, fields)
+    log.info("values that failed conversion: %s", failures.first().asDict())
     return typed
 
 

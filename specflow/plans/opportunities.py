@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from specflow.functions.datetimes import seconds_between
 from specflow.operators.versions import latest_by, live
-from specflow.session import read_table
+from specflow.session import cut_lineage, read_table
 from specflow.sources.objects import current_accounts, current_opportunities, page_order, page_records
 from specflow.plans.sql_views import CURRENT_ACCOUNTS, CURRENT_OPPORTUNITIES
 
@@ -119,7 +119,8 @@ def opportunity_win_model(spark: SparkSession, folder: str, cutoff: str = "2016-
         "AnnualRevenue",
         "NumberOfEmployees",
     )
-    rows = closed.join(accounts, "AccountId", "left").withColumn("label", F.col("IsWon").cast("double"))
+    # Training iterates over its input many times: materialise it once in the shared checkpoint folder.
+    rows = cut_lineage(closed.join(accounts, "AccountId", "left").withColumn("label", F.col("IsWon").cast("double")))
     day = F.lit(cutoff).cast("date")
     train = rows.where((F.col("close_date") < day) & F.col("label").isNotNull())
     score = rows.where(F.col("close_date") >= day)
