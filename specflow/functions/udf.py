@@ -1,0 +1,18 @@
+"""Caller-supplied Python column functions, run in Arrow batches.
+
+The built-in jobs use only native Spark functions.  When a team needs a
+transformation Spark lacks, ``python_column`` wraps a plain per-value Python
+function as an Arrow-optimised UDF, so values cross to Python in batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def python_column(fn: Callable, return_type: T.DataType | str):
+    """A column function applying ``fn`` to each value (None in, None out unless ``fn`` says otherwise)."""
+    return F.udf(fn, return_type, useArrow=True)

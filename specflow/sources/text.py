@@ -75,3 +75,8 @@ def is_good_staff_line(value: Column) -> Column:
         & _text(_field(fields, 1)).isNotNull()
         & _integer(_field(fields, 2)).isNotNull()
     )
+
+
+def read_staff_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed ``file_name, line_no, id, name, age`` rows of the staff files under ``path``."""
+    return parse_staff(read_lines(spark, path), keep=("file_name", "line_no"))
