@@ -53,7 +53,6 @@ class ContactStateTable:
         """Merge a batch of versions (rows with ``modified_at``) into the table."""
         self.create()
         incoming = self._bucketed(latest_by(versions, ["Id"], contact_order()))
-        incoming = cut_lineage(incoming)
         touched = incoming.select("bucket").distinct()
         stored = self.spark.table(quote_name(self.name)).join(touched, "bucket", "left_semi")
         merged = cut_lineage(merge_state(stored, incoming).select(*STATE_COLUMNS, "bucket"))
