@@ -2,10 +2,13 @@
 
 Records and keys form a bipartite graph.  Labels start as each record's own
 id and spread by minimum: each round a key takes the smallest label among
-its records, and each record the smallest label among its keys.  A round is
-two aggregations and two many-to-one joins; a hot key (one mailbox on a
-third of the rows) is pre-aggregated map-side and its join partition is split
-by adaptive execution.  Labels are checkpointed every round, and the loop
+its records, and each record the smallest label among its keys.  Every
+label is itself a record id, so each round also shortcuts a record's label
+to its label's label, which lets long chains collapse in a logarithmic
+number of rounds instead of one round per link.  A round is a few
+aggregations and many-to-one joins; a hot key (one mailbox on a third of
+the rows) is pre-aggregated map-side and its join partition is split by
+adaptive execution.  Labels are checkpointed every round, and the loop
 stops when no label changes, so the result is the smallest record id of
 each component.
 """
@@ -31,11 +34,15 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "Id", k
     for _ in range(MAX_ROUNDS):
         key_labels = links.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
         offered = links.join(key_labels, key).groupBy(node).agg(F.min("key_label").alias("offered"))
+        hooked = labels.join(offered, node, "left").select(
+            node, "label", F.least("label", F.coalesce("offered", "label")).alias("hooked")
+        )
+        jumps = hooked.select(F.col(node).alias("hooked"), F.col("hooked").alias("jumped"))
         updated = cut_lineage(
-            labels.join(offered, node, "left").select(
+            hooked.join(jumps, "hooked", "left").select(
                 node,
-                F.least("label", F.coalesce("offered", "label")).alias("label"),
-                (F.coalesce("offered", "label") < F.col("label")).alias("changed"),
+                F.least("hooked", F.coalesce("jumped", "hooked")).alias("label"),
+                (F.least("hooked", F.coalesce("jumped", "hooked")) < F.col("label")).alias("changed"),
             )
         )
         labels = updated.drop("changed")

@@ -94,3 +94,27 @@ def test_connected_components_match_brute_force(spark):
         spark.createDataFrame([(n,) for n in nodes], "Id string"), spark.createDataFrame(links, "Id string, key string")
     )
     assert {r.Id: (r.component, r.component_size) for r in result.collect()} == expected
+
+
+def test_long_chain_collapses_in_few_rounds(spark):
+    import specflow.operators.graph as graph
+
+    nodes = [f"n{i:04d}" for i in range(300)]
+    links = [(nodes[i], f"k{i}") for i in range(299)] + [(nodes[i + 1], f"k{i}") for i in range(299)]
+    rounds = {"n": 0}
+    real = graph.cut_lineage
+
+    def counting(df):
+        rounds["n"] += 1
+        return real(df)
+
+    graph.cut_lineage = counting
+    try:
+        result = connected_components(
+            spark.createDataFrame([(n,) for n in nodes], "Id string"), spark.createDataFrame(links, "Id string, key string")
+        )
+        rows = result.collect()
+    finally:
+        graph.cut_lineage = real
+    assert {(r.component, r.component_size) for r in rows} == {("n0000", 300)}
+    assert rounds["n"] < 40
