@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from specflow.functions.text import normalize_email, null_safe_length, prefix_text
+from specflow.functions.text import normalize_email, normalize_phone, null_safe_length, prefix_text
 from specflow.operators.versions import live
+from specflow.operators.graph import connected_components
 from specflow.session import read_table
 from specflow.sources.objects import current_contacts
 from specflow.plans.sql_views import CURRENT_CONTACTS
@@ -70,9 +71,6 @@ def contact_email_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of live contacts that share a normalised mailbox or phone number."""
-    from specflow.functions.text import normalize_phone
-    from specflow.operators.graph import connected_components
-
     people = live_contacts(spark, folder).select(
         "Id",
         normalize_email("Email").alias("email"),

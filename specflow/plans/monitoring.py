@@ -1,14 +1,18 @@
-"""Ingestion quality reports: completeness of paged results and field fill rates."""
+"""Ingestion quality reports: paged-result completeness, field fill rates, account moves, industry spellings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from specflow.operators.history import distinct_versions
 from specflow.operators.versions import latest_by
+from specflow.plans.opportunities import canonical_industry
+from specflow.plans.sql_views import CONTACT_VERSIONS, CURRENT_ACCOUNTS
 from specflow.session import read_table
 from specflow.sources import pages as P
+from specflow.sources.objects import contact_versions, current_accounts
 
 # Contact fields whose fill rate is tracked per fetch batch.
 TRACKED_CONTACT_FIELDS = (
@@ -94,3 +98,53 @@ CONTACT_FIELD_FILL_BY_BATCH_SQL = "\nUNION ALL\n".join(
 FROM contact_records GROUP BY batch_id"""
     for c in TRACKED_CONTACT_FIELDS
 )
+
+
+def contact_account_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts re-parented between accounts across their versions: one row per (from, to) pair.
+
+    Versions are distinct (Id, modification instant), copies once; a move is
+    a consecutive pair of versions whose AccountId differs (a null account on
+    either side counts as a value).
+    """
+    by_id = Window.partitionBy("Id").orderBy("modified_at")
+    versions = distinct_versions(contact_versions(read_table(spark, folder, "contact_records")))
+    steps = versions.select(
+        "Id",
+        F.lag("AccountId").over(by_id).alias("from_account"),
+        F.col("AccountId").alias("to_account"),
+        F.row_number().over(by_id).alias("n"),
+    )
+    moves = steps.where((F.col("n") > 1) & ~F.col("from_account").eqNullSafe(F.col("to_account")))
+    return moves.groupBy("from_account", "to_account").agg(
+        F.count(F.lit(1)).alias("n_moves"), F.count_distinct("Id").alias("n_contacts")
+    )
+
+
+def industry_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per canonical industry, each delivered spelling and how many current accounts carry it."""
+    accounts = current_accounts(read_table(spark, folder, "response_pages")).where(F.col("Industry").isNotNull())
+    return accounts.groupBy(canonical_industry(F.col("Industry")).alias("industry"), F.col("Industry").alias("spelling")).agg(
+        F.count(F.lit(1)).alias("n_accounts")
+    )
+
+
+CONTACT_ACCOUNT_MOVES_SQL = f"""WITH {CONTACT_VERSIONS},
+distinct_versions AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY Id, modified_at ORDER BY batch_id DESC NULLS LAST, fetched_at DESC NULLS LAST
+        ) AS rn FROM contact_versions WHERE modified_at IS NOT NULL
+    ) WHERE rn = 1
+),
+steps AS (
+    SELECT Id, lag(AccountId) OVER (PARTITION BY Id ORDER BY modified_at) AS from_account, AccountId AS to_account,
+           row_number() OVER (PARTITION BY Id ORDER BY modified_at) AS n
+    FROM distinct_versions
+)
+SELECT from_account, to_account, count(*) AS n_moves, count(DISTINCT Id) AS n_contacts
+FROM steps WHERE n > 1 AND from_account IS DISTINCT FROM to_account GROUP BY 1, 2"""
+INDUSTRY_SPELLING_VARIANTS_SQL = f"""WITH {CURRENT_ACCOUNTS}
+SELECT upper(substr(nullif(trim(Industry), ''), 1, 1)) || lower(substr(nullif(trim(Industry), ''), 2)) AS industry,
+       Industry AS spelling, count(*) AS n_accounts
+FROM current_accounts WHERE Industry IS NOT NULL GROUP BY 1, 2"""
