@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from specflow.operators.history import merge_state
 from specflow.operators.versions import latest_by, live
 from specflow.session import cut_lineage
-from specflow.sinks.tables import quote_name
+from specflow.sinks.tables import overwrite_partitions, quote_name
 from specflow.sources.objects import contact_order
 
 STATE_COLUMNS = ("Id", "AccountId", "Name", "Email", "Phone", "Score__c", "IsDeleted", "modified_at", "batch_id", "fetched_at")
@@ -60,16 +60,7 @@ class ContactStateTable:
 
     def _write(self, rows: DataFrame, overwrite_all: bool) -> None:
         table = self.spark.table(quote_name(self.name))
-        ordered = rows.select(*table.columns)
-        if overwrite_all:
-            ordered.write.mode("overwrite").insertInto(quote_name(self.name), overwrite=True)
-            return
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            ordered.write.insertInto(quote_name(self.name), overwrite=True)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        overwrite_partitions(rows.select(*table.columns), self.name, only_present=not overwrite_all)
 
     def current(self) -> DataFrame:
         """Published rows: live records only."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from specflow.session import checkpoint_root
@@ -38,3 +40,25 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` to SQL for the rest of the session."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(quote_name(name))
+
+
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_OVERWRITE_LOCK = threading.Lock()
+
+
+def overwrite_partitions(df: DataFrame, table: str, only_present: bool) -> None:
+    """Insert ``df`` (columns in table order) over the partitioned ``table``.
+
+    With ``only_present`` just the partitions that ``df`` holds are replaced;
+    otherwise the whole table is.  ``insertInto`` takes the mode from the
+    session only, so the mode is set for the duration of this write (one such
+    write at a time) and restored afterwards.
+    """
+    session = df.sparkSession
+    with _OVERWRITE_LOCK:
+        previous = session.conf.get(_OVERWRITE_MODE)
+        session.conf.set(_OVERWRITE_MODE, "dynamic" if only_present else "static")
+        try:
+            df.write.insertInto(quote_name(table), overwrite=True)
+        finally:
+            session.conf.set(_OVERWRITE_MODE, previous)

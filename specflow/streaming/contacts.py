@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from specflow.functions.datetimes import api_instant
 from specflow.operators.state import ContactStateTable
-from specflow.sinks.tables import quote_name
+from specflow.sinks.tables import overwrite_partitions, quote_name
 from specflow.sources.objects import contact_versions
 from specflow.sources.pages import ADDRESS, ATTRIBUTES
 
@@ -106,12 +106,7 @@ def start_hourly_counts(
                 F.lit(None).cast("bigint").alias("n_rows"), "max_event_time",
             )
         )
-        previous = session.conf.get("spark.sql.sources.partitionOverwriteMode")
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.select("window_start", "n_rows", "max_event_time", "epoch").write.insertInto(name, overwrite=True)
-        finally:
-            session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        overwrite_partitions(rows.select("window_start", "n_rows", "max_event_time", "epoch"), table, only_present=True)
 
     return (
         contact_stream(spark, landing, files_per_trigger)

@@ -57,3 +57,16 @@ def test_validity_intervals_chain(spark):
     c1 = [(r.valid_from, r.valid_to, r.is_current) for r in history if r.Id == "c1"]
     assert c1 == [(t(1), t(2), False), (t(2), t(3), False), (t(3), None, True)]
     assert len([r for r in history if r.Id == "c3"]) == 1
+
+
+def test_full_load_replaces_every_bucket_whatever_the_session_mode(spark):
+    store = ContactStateTable(spark, "load_case", buckets=4)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        store.load(spark.createDataFrame(ROWS, COLUMNS))
+        store.load(spark.createDataFrame([r for r in ROWS if r[0] == "c3"], COLUMNS))
+        assert {r.Id for r in store.current().collect()} == {"c3"}
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "dynamic"
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
