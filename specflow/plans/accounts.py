@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.operators import hierarchy
+from specflow.operators.skew import hot_keys, salted_join
 from specflow.operators.versions import live
 from specflow.plans.contacts import account_contact_counts, live_contacts
 from specflow.session import read_table
@@ -27,24 +28,33 @@ def latest_account_versions(spark: SparkSession, folder: str) -> DataFrame:
     return current_accounts(pages(spark, folder)).select(*ACCOUNT_COLUMNS)
 
 
+def hot_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that receive at least 1% of all Contact deliveries (a bounded list).
+
+    Counted on the raw deliveries, which needs only the AccountId column; the
+    list only steers how rows are spread, never which rows are joined.
+    """
+    return hot_keys(read_table(spark, folder, "contact_records"), "AccountId")
+
+
 def account_contact_enrichment(spark: SparkSession, folder: str, how: str = "inner") -> DataFrame:
     """Live contacts with their live account's name and industry.
 
     The contact side is skewed on AccountId (one account may hold a large
-    share); adaptive execution either broadcasts the measured account side or
-    splits the hot partition of the sort-merge join.
+    share), so the rows of hot accounts are salted over several tasks.
     """
     accounts = live_accounts(spark, folder).select(
         F.col("Id").alias("AccountId"), F.col("Name").alias("account_name"), F.col("Industry").alias("industry")
     )
     people = live_contacts(spark, folder).select("Id", "Name", "Email", "AccountId")
-    return people.join(accounts, "AccountId", how).select("Id", "Name", "Email", "AccountId", "account_name", "industry")
+    joined = salted_join(people, accounts, "AccountId", how, hot_accounts(spark, folder))
+    return joined.select("Id", "Name", "Email", "AccountId", "account_name", "industry")
 
 
 def orphan_contact_references(spark: SparkSession, folder: str) -> DataFrame:
     accounts = live_accounts(spark, folder).select(F.col("Id").alias("AccountId"))
     people = live_contacts(spark, folder).where(F.col("AccountId").isNotNull()).select("Id", "AccountId")
-    return people.join(accounts, "AccountId", "left_anti").select("Id", "AccountId")
+    return salted_join(people, accounts, "AccountId", "left_anti", hot_accounts(spark, folder)).select("Id", "AccountId")
 
 
 def accounts_without_contacts(spark: SparkSession, folder: str) -> DataFrame:
