@@ -98,13 +98,22 @@ def canonical_industry(industry: F.Column) -> F.Column:
 
 
 def won_bookings_by_industry_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Won amounts per account industry and close month.
+
+    Won deals are first summed per (account, month), so the join to account
+    industries sees one row per account and month however many deals a hot
+    account holds; the per-industry totals then add those partial sums.
+    """
     page_frame = pages(spark, folder)
     won = live(current_opportunities(page_frame)).where(F.col("IsWon") == F.lit(True))
+    per_account = won.groupBy("AccountId", F.trunc("close_date", "month").alias("close_month")).agg(
+        F.count(F.lit(1)).alias("n_won"), F.sum("Amount").alias("amount")
+    )
     accounts = current_accounts(page_frame).select(F.col("Id").alias("AccountId"), canonical_industry(F.col("Industry")).alias("industry"))
     return (
-        won.join(accounts, "AccountId", "left")
-        .groupBy("industry", F.trunc("close_date", "month").alias("close_month"))
-        .agg(F.count(F.lit(1)).alias("n_won"), F.coalesce(F.sum("Amount"), F.lit(0.0)).alias("amount"))
+        per_account.join(accounts, "AccountId", "left")
+        .groupBy("industry", "close_month")
+        .agg(F.sum("n_won").alias("n_won"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
     )
 
 
