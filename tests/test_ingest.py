@@ -135,3 +135,10 @@ def test_folder_ingest_audits_every_spec(spark, tmp_path):
     assert spark.table("S").columns == ["LastName", "FirstName", "WID"]
     for name in ("bad.json", "gamma.json", "clash.json", "dup_a.json", "dup_b.json"):
         assert audit[name].status == "rejected" and audit[name].n_rows is None
+
+
+def test_stringified_nulls_join_each_other(spark):
+    products = spark.createDataFrame([("P1", "F1"), ("P2", "F1"), ("P3", None), ("P4", "F9")], "PRODUCT_NAME string, PRODUCT_FAMILY_ID string")
+    families = spark.createDataFrame([("F1", "A"), ("F2", "B"), (None, "U")], "PRODUCT_FAMILY_ID string, PRODUCT_FAMILY_NAME string")
+    assert products.join(families, "PRODUCT_FAMILY_ID").count() == 2
+    assert stringify(products).join(stringify(families), "PRODUCT_FAMILY_ID").count() == 3
