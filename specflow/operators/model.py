@@ -34,6 +34,7 @@ def feature_frame(rows: DataFrame) -> DataFrame:
 
 
 def win_pipeline() -> Pipeline:
+    """Indexing, one-hot encoding, assembly and logistic regression as one pipeline."""
     indexers = [StringIndexer(inputCol=f"{c}_level", outputCol=f"{c}_index", handleInvalid="keep") for c in CATEGORY_FEATURES]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_index" for c in CATEGORY_FEATURES],

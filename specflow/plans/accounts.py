@@ -17,14 +17,17 @@ ACCOUNT_COLUMNS = ("Id", "Name", "ParentId", "Industry", "Type", "AnnualRevenue"
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved response pages."""
     return read_table(spark, folder, "response_pages")
 
 
 def live_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current, not deleted Accounts."""
     return live(current_accounts(pages(spark, folder)))
 
 
 def latest_account_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current version of every Account in the saved pages, deleted ones included, with its UTC modification instant."""
     return current_accounts(pages(spark, folder)).select(*ACCOUNT_COLUMNS)
 
 
@@ -52,12 +55,14 @@ def account_contact_enrichment(spark: SparkSession, folder: str, how: str = "inn
 
 
 def orphan_contact_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Live contacts whose account reference names no live account: broken links to fix before loading."""
     accounts = live_accounts(spark, folder).select(F.col("Id").alias("AccountId"))
     people = live_contacts(spark, folder).where(F.col("AccountId").isNotNull()).select("Id", "AccountId")
     return salted_join(people, accounts, "AccountId", "left_anti", hot_accounts(spark, folder)).select("Id", "AccountId")
 
 
 def accounts_without_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Live accounts that no live contact references, for coverage follow-up."""
     referenced = account_contact_counts(live_contacts(spark, folder)).select(F.col("AccountId").alias("Id"))
     return live_accounts(spark, folder).join(referenced, "Id", "left_anti").select("Id", "Name")
 
@@ -90,11 +95,13 @@ def account_opportunity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_ultimate_parent(spark: SparkSession, folder: str) -> DataFrame:
+    """Top of each live account's parent chain and its distance, null inside parent cycles."""
     nodes = live_accounts(spark, folder).select("Id", "ParentId")
     return hierarchy.ultimate_parent(nodes)
 
 
 def account_hierarchy_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and account count rolled up over each live account's subtree of child accounts."""
     nodes = live_accounts(spark, folder).select("Id", "ParentId", "AnnualRevenue")
     return hierarchy.subtree_totals(nodes, value="AnnualRevenue")
 

@@ -17,10 +17,12 @@ COMPARED_PROPERTIES = ("type", "length", "precision", "scale", "custom", "label"
 
 
 def field_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The object descriptions."""
     return read_table(spark, folder, "field_catalog")
 
 
 def map_field_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Relational column type of every field of each object's latest description, default and legacy forms."""
     fields = latest_description(field_catalog(spark, folder))
     args = ("type", "length", "precision", "scale")
     return fields.select(
@@ -82,6 +84,7 @@ def typed_extract(raw: DataFrame, fields: list[dict], columns=CAST_COLUMNS) -> t
 
 
 def cast_extract_to_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Current Contacts converted from delivered text to their described types; failures are counted and logged."""
     fields = description_fields(field_catalog(spark, folder), "Contact")
     contacts = current_contacts(read_table(spark, folder, "contact_records"))
     typed, failures = typed_extract(contacts, fields)

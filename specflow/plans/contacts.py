@@ -14,6 +14,7 @@ from specflow.sources.objects import current_contacts
 
 
 def contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered Contact rows."""
     return read_table(spark, folder, "contact_records")
 
 
@@ -41,6 +42,7 @@ def account_contact_counts(live_contact_rows: DataFrame) -> DataFrame:
 
 
 def contacts_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Live contacts per referenced account, missing accounts included."""
     return account_contact_counts(live_contacts(spark, folder))
 
 
@@ -52,10 +54,12 @@ def top_accounts_by_contacts(spark: SparkSession, folder: str, n: int = 10) -> D
 
 
 def null_safe_assistant_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Characters of each current Contact's AssistantName, null counting as zero."""
     return latest_contact_versions(spark, folder).select("Id", null_safe_length("AssistantName").alias("assistant_len"))
 
 
 def prefixed_account_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current Contact's AccountId behind the constant prefix; null stays null."""
     return latest_contact_versions(spark, folder).select("Id", prefix_text("AccountId").alias("tagged"))
 
 

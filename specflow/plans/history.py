@@ -19,20 +19,24 @@ LATE_AFTER_BATCHES = 4
 
 
 def versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered Contact rows with their UTC modification instant."""
     return contact_versions(read_table(spark, folder, "contact_records"))
 
 
 def contact_as_of_snapshot(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2016, 1, 1)) -> DataFrame:
+    """Live Contacts as they stood at instant ``as_of`` (UTC), for audits and reruns of old reports."""
     return snapshot(versions(spark, folder), as_of=as_of).select("Id", "AccountId", "Name", "Email", "modified_at")
 
 
 def contact_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity intervals of every Contact version, for point-in-time joins."""
     return validity_intervals(versions(spark, folder)).select(
         "Id", "valid_from", "valid_to", "is_current", "AccountId", "Name", "Email", "IsDeleted"
     )
 
 
 def snapshot_change_capture(spark: SparkSession, folder: str, first_batch: int = 1000, second_batch: int = 2000) -> DataFrame:
+    """Contacts inserted, updated or deleted between the states after two fetch batches."""
     rows = versions(spark, folder)
     return changes_between(snapshot(rows, max_batch=first_batch), snapshot(rows, max_batch=second_batch))
 
@@ -44,6 +48,7 @@ def home_batch(instant: F.Column) -> F.Column:
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetch batch, rows that arrived more than four batches after the window of their modification."""
     lag = F.col("batch_id") - home_batch(F.col("modified_at"))
     late = versions(spark, folder).select("batch_id", lag.alias("lag")).where(F.col("lag") > LATE_AFTER_BATCHES)
     return late.groupBy("batch_id").agg(F.count(F.lit(1)).alias("late_rows"), F.max("lag").alias("max_lag"))
@@ -68,6 +73,7 @@ def batch_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_contact_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: Contact versions, new records, deletions and distinct records, for load monitoring."""
     by_id = Window.partitionBy("Id").orderBy("modified_at")
     days = distinct_versions(versions(spark, folder)).select(
         "Id",

@@ -91,10 +91,18 @@ result AS (
 SELECT *, coalesce(n_missing_pages = 0 AND n_unreadable = 0 AND coalesce(last_page_done, false)
                    AND n_records = total_size, false) AS complete
 FROM result"""
+NON_TEXT_TRACKED_FIELDS = ("Score__c", "MailingAddress")
+
+
+def _filled_sql(field: str) -> str:
+    """SQL condition: the field holds a value (and, for text, not the empty text)."""
+    condition = f'"{field}" IS NOT NULL'
+    return condition if field in NON_TEXT_TRACKED_FIELDS else f"{condition} AND \"{field}\" <> ''"
+
+
 CONTACT_FIELD_FILL_BY_BATCH_SQL = "\nUNION ALL\n".join(
-    f"""SELECT batch_id, count(*) AS n_rows, '{c}' AS field,
-       count(*) FILTER (WHERE "{c}" IS NOT NULL{f" AND {chr(34)}{c}{chr(34)} <> ''" if c not in ("Score__c", "MailingAddress") else ""}) AS n_filled,
-       (count(*) FILTER (WHERE "{c}" IS NOT NULL{f" AND {chr(34)}{c}{chr(34)} <> ''" if c not in ("Score__c", "MailingAddress") else ""})) / count(*) AS fill_rate
+    f"""SELECT batch_id, count(*) AS n_rows, '{c}' AS field, count(*) FILTER (WHERE {_filled_sql(c)}) AS n_filled,
+       (count(*) FILTER (WHERE {_filled_sql(c)})) / count(*) AS fill_rate
 FROM contact_records GROUP BY batch_id"""
     for c in TRACKED_CONTACT_FIELDS
 )

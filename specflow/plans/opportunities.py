@@ -18,18 +18,22 @@ OPPORTUNITY_COLUMNS = (
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved response pages."""
     return read_table(spark, folder, "response_pages")
 
 
 def latest_opportunity_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current version of every Opportunity, deleted ones included, with close date and UTC modification instant."""
     return current_opportunities(pages(spark, folder)).select(*OPPORTUNITY_COLUMNS)
 
 
 def live_opportunities(spark: SparkSession, folder: str) -> DataFrame:
+    """Current, not deleted Opportunities."""
     return live(current_opportunities(pages(spark, folder)))
 
 
 def open_by_stage_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Open pipeline (count and amount) by stage and expected close month."""
     open_opps = live_opportunities(spark, folder).where(F.col("IsClosed") == F.lit(False))
     return (
         open_opps.groupBy("StageName", F.trunc("close_date", "month").alias("close_month"))
@@ -38,6 +42,7 @@ def open_by_stage_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def win_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed, won and win rate of live opportunities per lead source."""
     closed = live_opportunities(spark, folder).where(F.col("IsClosed") == F.lit(True))
     return (
         closed.groupBy("LeadSource")
@@ -64,6 +69,7 @@ def stage_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage-to-stage moves between consecutive versions of each opportunity."""
     by_id = Window.partitionBy("Id").orderBy("modified_at")
     moves = stage_versions(spark, folder).select(
         F.lag("StageName").over(by_id).alias("from_stage"),

@@ -45,6 +45,7 @@ OPPORTUNITY_JSON = (
 
 
 def page_records_sql(name: str, object_name: str, layout: str) -> str:
+    """CTE ``name``: the records of readable pages of one object, with position and UTC instant."""
     return f"""{name} AS (
     SELECT page_id, requested_at, CAST(position - 1 AS INT) AS position, unnest(r),
            {instant_sql('r.LastModifiedDate')} AS modified_at
@@ -59,6 +60,7 @@ def page_records_sql(name: str, object_name: str, layout: str) -> str:
 
 
 def latest_records_sql(name: str, source: str) -> str:
+    """CTE ``name``: the current record per Id among ``source``."""
     return f"""{name} AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (

@@ -31,10 +31,12 @@ def reload_staff_table(spark: SparkSession, lines: DataFrame, table: str) -> Dat
 
 
 def staff_table(spark: SparkSession) -> str:
+    """Qualified name of the staff table, creating its database if needed."""
     return f"{ensure_database(spark, STAFF_DATABASE)}.{STAFF_TABLE}"
 
 
 def staff_table_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the staff table from all staff lines; returns the table."""
     return reload_staff_table(spark, staff_lines(spark, folder), staff_table(spark))
 
 
@@ -46,6 +48,7 @@ def staff_name_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staff_file_line_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per staff file, blank and header lines included."""
     return count_lines(staff_lines(spark, folder))
 
 
@@ -61,6 +64,7 @@ def staff_bad_lines(spark: SparkSession, folder: str, quarantine_path: str | Non
 
 
 def staff_repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Staff ids that appear on two or more lines, with the files and line variants carrying them."""
     parsed = parse_staff(staff_lines(spark, folder), keep=("file_name", "value")).where(F.col("id").isNotNull())
     return (
         parsed.groupBy("id")

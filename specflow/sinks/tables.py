@@ -10,6 +10,7 @@ from specflow.session import checkpoint_root
 
 
 def quote_name(name: str) -> str:
+    """Backquoted, possibly database-qualified, table name."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 

@@ -85,6 +85,7 @@ def current_products(product_records: DataFrame) -> DataFrame:
 
 
 def product_families(families: DataFrame) -> DataFrame:
+    """Product families as delivered (one row per Id)."""
     return families
 
 

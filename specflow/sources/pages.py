@@ -54,6 +54,7 @@ def parse_bodies(pages: DataFrame, record: T.StructType) -> DataFrame:
 
 
 def readable(parsed: DataFrame) -> DataFrame:
+    """Pages whose body parsed as JSON."""
     return parsed.where(F.col(f"page.{CORRUPT_COLUMN}").isNull() & F.col("page").isNotNull())
 
 
