@@ -14,11 +14,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``keys``: the first row by ``order`` (give descending columns for 'greatest')."""
-    window = Window.partitionBy(*keys).orderBy(*order)
+    """One row per ``keys``: the first row by ``order`` (give descending columns for 'greatest').
+
+    Rows that tie on ``order`` but differ elsewhere are told apart by a hash
+    of the whole row, so the same input always yields the same choice,
+    whatever the partitioning.
+    """
+    hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
+    window = Window.partitionBy(*keys).orderBy(*order, F.xxhash64(*hashable).desc())
     return df.withColumn("_version_rank", F.row_number().over(window)).where("_version_rank = 1").drop("_version_rank")
 
 
