@@ -78,9 +78,10 @@ def start_hourly_counts(
 
     A fetch batch's watermark is the greatest event time of all earlier
     batches minus the delay; its rows older than that are dropped.  Each
-    micro-batch writes its partial counts, plus its greatest event time, into
-    its own partition of ``table`` (replaced on replay), so the state is
-    exactly-once and the final counts are a sum over partitions.
+    micro-batch writes its partial counts, plus the greatest event time seen
+    so far, into its own partition of ``table`` (replaced on replay), so the
+    state is exactly-once, the next micro-batch reads only the previous
+    partition's marker, and the final counts are a sum over partitions.
     """
     name = quote_name(table)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({HOURLY_DDL}) USING parquet PARTITIONED BY (epoch)")
@@ -89,14 +90,19 @@ def start_hourly_counts(
         session = batch.sparkSession
         events = batch.select("batch_id", api_instant("LastModifiedDate").alias("event_time"))
         events = events.where(F.col("event_time").isNotNull())
-        earlier = session.table(name).where(F.col("epoch") < F.lit(epoch_id)).agg(F.max("max_event_time")).first()[0]
+        markers = session.table(name).where(F.col("window_start").isNull())
+        earlier = markers.where(F.col("epoch") == F.lit(epoch_id - 1)).agg(F.max("max_event_time")).first()[0]
+        if earlier is None:
+            earlier = markers.where(F.col("epoch") < F.lit(epoch_id)).agg(F.max("max_event_time")).first()[0]
         per_batch = events.groupBy("batch_id").agg(F.max("event_time").alias("batch_max"))
         before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
         seen = F.greatest(F.lit(earlier).cast("timestamp_ntz"), F.max("batch_max").over(before))
         marks = per_batch.select("batch_id", (seen - F.make_dt_interval(F.lit(0), F.lit(delay_hours))).alias("watermark"))
         kept = events.join(marks, "batch_id").where(F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark")))
         counts = kept.groupBy(F.date_trunc("hour", "event_time").alias("window_start")).agg(F.count(F.lit(1)).alias("n_rows"))
-        latest = events.agg(F.max("event_time").alias("max_event_time"))
+        latest = events.agg(
+            F.greatest(F.max("event_time"), F.lit(earlier).cast("timestamp_ntz")).alias("max_event_time")
+        )
         rows = counts.select(
             F.lit(epoch_id).cast("bigint").alias("epoch"), "window_start", "n_rows",
             F.lit(None).cast("timestamp_ntz").alias("max_event_time"),
