@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from specflow.session import cut_lineage
 
 MAX_ROUNDS = 64
+# Safety bound for the closure; each round adds at least one new pair, so it ends well before.
+MAX_CLOSURE_ROUNDS = 1_000_000
 
 
 def _parent_edges(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -74,7 +76,7 @@ def ancestor_closure(nodes: DataFrame, key: str = "Id", parent: str = "ParentId"
     step = edges.select(F.col("child").alias("via"), F.col("parent").alias("ancestor"))
     closure = edges.select(F.col("child").alias("descendant"), F.col("parent").alias("ancestor"))
     delta = closure
-    for _ in range(MAX_ROUNDS * 1024):
+    for _ in range(MAX_CLOSURE_ROUNDS):
         extended = (
             delta.select("descendant", F.col("ancestor").alias("via"))
             .join(step, "via")
