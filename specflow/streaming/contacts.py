@@ -47,10 +47,16 @@ def contact_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1
     )
 
 
+# Default trigger: consume what has landed, then stop (a scheduled run).  Pass
+# e.g. {"processingTime": "5 minutes"} to keep a job running.
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def start_contact_upsert(
-    spark: SparkSession, landing: str, checkpoint: str, store: ContactStateTable, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, checkpoint: str, store: ContactStateTable, files_per_trigger: int = 1,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Merge every landed micro-batch into ``store``; runs until the landed files are consumed."""
+    """Merge every landed micro-batch into ``store`` (by default until the landed files are consumed)."""
     store.create()
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
@@ -60,7 +66,7 @@ def start_contact_upsert(
         contact_stream(spark, landing, files_per_trigger)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -72,7 +78,7 @@ WATERMARK_DELAY_HOURS = 24
 
 def start_hourly_counts(
     spark: SparkSession, landing: str, checkpoint: str, table: str, files_per_trigger: int = 1,
-    delay_hours: int = WATERMARK_DELAY_HOURS,
+    delay_hours: int = WATERMARK_DELAY_HOURS, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Count modifications per UTC hour with a watermark of ``delay_hours``.
 
@@ -118,7 +124,7 @@ def start_hourly_counts(
         contact_stream(spark, landing, files_per_trigger)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 

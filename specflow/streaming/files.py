@@ -27,18 +27,22 @@ PAGE_TABLE_SCHEMA = T.StructType([
 OPPORTUNITY_STREAM_COLUMNS = ("page_id", "position", "Id", "AccountId", "StageName", "Amount", "IsWon", "LastModifiedDate")
 
 
-def _to_files(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+# Default trigger: consume what has landed, then stop (a scheduled run).
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _to_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (
         df.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start(path)
     )
 
 
 def start_page_ingest(
     spark: SparkSession, landing: str, records_path: str, quarantine_path: str, checkpoint: str,
-    object_name: str = "Opportunity", files_per_trigger: int = 1,
+    object_name: str = "Opportunity", files_per_trigger: int = 1, trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """Append one row per record of every readable landed page; quarantine the others.
 
@@ -48,8 +52,8 @@ def start_page_ingest(
     parsed = P.object_pages(pages, object_name)
     records = P.records(parsed, keep=("page_id",)).select(*OPPORTUNITY_STREAM_COLUMNS)
     return [
-        _to_files(records, records_path, f"{checkpoint}/records"),
-        _to_files(P.unreadable(parsed), quarantine_path, f"{checkpoint}/quarantine"),
+        _to_files(records, records_path, f"{checkpoint}/records", trigger),
+        _to_files(P.unreadable(parsed), quarantine_path, f"{checkpoint}/quarantine", trigger),
     ]
 
 
@@ -69,7 +73,8 @@ def landed_file_name(path: F.Column) -> F.Column:
 
 
 def start_staff_ingest(
-    spark: SparkSession, landing: str, output_path: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, output_path: str, checkpoint: str, files_per_trigger: int = 1,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Parse each staff file landing under ``landing`` once; rows keep file name and line number."""
     files = (
@@ -82,4 +87,4 @@ def start_staff_ingest(
     lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "value")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
     )
-    return _to_files(parse_staff(lines, keep=("file_name", "line_no")), output_path, checkpoint)
+    return _to_files(parse_staff(lines, keep=("file_name", "line_no")), output_path, checkpoint, trigger)
