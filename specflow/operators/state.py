@@ -28,20 +28,38 @@ STATE_DDL = (
 PUBLISHED_COLUMNS = ("Id", "AccountId", "Name", "Email", "Phone", "Score__c", "modified_at")
 
 
+BUCKETS_PROPERTY = "specflow.buckets"
+
+
 class ContactStateTable:
-    """Current Contact state in managed table ``name`` with ``buckets`` hash partitions."""
+    """Current Contact state in managed table ``name`` with ``buckets`` hash partitions.
+
+    The bucket count is recorded as a table property when the table is
+    created; an existing table always keeps its recorded count, since keys
+    hashed with another count would be looked up in the wrong buckets.
+    """
 
     def __init__(self, spark: SparkSession, name: str, buckets: int = 64):
         self.spark = spark
         self.name = name
-        self.buckets = buckets
+        self.buckets = self._recorded_buckets() or buckets
+
+    def _recorded_buckets(self) -> int | None:
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {quote_name(self.name)}").collect()
+        recorded = {r["key"]: r["value"] for r in rows}.get(BUCKETS_PROPERTY)
+        return int(recorded) if recorded else None
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64("Id"), F.lit(self.buckets)).cast("int")
         return rows.select(*STATE_COLUMNS).withColumn("bucket", bucket)
 
     def create(self) -> None:
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(self.name)} ({STATE_DDL}) USING parquet PARTITIONED BY (bucket)")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {quote_name(self.name)} ({STATE_DDL}) USING parquet PARTITIONED BY (bucket) "
+            f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{self.buckets}')"
+        )
 
     def load(self, versions: DataFrame) -> None:
         """Replace the whole table with the current versions among ``versions``."""

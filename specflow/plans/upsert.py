@@ -14,16 +14,18 @@ from specflow.sources.objects import contact_versions
 WAREHOUSE_DATABASE = "crm"
 
 
-def merge_batches(store: ContactStateTable, versions: DataFrame, initial_cutoff: int, step: int) -> None:
-    """Load batches up to ``initial_cutoff``, then merge later batches ``step`` batch ids at a time, in order."""
+def merge_batches(store: ContactStateTable, versions: DataFrame, initial_cutoff: int, step: int) -> int | None:
+    """Load batches up to ``initial_cutoff``, then merge later batches ``step`` batch ids at a time, in order.
+
+    Returns the last batch id seen (None when there are no rows).
+    """
     store.load(versions.where(F.col("batch_id") <= initial_cutoff))
     last = versions.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return
     start = initial_cutoff + 1
-    while start <= last:
+    while last is not None and start <= last:
         store.merge(versions.where(F.col("batch_id").between(start, start + step - 1)))
         start += step
+    return last
 
 
 def contact_upsert_merge(
@@ -37,8 +39,7 @@ def contact_upsert_merge(
     name = table or f"{ensure_database(spark, WAREHOUSE_DATABASE)}.contact_current"
     store = ContactStateTable(spark, name, buckets=spark.sparkContext.defaultParallelism)
     versions = contact_versions(read_table(spark, folder, "contact_records"))
-    merge_batches(store, versions, initial_cutoff, step)
-    last = versions.agg(F.max("batch_id")).first()[0]
+    last = merge_batches(store, versions, initial_cutoff, step)
     if last is not None and last > initial_cutoff:
         store.merge(versions.where(F.col("batch_id").between(max(initial_cutoff + 1, last - step + 1), last)))
     return store.current()

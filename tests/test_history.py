@@ -81,3 +81,12 @@ def test_ties_resolve_the_same_way_under_any_partitioning(spark):
     order = [F.col("modified_at").desc(), F.col("batch_id").desc(), F.col("fetched_at").desc()]
     picks = {latest_by(df.repartition(n), ["Id"], order).first().Name for n in (1, 3, 7, 11)}
     assert len(picks) == 1
+
+
+def test_reopened_state_keeps_its_bucket_count(spark):
+    first = ContactStateTable(spark, "bucket_case", buckets=5)
+    first.load(spark.createDataFrame(ROWS, COLUMNS))
+    again = ContactStateTable(spark, "bucket_case", buckets=11)
+    assert again.buckets == 5
+    again.merge(spark.createDataFrame(ROWS, COLUMNS))
+    assert sorted(r.Id for r in again.current().collect()) == ["c1", "c3"]
