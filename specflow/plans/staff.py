@@ -52,14 +52,16 @@ def staff_file_line_count(spark: SparkSession, folder: str) -> DataFrame:
     return count_lines(staff_lines(spark, folder))
 
 
-def staff_bad_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+def staff_bad_lines(
+    spark: SparkSession, folder: str, quarantine_path: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Lines that are not exactly an integer id, a name and an integer age.
 
     They are written to a quarantine Parquet folder and returned as read back.
     """
     path = quarantine_path or new_work_path(spark, "quarantine/staff_lines")
     bad = staff_lines(spark, folder).where(~is_good_staff_line(F.col("value"))).select("file_name", "line_no", "value")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.mode(mode).parquet(path)
     return spark.read.parquet(path)
 
 
