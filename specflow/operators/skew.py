@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_SHARE = 0.01
 DEFAULT_SALTS = 16
@@ -35,7 +36,8 @@ def salted_join(
     same rows as the plain join.
     """
     flags = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), F.lit(salts)).cast("int")
+    hashable = [F.col(f"`{f.name}`") for f in fact.schema.fields if not isinstance(f.dataType, T.MapType)]
+    spread = F.pmod(F.xxhash64(*hashable), F.lit(salts)).cast("int")
     salted_fact = (
         fact.join(flags, key, "left")
         .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)))
