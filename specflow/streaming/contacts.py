@@ -60,7 +60,11 @@ def start_contact_upsert(
     store.create()
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(contact_versions(batch))
+        batch.persist()
+        try:
+            store.merge(contact_versions(batch))
+        finally:
+            batch.unpersist()
 
     return (
         contact_stream(spark, landing, files_per_trigger)
@@ -93,13 +97,20 @@ def start_hourly_counts(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({HOURLY_DDL}) USING parquet PARTITIONED BY (epoch)")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
         events = batch.select("batch_id", api_instant("LastModifiedDate").alias("event_time"))
-        events = events.where(F.col("event_time").isNotNull())
+        events = events.where(F.col("event_time").isNotNull()).persist()
+        try:
+            count_batch(events, epoch_id)
+        finally:
+            events.unpersist()
+
+    def count_batch(events: DataFrame, epoch_id: int) -> None:
+        session = events.sparkSession
         markers = session.table(name).where(F.col("window_start").isNull())
         earlier = markers.where(F.col("epoch") == F.lit(epoch_id - 1)).agg(F.max("max_event_time")).first()[0]
         if earlier is None:
             earlier = markers.where(F.col("epoch") < F.lit(epoch_id)).agg(F.max("max_event_time")).first()[0]
+        # One row per fetch batch of this micro-batch, so ordering them in one task is cheap.
         per_batch = events.groupBy("batch_id").agg(F.max("event_time").alias("batch_max"))
         before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
         seen = F.greatest(F.lit(earlier).cast("timestamp_ntz"), F.max("batch_max").over(before))
