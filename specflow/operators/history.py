@@ -66,4 +66,5 @@ def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
     Deleted winners stay in the state as tombstones so that an older row
     arriving late cannot bring a removed record back; readers filter them.
     """
-    return latest_by(state.unionByName(incoming, allowMissingColumns=True), ["Id"], contact_order())
+    rows = state.unionByName(incoming, allowMissingColumns=True)
+    return latest_by(rows, ["Id"], contact_order(), [c for c in rows.columns if c != "bucket"])

@@ -64,13 +64,13 @@ class ContactStateTable:
     def load(self, versions: DataFrame) -> None:
         """Replace the whole table with the current versions among ``versions``."""
         self.create()
-        rows = self._bucketed(latest_by(versions, ["Id"], contact_order()))
+        rows = self._bucketed(latest_by(versions, ["Id"], contact_order(), STATE_COLUMNS))
         self._write(rows, overwrite_all=True)
 
     def merge(self, versions: DataFrame) -> None:
         """Merge a batch of versions (rows with ``modified_at``) into the table."""
         self.create()
-        incoming = self._bucketed(latest_by(versions, ["Id"], contact_order()))
+        incoming = self._bucketed(latest_by(versions, ["Id"], contact_order(), STATE_COLUMNS))
         touched = incoming.select("bucket").distinct()
         stored = self.spark.table(quote_name(self.name)).join(touched, "bucket", "left_semi")
         merged = cut_lineage(merge_state(stored, incoming).select(*STATE_COLUMNS, "bucket"))

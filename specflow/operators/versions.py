@@ -14,18 +14,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column], tie_break: Sequence[str] = ()) -> DataFrame:
     """One row per ``keys``: the first row by ``order`` (give descending columns for 'greatest').
 
-    Rows that tie on ``order`` but differ elsewhere are told apart by a hash
-    of the whole row, so the same input always yields the same choice,
-    whatever the partitioning.
+    Rows that tie on ``order`` may differ elsewhere; with ``tie_break``
+    columns, a hash of those columns decides, so the same input always gives
+    the same choice whatever the partitioning.  Leave it empty when callers
+    need only a few columns: the hash would make every listed column part of
+    the scan.
     """
-    hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
-    window = Window.partitionBy(*keys).orderBy(*order, F.xxhash64(*hashable).desc())
+    tail = [F.xxhash64(*[F.col(f"`{c}`") for c in tie_break]).desc()] if tie_break else []
+    window = Window.partitionBy(*keys).orderBy(*order, *tail)
     return df.withColumn("_version_rank", F.row_number().over(window)).where("_version_rank = 1").drop("_version_rank")
 
 

@@ -28,7 +28,7 @@ def live_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_account_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Current version of every Account in the saved pages, deleted ones included, with its UTC modification instant."""
-    return current_accounts(pages(spark, folder)).select(*ACCOUNT_COLUMNS)
+    return current_accounts(pages(spark, folder), repeatable=True).select(*ACCOUNT_COLUMNS)
 
 
 def hot_accounts(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ def live_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_contact_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Current version of every Contact, deleted ones included."""
-    return current_contacts(contacts(spark, folder))
+    return current_contacts(contacts(spark, folder), repeatable=True)
 
 
 def account_contact_counts(live_contact_rows: DataFrame) -> DataFrame:

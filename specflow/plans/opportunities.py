@@ -24,7 +24,7 @@ def pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_opportunity_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Current version of every Opportunity, deleted ones included, with close date and UTC modification instant."""
-    return current_opportunities(pages(spark, folder)).select(*OPPORTUNITY_COLUMNS)
+    return current_opportunities(pages(spark, folder), repeatable=True).select(*OPPORTUNITY_COLUMNS)
 
 
 def live_opportunities(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,13 +45,15 @@ def contact_versions(contact_records: DataFrame) -> DataFrame:
     return contact_records.withColumn("modified_at", api_instant("LastModifiedDate"))
 
 
-def current_contacts(contact_records: DataFrame, keep_delivery: bool = False) -> DataFrame:
+def current_contacts(contact_records: DataFrame, keep_delivery: bool = False, repeatable: bool = False) -> DataFrame:
     """Current version of every Contact (deleted ones kept, flagged by IsDeleted).
 
     Columns: the Contact fields plus ``modified_at``; ``batch_id`` and
-    ``fetched_at`` too when ``keep_delivery`` is set.
+    ``fetched_at`` too when ``keep_delivery`` is set.  ``repeatable`` breaks
+    full ties by the record's fields (all of them are then read).
     """
-    latest = latest_by(contact_versions(contact_records), ["Id"], contact_order())
+    tie_break = CONTACT_FIELDS if repeatable else ()
+    latest = latest_by(contact_versions(contact_records), ["Id"], contact_order(), tie_break)
     extra = ("batch_id", "fetched_at") if keep_delivery else ()
     return latest.select(*CONTACT_FIELDS, "modified_at", *extra)
 
@@ -64,15 +66,16 @@ def page_records(response_pages: DataFrame, object_name: str) -> DataFrame:
     return rows.withColumn("modified_at", api_instant("LastModifiedDate"))
 
 
-def current_accounts(response_pages: DataFrame) -> DataFrame:
+def current_accounts(response_pages: DataFrame, repeatable: bool = False) -> DataFrame:
     """Current version of every Account in the saved pages (deleted ones kept)."""
-    latest = latest_by(page_records(response_pages, "Account"), ["Id"], page_order())
+    latest = latest_by(page_records(response_pages, "Account"), ["Id"], page_order(), ACCOUNT_FIELDS if repeatable else ())
     return latest.select(*ACCOUNT_FIELDS, "modified_at")
 
 
-def current_opportunities(response_pages: DataFrame) -> DataFrame:
+def current_opportunities(response_pages: DataFrame, repeatable: bool = False) -> DataFrame:
     """Current version of every Opportunity in the saved pages, with ``close_date``."""
-    latest = latest_by(page_records(response_pages, "Opportunity"), ["Id"], page_order())
+    tie_break = OPPORTUNITY_FIELDS if repeatable else ()
+    latest = latest_by(page_records(response_pages, "Opportunity"), ["Id"], page_order(), tie_break)
     return latest.select(*OPPORTUNITY_FIELDS, "modified_at", api_date("CloseDate").alias("close_date"))
 
 

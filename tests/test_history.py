@@ -79,7 +79,7 @@ def test_ties_resolve_the_same_way_under_any_partitioning(spark):
     tied = [("c9", f"name{i}", t(1), 1, t(1)) for i in range(20)]
     df = spark.createDataFrame(tied, "Id string, Name string, modified_at timestamp_ntz, batch_id bigint, fetched_at timestamp_ntz")
     order = [F.col("modified_at").desc(), F.col("batch_id").desc(), F.col("fetched_at").desc()]
-    picks = {latest_by(df.repartition(n), ["Id"], order).first().Name for n in (1, 3, 7, 11)}
+    picks = {latest_by(df.repartition(n), ["Id"], order, ["Name"]).first().Name for n in (1, 3, 7, 11)}
     assert len(picks) == 1
 
 
