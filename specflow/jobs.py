@@ -78,4 +78,6 @@ JOBS: dict[str, Job] = {
     "contact_field_fill_by_batch": monitoring.contact_field_fill_by_batch,
     "contact_account_moves": monitoring.contact_account_moves,
     "industry_spelling_variants": monitoring.industry_spelling_variants,
+    "opportunity_pipeline_as_of": opportunities.opportunity_pipeline_as_of,
+    "account_change_capture": accounts.account_change_capture,
 }

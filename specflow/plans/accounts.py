@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.operators import hierarchy
+from specflow.operators.history import changes_between
 from specflow.operators.skew import hot_keys, salted_join
 from specflow.operators.versions import live
 from specflow.plans.contacts import account_contact_counts, live_contacts
@@ -94,6 +97,22 @@ def account_opportunity_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def account_change_capture(
+    spark: SparkSession, folder: str, first: dt.datetime = dt.datetime(2015, 7, 1), second: dt.datetime = dt.datetime(2016, 1, 1)
+) -> DataFrame:
+    """Accounts inserted, updated or deleted between the pages requested up to two cutoffs.
+
+    The state at a cutoff is the current live version of each Account among
+    pages requested at or before it.
+    """
+    frame = pages(spark, folder)
+
+    def state_at(cutoff: dt.datetime) -> DataFrame:
+        return live(current_accounts(frame.where(F.col("requested_at") <= F.lit(cutoff).cast("timestamp_ntz"))))
+
+    return changes_between(state_at(first), state_at(second))
+
+
 def account_ultimate_parent(spark: SparkSession, folder: str) -> DataFrame:
     """Top of each live account's parent chain and its distance, null inside parent cycles."""
     nodes = live_accounts(spark, folder).select("Id", "ParentId")
@@ -155,3 +174,21 @@ FROM live_accounts a
 LEFT JOIN closure c ON c.ancestor = a.Id AND c.descendant <> a.Id
 LEFT JOIN live_accounts d ON d.Id = c.descendant
 GROUP BY a.Id"""
+
+
+def _live_accounts_requested_by_sql(cutoff: str) -> str:
+    return f"""SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY Id ORDER BY modified_at DESC NULLS LAST, requested_at DESC NULLS LAST, page_id DESC NULLS LAST
+        ) AS rn FROM account_records WHERE requested_at <= TIMESTAMP '{cutoff}'
+    ) WHERE rn = 1 AND NOT coalesce(IsDeleted, false)"""
+
+
+ACCOUNT_CHANGE_CAPTURE_SQL = f"""WITH {CURRENT_ACCOUNTS},
+s1 AS ({_live_accounts_requested_by_sql('2015-07-01 00:00:00')}),
+s2 AS ({_live_accounts_requested_by_sql('2016-01-01 00:00:00')})
+SELECT coalesce(s1.Id, s2.Id) AS Id,
+       CASE WHEN s1.Id IS NULL THEN 'insert' WHEN s2.Id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       s2.modified_at
+FROM s1 FULL OUTER JOIN s2 ON s1.Id = s2.Id
+WHERE s1.Id IS NULL OR s2.Id IS NULL OR s1.modified_at IS DISTINCT FROM s2.modified_at"""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specflow.functions.datetimes import seconds_between
 from specflow.operators.model import fit_and_score
 from specflow.operators.versions import latest_by, live
-from specflow.plans.sql_views import CURRENT_ACCOUNTS, CURRENT_OPPORTUNITIES
+from specflow.plans.sql_views import CURRENT_ACCOUNTS, CURRENT_OPPORTUNITIES, OPPORTUNITY_JSON, page_records_sql
 from specflow.session import cut_lineage, read_table
 from specflow.sources.objects import current_accounts, current_opportunities, page_order, page_records
 
@@ -123,6 +125,22 @@ def won_bookings_by_industry_month(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def opportunity_pipeline_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2016, 1, 1)) -> DataFrame:
+    """Open pipeline by stage as it stood at instant ``as_of`` (UTC), for period-end audits.
+
+    Each opportunity counts with its latest version modified at or before
+    ``as_of``; deleted or closed ones at that time are left out.
+    """
+    records = page_records(pages(spark, folder), "Opportunity").where(
+        F.col("modified_at") <= F.lit(as_of).cast("timestamp_ntz")
+    )
+    then = latest_by(records, ["Id"], page_order())
+    open_then = live(then).where(F.col("IsClosed") == F.lit(False))
+    return open_then.groupBy("StageName").agg(
+        F.count(F.lit(1)).alias("n_opps"), F.coalesce(F.sum("Amount"), F.lit(0.0)).alias("amount")
+    )
+
+
 def opportunity_win_model(spark: SparkSession, folder: str, cutoff: str = "2016-01-01") -> DataFrame:
     """Chance that a closed opportunity is won, learned on those closed before ``cutoff``."""
     page_frame = pages(spark, folder)
@@ -187,3 +205,13 @@ SELECT i.industry, CAST(date_trunc('month', o.close_date) AS DATE) AS close_mont
        coalesce(sum(o.Amount), 0.0) AS amount
 FROM live_opportunities o LEFT JOIN industries i ON i.AccountId = o.AccountId
 WHERE o.IsWon = true GROUP BY 1, 2"""
+OPPORTUNITY_PIPELINE_AS_OF_SQL = f"""WITH {page_records_sql('opportunity_records', 'Opportunity', OPPORTUNITY_JSON)},
+as_of_versions AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY Id ORDER BY modified_at DESC NULLS LAST, requested_at DESC NULLS LAST, page_id DESC NULLS LAST
+        ) AS rn FROM opportunity_records WHERE modified_at <= TIMESTAMP '2016-01-01 00:00:00'
+    ) WHERE rn = 1
+)
+SELECT StageName, count(*) AS n_opps, coalesce(sum(Amount), 0.0) AS amount
+FROM as_of_versions WHERE NOT coalesce(IsDeleted, false) AND IsClosed = false GROUP BY StageName"""
