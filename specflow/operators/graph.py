@@ -7,8 +7,8 @@ label is itself a record id, so each round also shortcuts a record's label
 to its label's label, which lets long chains collapse in a logarithmic
 number of rounds instead of one round per link.  A round is a few
 aggregations and many-to-one joins; a hot key (one mailbox on a third of
-the rows) is pre-aggregated map-side and its join partition is split by
-adaptive execution.  Labels are checkpointed every round, and the loop
+the rows) is pre-aggregated map-side, and its records are salted over
+several tasks when the key's label is joined back to them.  Labels are checkpointed every round, and the loop
 stops when no label changes, so the result is the smallest record id of
 each component.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specflow.operators.skew import hot_keys, salted_join
 from specflow.session import cut_lineage
 
 MAX_ROUNDS = 10_000
@@ -30,10 +31,11 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "Id", k
     ``(node, key)`` pairs.  Nodes without links form components of one.
     """
     links = cut_lineage(links.select(node, key).where(F.col(key).isNotNull()).distinct())
+    hot = cut_lineage(hot_keys(links, key))
     labels = cut_lineage(nodes.select(node).distinct().withColumn("label", F.col(node)))
     for _ in range(MAX_ROUNDS):
         key_labels = links.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
-        offered = links.join(key_labels, key).groupBy(node).agg(F.min("key_label").alias("offered"))
+        offered = salted_join(links, key_labels, key, "inner", hot).groupBy(node).agg(F.min("key_label").alias("offered"))
         hooked = labels.join(offered, node, "left").select(
             node, "label", F.least("label", F.coalesce("offered", "label")).alias("hooked")
         )
