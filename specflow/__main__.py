@@ -16,6 +16,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from specflow.jobs import JOBS
+from specflow.session import tune
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -27,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
-    spark = SparkSession.builder.appName(f"specflow-{args.job}").getOrCreate()
+    spark = tune(SparkSession.builder.appName(f"specflow-{args.job}").getOrCreate())
     result = JOBS[args.job](spark, args.folder)
     if args.output:
         result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.output)

@@ -17,10 +17,21 @@ ADAPTIVE_SETTINGS = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the adaptive-execution settings the jobs are written for."""
+def tune(spark: SparkSession, partition_bytes: str = "128m", shuffle_partitions: int | None = None) -> SparkSession:
+    """Apply the adaptive-execution settings the jobs are written for.
+
+    ``partition_bytes`` is the target size of scan splits and of shuffle
+    partitions after coalescing, so tasks fit executor memory whatever the
+    input size.  ``shuffle_partitions`` sets the initial partition count of
+    the largest shuffles (the reduction of deliveries by record id); adaptive
+    execution coalesces smaller shuffles down to ``partition_bytes``.
+    """
     for key, value in ADAPTIVE_SETTINGS.items():
         spark.conf.set(key, value)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", partition_bytes)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return spark
 
 

@@ -12,3 +12,18 @@ def test_cli_writes_job_output(spark, sf001, tmp_path):
 
 def test_every_job_is_named_once():
     assert len(JOBS) == len(set(JOBS.values()))
+
+
+def test_tune_sets_partition_targets(spark):
+    from specflow.session import tune
+
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.shuffle.partitions")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        tune(spark, partition_bytes="64m", shuffle_partitions=16)
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "16"
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") in ("64m", str(64 * 1024 * 1024))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
