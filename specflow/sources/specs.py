@@ -157,7 +157,7 @@ def spark_predicate(where: str | None) -> str | None:
 
 def _null_tests(text: str) -> str:
     text = re.sub(r"(?i)\s*(?:!=|<>)\s*null\b", " IS NOT NULL", text)
-    return re.sub(r"(?i)\s*=\s*null\b", " IS NULL", text)
+    return re.sub(r"(?i)(?<![<>!=])\s*=\s*null\b", " IS NULL", text)
 
 
 def spark_query(query: str, placeholder: str = "source") -> tuple[str, str]:

@@ -35,6 +35,7 @@ def test_predicate_rewrites_null_comparisons():
     assert spark_predicate("WHERE IsDeleted = false AND Email != null") == "IsDeleted = false AND Email IS NOT NULL"
     assert spark_predicate("where X = NULL or Y <> null") == "X IS NULL or Y IS NOT NULL"
     assert spark_predicate("") is None and spark_predicate(None) is None
+    assert spark_predicate("WHERE Score >= null") == "Score >= null"
 
 
 def test_query_text_binds_its_object():
