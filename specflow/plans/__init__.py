@@ -1,0 +1 @@
+"""Jobs and reports, each a function (spark, folder) -> DataFrame, with reference SQL beside them."""
