@@ -69,3 +69,20 @@ def test_instants_match_python(spark, values):
     frame = spark.createDataFrame(texts, "i int, s string")
     got = {r.i: r.t for r in frame.select("i", api_instant("s").alias("t")).collect()}
     assert got == {i: expected(m, z) for i, (m, z) in enumerate(values)}
+
+
+names = st.sampled_from(["Id", "id", "Name", "NAME", "Email", "Score__c", "Title", "X"])
+
+
+@settings(max_examples=1, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.lists(names, min_size=1, max_size=5, unique=True),
+                          st.dictionaries(names, names, max_size=4)), min_size=50, max_size=50))
+def test_spark_and_python_renames_agree(spark, cases):
+    from pyspark.sql import functions as F
+
+    from specflow.sources.specs import final_names, rename_targets
+
+    rows = [(i, columns, mapping) for i, (columns, mapping) in enumerate(cases)]
+    frame = spark.createDataFrame(rows, "i int, columns array<string>, mapping map<string,string>")
+    got = {r.i: r.final for r in frame.select("i", final_names(F.col("columns"), F.col("mapping")).alias("final")).collect()}
+    assert got == {i: rename_targets(columns, mapping) for i, columns, mapping in rows}
