@@ -76,22 +76,35 @@ def start_contact_upsert(
 
 
 # ------------------------------------------------------- hourly modification counts
-HOURLY_DDL = "epoch BIGINT, window_start TIMESTAMP_NTZ, n_rows BIGINT, max_event_time TIMESTAMP_NTZ"
+HOURLY_DDL = "epoch BIGINT, window_start TIMESTAMP_NTZ, n_rows BIGINT, max_event_time TIMESTAMP_NTZ, base_epoch BIGINT"
 WATERMARK_DELAY_HOURS = 24
+COMPACT_EVERY = 96
+
+
+def _marker(markers: DataFrame, epoch_id: int):
+    """The state marker left by the micro-batch before ``epoch_id`` (None before the first)."""
+    columns = ("max_event_time", "base_epoch")
+    found = markers.where(F.col("epoch") == F.lit(epoch_id - 1)).select(*columns).first()
+    if found is None:
+        found = markers.where(F.col("epoch") < F.lit(epoch_id)).orderBy(F.desc("epoch")).select(*columns).first()
+    return found
 
 
 def start_hourly_counts(
     spark: SparkSession, landing: str, checkpoint: str, table: str, files_per_trigger: int = 1,
-    delay_hours: int = WATERMARK_DELAY_HOURS, trigger: dict | None = None,
+    delay_hours: int = WATERMARK_DELAY_HOURS, trigger: dict | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Count modifications per UTC hour with a watermark of ``delay_hours``.
 
     A fetch batch's watermark is the greatest event time of all earlier
     batches minus the delay; its rows older than that are dropped.  Each
-    micro-batch writes its partial counts, plus the greatest event time seen
-    so far, into its own partition of ``table`` (replaced on replay), so the
-    state is exactly-once, the next micro-batch reads only the previous
-    partition's marker, and the final counts are a sum over partitions.
+    micro-batch writes into its own partition of ``table`` (replaced on
+    replay): its partial counts and a marker row with the greatest event time
+    seen so far, so the next micro-batch reads only the previous marker.
+    Every ``compact_every`` micro-batches the partition holds the cumulative
+    counts instead, and markers name that partition as the base, so readers
+    sum one base and at most ``compact_every`` partial partitions.  A
+    compaction reads only older partitions, which keeps replays idempotent.
     """
     name = quote_name(table)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({HOURLY_DDL}) USING parquet PARTITIONED BY (epoch)")
@@ -105,11 +118,10 @@ def start_hourly_counts(
             events.unpersist()
 
     def count_batch(events: DataFrame, epoch_id: int) -> None:
-        session = events.sparkSession
-        markers = session.table(name).where(F.col("window_start").isNull())
-        earlier = markers.where(F.col("epoch") == F.lit(epoch_id - 1)).agg(F.max("max_event_time")).first()[0]
-        if earlier is None:
-            earlier = markers.where(F.col("epoch") < F.lit(epoch_id)).agg(F.max("max_event_time")).first()[0]
+        state = events.sparkSession.table(name)
+        previous = _marker(state.where(F.col("window_start").isNull()), epoch_id)
+        earlier = previous["max_event_time"] if previous else None
+        base = previous["base_epoch"] if previous and previous["base_epoch"] is not None else 0
         # One row per fetch batch of this micro-batch, so ordering them in one task is cheap.
         per_batch = events.groupBy("batch_id").agg(F.max("event_time").alias("batch_max"))
         before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -117,19 +129,28 @@ def start_hourly_counts(
         marks = per_batch.select("batch_id", (seen - F.make_dt_interval(F.lit(0), F.lit(delay_hours))).alias("watermark"))
         kept = events.join(marks, "batch_id").where(F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark")))
         counts = kept.groupBy(F.date_trunc("hour", "event_time").alias("window_start")).agg(F.count(F.lit(1)).alias("n_rows"))
+        if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
+            older = state.where(
+                F.col("window_start").isNotNull() & (F.col("epoch") >= F.lit(base)) & (F.col("epoch") < F.lit(epoch_id))
+            )
+            counts = older.select("window_start", "n_rows").unionByName(counts).groupBy("window_start").agg(
+                F.sum("n_rows").alias("n_rows")
+            )
+            base = epoch_id
         latest = events.agg(
             F.greatest(F.max("event_time"), F.lit(earlier).cast("timestamp_ntz")).alias("max_event_time")
         )
+        epoch = F.lit(epoch_id).cast("bigint").alias("epoch")
         rows = counts.select(
-            F.lit(epoch_id).cast("bigint").alias("epoch"), "window_start", "n_rows",
-            F.lit(None).cast("timestamp_ntz").alias("max_event_time"),
+            "window_start", "n_rows", F.lit(None).cast("timestamp_ntz").alias("max_event_time"),
+            F.lit(None).cast("bigint").alias("base_epoch"), epoch,
         ).unionByName(
             latest.select(
-                F.lit(epoch_id).cast("bigint").alias("epoch"), F.lit(None).cast("timestamp_ntz").alias("window_start"),
-                F.lit(None).cast("bigint").alias("n_rows"), "max_event_time",
+                F.lit(None).cast("timestamp_ntz").alias("window_start"), F.lit(None).cast("bigint").alias("n_rows"),
+                "max_event_time", F.lit(base).cast("bigint").alias("base_epoch"), epoch,
             )
         )
-        overwrite_partitions(rows.select("window_start", "n_rows", "max_event_time", "epoch"), table, only_present=True)
+        overwrite_partitions(rows, table, only_present=True)
 
     return (
         contact_stream(spark, landing, files_per_trigger)
@@ -141,9 +162,16 @@ def start_hourly_counts(
 
 
 def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """``window_start, window_end, n_rows`` from the state the hourly job keeps."""
-    state = spark.table(quote_name(table)).where(F.col("window_start").isNotNull())
-    return state.groupBy("window_start").agg(F.sum("n_rows").alias("n_rows")).select(
+    """``window_start, window_end, n_rows`` from the state the hourly job keeps.
+
+    Sums the latest base partition and the partial partitions after it.
+    """
+    state = spark.table(quote_name(table))
+    markers = state.where(F.col("window_start").isNull())
+    last = markers.orderBy(F.desc("epoch")).select("base_epoch").first()
+    base = last["base_epoch"] if last and last["base_epoch"] is not None else 0
+    current = state.where(F.col("window_start").isNotNull() & (F.col("epoch") >= F.lit(base)))
+    return current.groupBy("window_start").agg(F.sum("n_rows").alias("n_rows")).select(
         "window_start",
         (F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1))).alias("window_end"),
         "n_rows",

@@ -108,3 +108,16 @@ def test_staff_stream_processes_each_file_once(spark, scratch):
     start_staff_ingest(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     rows = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert rows == [("s1.csv", 1, 1, "Ann", 30), ("s1.csv", 3, 2, "Bo", None), ("s2.csv", 1, 3, "Cy", 5)]
+
+
+def test_hourly_counts_survive_compaction_and_restart(spark, scratch):
+    rows = contact_rows()
+    table = "stream_case_hourly_compacted"
+    land(spark, [r for r in rows if r[3] <= 2], f"{scratch}/landing")
+    start_hourly_counts(spark, f"{scratch}/landing", f"{scratch}/ckpt", table, compact_every=2).awaitTermination()
+    land(spark, [r for r in rows if r[3] > 2], f"{scratch}/landing")
+    start_hourly_counts(spark, f"{scratch}/landing", f"{scratch}/ckpt", table, compact_every=2).awaitTermination()
+    got = {r.window_start: r.n_rows for r in hourly_counts(spark, table).collect()}
+    assert got == brute_hourly(rows)
+    bases = {r.base_epoch for r in spark.table(table).where("window_start IS NULL").collect()}
+    assert max(bases) >= 2
