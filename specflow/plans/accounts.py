@@ -13,7 +13,7 @@ from specflow.operators.skew import hot_keys, salted_join
 from specflow.operators.versions import live
 from specflow.plans.contacts import account_contact_counts, live_contacts
 from specflow.plans.sql_views import CURRENT_ACCOUNTS, CURRENT_CONTACTS, CURRENT_OPPORTUNITIES
-from specflow.session import read_table
+from specflow.session import cut_lineage, read_table
 from specflow.sources.objects import current_accounts, current_opportunities
 
 ACCOUNT_COLUMNS = ("Id", "Name", "ParentId", "Industry", "Type", "AnnualRevenue", "NumberOfEmployees", "IsDeleted", "modified_at")
@@ -38,9 +38,10 @@ def hot_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that receive at least 1% of all Contact deliveries (a bounded list).
 
     Counted on the raw deliveries, which needs only the AccountId column; the
-    list only steers how rows are spread, never which rows are joined.
+    list only steers how rows are spread, never which rows are joined.  It is
+    materialised once so both sides of a salted join read the same small list.
     """
-    return hot_keys(read_table(spark, folder, "contact_records"), "AccountId")
+    return cut_lineage(hot_keys(read_table(spark, folder, "contact_records"), "AccountId"))
 
 
 def account_contact_enrichment(spark: SparkSession, folder: str, how: str = "inner") -> DataFrame:
