@@ -27,3 +27,15 @@ def test_tune_sets_partition_targets(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_existing_output_is_refused_unless_replaced(spark, sf001, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    out = str(tmp_path / "out")
+    main(["map_field_types", sf001, "--output", out])
+    with pytest.raises(AnalysisException):
+        main(["map_field_types", sf001, "--output", out])
+    main(["map_field_types", sf001, "--output", out, "--replace"])
+    assert spark.read.parquet(out).count() > 0
