@@ -120,3 +120,14 @@ def test_page_flattening_quarantines(spark, tmp_path):
     rows = exports.flatten_response_pages(spark, str(tmp_path / "tables"), str(tmp_path / "bad")).collect()
     assert [(r.page_id, r.position, r.Id) for r in rows] == [(1, 0, "001A")]
     assert [r.page_id for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [2]
+
+
+def test_folder_audit_refuses_an_existing_path(spark, sf001, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    path = str(tmp_path / "audit")
+    first = ingest.ingest_folder(spark, sf001, path).count()
+    with pytest.raises(AnalysisException):
+        ingest.ingest_folder(spark, sf001, path)
+    assert ingest.ingest_folder(spark, sf001, path, mode="overwrite").count() == first
