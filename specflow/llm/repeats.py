@@ -154,6 +154,27 @@ def repeated_windows(cores: np.ndarray, left: pa.Array, right: pa.Array) -> tupl
     return row[inside], (found - starts[row])[inside]
 
 
+def packed(table: DataFrame, column: str) -> DataFrame:
+    """``table`` with a text column as compressed bytes, for shuffles that carry whole texts."""
+    fields = [f"`{f.name}` {'binary' if f.name == column else f.dataType.simpleString()}" for f in table.schema]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=1)
+        for batch in batches:
+            texts = batch.column(column).cast(pa.binary()).to_pylist()
+            closed = [None if x is None else len(x).to_bytes(8, "little") + codec.compress(x, asbytes=True) for x in texts]
+            yield batch.set_column(batch.schema.get_field_index(column), column, pa.array(closed, pa.binary()))
+
+    return table.mapInArrow(pack, ", ".join(fields))
+
+
+def unpack(column: pa.Array) -> pa.Array:
+    """The texts of a compressed column, as bytes."""
+    codec = pa.Codec("zstd")
+    opened = [None if x is None else codec.decompress(x[8:], int.from_bytes(x[:8], "little"), asbytes=True) for x in column.to_pylist()]
+    return pa.array(opened, pa.large_binary())
+
+
 def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text", digest: bool = False) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts anywhere else.
 
@@ -177,21 +198,25 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
                 columns = [part.column("id").take(pa.array(owner)), *(pa.array((x - offsets[owner]).astype(np.int32)) for x in (starts, ends, anchors)), pa.array(anchor_hashes.view(np.int64)), pa.array(run_hashes.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "start", "end", "place", "anchor", "run"])
 
+    runs = rows.where(F.octet_length("text") >= length).mapInArrow(cut, f"id {kind}, start int, end int, place int, anchor long, run long")
+    # Most anchors occur once.  The others' runs are saved, which costs far less than saving all.
+    common = cut_lineage(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"))
     path = new_work_path(spark, "runs")
-    rows.where(F.octet_length("text") >= length).mapInArrow(cut, f"id {kind}, start int, end int, place int, anchor long, run long").write.parquet(path)
+    runs.join(common, "anchor").write.parquet(path)
     runs = spark.read.parquet(path)
-    distinct = cut_lineage(runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "end", "place")).alias("first")))
-    whole = runs.join(distinct.where("copies > 1").select("anchor", "run"), ["anchor", "run"]).select("id", "start", "end")
+    distinct = runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "end", "place")).alias("first"))
+    distinct = cut_lineage(distinct)
+    whole = runs.join(distinct.where("copies > 1").select("run"), "run").select("id", "start", "end")
 
-    mixed = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1").select("anchor")
+    mixed = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.min("copies").alias("least")).where("runs > 1 and least = 1").select("anchor")
     open_ = distinct.join(mixed, "anchor").select("first.*", (F.col("copies") == 1).alias("open"))
     open_ = open_.groupBy("id").agg(F.collect_list(F.struct("start", "end", "place", "open")).alias("runs"))
     core = length - BAND + 1
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "text", PIECE_BYTES):
-                data, offsets = text_bytes(part.column("text"))
+            for part in pieces(batch, "text", PIECE_BYTES // 2):
+                data, offsets = text_bytes(unpack(part.column("text")))
                 lists = part.column("runs")
                 owner = np.repeat(np.arange(len(part)), np.diff(np.asarray(lists.offsets)))
                 start, end, place, still = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
@@ -209,7 +234,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
                     ["id", "first", "open", "core", "left", "right"],
                 )
 
-    strings = rows.join(open_, "id").mapInArrow(bands, f"id {kind}, first int, open boolean, core long, left binary, right binary")
+    strings = packed(rows, "text").join(open_, "id").mapInArrow(bands, f"id {kind}, first int, open boolean, core long, left binary, right binary")
     slots = max(1, distinct.count() // GROUP_ROWS)
     strings = strings.withColumn("slot", F.pmod(F.xxhash64("core"), F.lit(slots)))
 
@@ -236,12 +261,12 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
     spans = whole.unionByName(partly).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = spans.withColumnRenamed("id", "span_id")
     kept = [] if digest else [c for c in documents.columns if c not in ("n_bytes", "n_removed", "n_spans", "spans", "span_id")]
-    source = documents.select(*(kept or [key, text])).join(spans, F.col(key) == F.col("span_id"), "left").drop("span_id")
+    source = packed(documents.select(*(kept or [key, text])), text).join(spans, F.col(key) == F.col("span_id"), "left").drop("span_id")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, text, PIECE_BYTES):
-                data, offsets = text_bytes(part.column(text))
+            for part in pieces(batch, text, PIECE_BYTES // 2):
+                data, offsets = text_bytes(unpack(part.column(text)))
                 lists = part.column("spans")
                 owner = np.repeat(np.arange(len(part)), np.diff(np.asarray(lists.offsets)))
                 start, end = (x.to_numpy() for x in lists.flatten().flatten())
