@@ -25,9 +25,9 @@ from pyspark.sql.window import Window
 from specflow.llm.text import LOWER, SPACE, gather_runs, pieces, prefix_hashes, range_hashes, text_bytes
 from specflow.session import new_work_path, read_table
 
-BATCH_BYTES = 24 << 20  # text whose distinct words are encoded together
-HASHED_BYTES = 4 << 20  # text hashed at a time; the hash tables hold eight bytes for each
-REMEMBERED_UNITS = 1_000_000  # distinct words that a Python worker keeps from batch to batch
+BATCH_BYTES = 4 << 20  # text whose distinct words are encoded together
+HASHED_BYTES = 2 << 20  # text hashed at a time; the hash tables hold eight bytes for each
+REMEMBERED_UNITS = 200_000  # distinct words that a Python worker keeps from batch to batch
 ENCODINGS = {
     "dictionary": {"parquet.enable.dictionary": "true", "parquet.dictionary.page.size": str(4 << 20)},
     "delta": {"parquet.enable.dictionary": "false", "parquet.writer.version": "PARQUET_2_0"},
@@ -201,7 +201,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int | No
     )
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None, key: str = "doc_id", text: str = "text", encoding: str = "dictionary", row_group_bytes: int = 32 << 20, page_rows: int = 1000, shard_bytes: int = 48 << 20) -> None:
+def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None, key: str = "doc_id", text: str = "text", encoding: str = "dictionary", row_group_bytes: int = 16 << 20, page_rows: int = 1000, shard_bytes: int = 24 << 20) -> None:
     """Encode ``documents`` and write them to the new folder ``path`` in ascending order of ``key``.
 
     Each file holds about ``shard_bytes`` of text.  ``encoding`` is
