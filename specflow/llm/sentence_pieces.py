@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from specflow.llm.text import gather_runs, pieces, prefix_hashes, range_hashes, text_bytes
 from specflow.session import read_table
 
-BATCH_BYTES = 24 << 20  # text whose distinct words are encoded together
-HASHED_BYTES = 4 << 20  # text hashed at a time
-REMEMBERED_WORDS = 600_000  # distinct words that a Python worker keeps from batch to batch
+BATCH_BYTES = 4 << 20  # text whose distinct words are encoded together
+HASHED_BYTES = 2 << 20  # text hashed at a time
+REMEMBERED_WORDS = 200_000  # distinct words that a Python worker keeps from batch to batch
 CHECKED_WORDS = 50  # words that the library encodes as one text when it checks them
 LONG_WORD = 400  # symbols from which a word gets a heap of its own
 NONE = np.int64(1) << 60
