@@ -93,7 +93,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mo
         "all_words": F.sum("source_size").over(Window.partitionBy()),
     })
     sources = capped_targets(sources, F.col("all_words"), most)
-    shards = F.ceil(F.col("source_size") / (30 * F.sqrt(F.col("all_words")))).cast("long")
+    shards = F.ceil(F.col("source_size") / (30 * F.sqrt(F.greatest(F.col("all_words"), F.lit(1))))).cast("long")
     sources = sources.withColumns({"all_blocks": F.round(F.col("all_words") / block).cast("long"), "shards": F.greatest(shards, F.lit(1)), "one": F.lit(1)})
     sources = cut_lineage(apportion(sources, "target", "all_blocks", ["place"], ["one"]).drop("one"))
 
