@@ -26,7 +26,7 @@ from specflow.operators.links import link_components
 from specflow.session import cut_lineage, read_table
 
 PIECE_BYTES = 4 << 20  # text whose n-grams are held at a time
-BLOCK_ROWS = 1000  # documents of a family that are compared at once with as many others
+BLOCK_ROWS = 3000  # documents of a family that are compared at once with as many others
 GROUP_ROWS = 1000  # documents of all families that one group of rows holds on average
 MATRIX_BYTES = 48 << 20  # memory for which documents hold which n-grams
 
