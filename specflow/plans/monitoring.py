@@ -33,10 +33,8 @@ def page_result_completeness(spark: SparkSession, folder: str) -> DataFrame:
         pages, ["object_name", "query_locator", "page_no"], (F.col("requested_at").desc_nulls_last(), F.col("page_id").desc())
     )
     layout = P.page_schema(T.StructType([T.StructField("Id", T.StringType())]))
-    parsed = saved.withColumn("page", F.from_json("body", layout, {
-        "columnNameOfCorruptRecord": P.CORRUPT_COLUMN, "mode": "PERMISSIVE",
-    }))
-    readable = F.col(f"page.{P.CORRUPT_COLUMN}").isNull() & F.col("page").isNotNull()
+    parsed = saved.withColumn("page", F.when(P.is_json_object(F.col("body")), F.from_json("body", layout)))
+    readable = F.col("page").isNotNull()
     last_page = F.max_by(F.when(readable, F.col("page.done")), F.col("page_no"))
     result = parsed.groupBy("object_name", "query_locator").agg(
         F.count(F.lit(1)).alias("n_pages"),

@@ -8,12 +8,10 @@ of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 ADDRESS = T.StructType([T.StructField(n, T.StringType()) for n in ("street", "city", "state", "postalCode", "country")])
 ATTRIBUTES = T.StructType([T.StructField("type", T.StringType()), T.StructField("url", T.StringType())])
 
@@ -43,24 +41,32 @@ def page_schema(record: T.StructType) -> T.StructType:
     """Schema of one response body with the given record layout."""
     return _fields([
         ("totalSize", T.LongType()), ("done", T.BooleanType()), ("nextRecordsUrl", T.StringType()),
-        ("records", T.ArrayType(record)), (CORRUPT_COLUMN, T.StringType()),
+        ("records", T.ArrayType(record)),
     ])
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether a body is one complete JSON object, with nothing but white space after it."""
+    return F.coalesce(F.try_parse_json(body).isNotNull() & body.rlike(r"^\s*\{") & body.rlike(r"\}\s*\z"), F.lit(False))
+
+
 def parse_bodies(pages: DataFrame, record: T.StructType) -> DataFrame:
-    """Pages with their parsed body in column ``page`` (``page._corrupt_record`` set when unreadable)."""
-    options = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"}
-    return pages.withColumn("page", F.from_json("body", page_schema(record), options))
+    """Pages with their parsed body in column ``page``, which is null for unreadable bodies.
+
+    A value that doesn't fit its field's type is null; the rest of its page stays.
+    """
+    parsed = F.from_json("body", page_schema(record), {"mode": "PERMISSIVE"})
+    return pages.withColumn("page", F.when(is_json_object(F.col("body")), parsed))
 
 
 def readable(parsed: DataFrame) -> DataFrame:
     """Pages whose body parsed as JSON."""
-    return parsed.where(F.col(f"page.{CORRUPT_COLUMN}").isNull() & F.col("page").isNotNull())
+    return parsed.where(F.col("page").isNotNull())
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
     """Pages whose body is not valid JSON: ``page_id, body``."""
-    return parsed.where(F.col(f"page.{CORRUPT_COLUMN}").isNotNull() | F.col("page").isNull()).select("page_id", "body")
+    return parsed.where(F.col("page").isNull()).select("page_id", "body")
 
 
 def records(parsed: DataFrame, keep: tuple[str, ...] = ("page_id",), drop_metadata: bool = True) -> DataFrame:
