@@ -1,16 +1,9 @@
 """Connected components of records linked through shared keys.
 
-Records and keys form a bipartite graph.  Labels start as each record's own
-id and spread by minimum: each round a key takes the smallest label among
-its records, and each record the smallest label among its keys.  Every
-label is itself a record id, so each round also shortcuts a record's label
-to its label's label, which lets long chains collapse in a logarithmic
-number of rounds instead of one round per link.  A round is a few
-aggregations and many-to-one joins; a hot key (one mailbox on a third of
-the rows) is pre-aggregated map-side, and its records are salted over
-several tasks when the key's label is joined back to them.  Labels are checkpointed every round, and the loop
-stops when no label changes, so the result is the smallest record id of
-each component.
+Every record of a key is linked to the key's smallest record, so the number of
+links follows the number of (record, key) pairs.  A hot key (one mailbox on a
+third of the rows) is pre-aggregated map-side, and its records are salted over
+several tasks when that smallest record is joined back to them.
 """
 
 from __future__ import annotations
@@ -18,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specflow.operators.links import link_components
 from specflow.operators.skew import hot_keys, salted_join
 from specflow.session import cut_lineage
 
-MAX_ROUNDS = 10_000
-
 
 def connected_components(nodes: DataFrame, links: DataFrame, node: str = "Id", key: str = "key") -> DataFrame:
     """``node, component, component_size`` where component is the smallest node id reachable.
@@ -32,23 +24,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "Id", k
     """
     links = cut_lineage(links.select(node, key).where(F.col(key).isNotNull()).distinct())
     hot = cut_lineage(hot_keys(links, key))
-    labels = cut_lineage(nodes.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(MAX_ROUNDS):
-        key_labels = links.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
-        offered = salted_join(links, key_labels, key, "inner", hot).groupBy(node).agg(F.min("key_label").alias("offered"))
-        hooked = labels.join(offered, node, "left").select(
-            node, "label", F.least("label", F.coalesce("offered", "label")).alias("hooked")
-        )
-        jumps = hooked.select(F.col(node).alias("hooked"), F.col("hooked").alias("jumped"))
-        updated = cut_lineage(
-            hooked.join(jumps, "hooked", "left").select(
-                node,
-                F.least("hooked", F.coalesce("jumped", "hooked")).alias("label"),
-                (F.least("hooked", F.coalesce("jumped", "hooked")) < F.col("label")).alias("changed"),
-            )
-        )
-        labels = updated.drop("changed")
-        if updated.where("changed").isEmpty():
-            break
+    first = links.groupBy(key).agg(F.min(node).alias("first"))
+    pairs = salted_join(links, first, key, "inner", hot).select(node, "first")
+    found = link_components(pairs, node, "first").withColumnRenamed("node", node)
+    labels = nodes.select(node).distinct().join(found, node, "left").select(node, F.coalesce("component", node).alias("label"))
+    labels = cut_lineage(labels)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "component_size")

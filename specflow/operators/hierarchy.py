@@ -62,6 +62,8 @@ def ultimate_parent(nodes: DataFrame, key: str = "Id", parent: str = "ParentId")
                 "is_root",
             )
         )
+    else:
+        raise RuntimeError(f"parent chains not resolved within {MAX_ROUNDS} rounds")
     done = roots.withColumn("done", F.lit(True))
     return state.join(done, "ptr", "left").select(
         F.col("node").alias(key),
@@ -88,6 +90,8 @@ def ancestor_closure(nodes: DataFrame, key: str = "Id", parent: str = "ParentId"
         if delta.isEmpty():
             break
         closure = cut_lineage(closure.unionByName(delta))
+    else:
+        raise RuntimeError(f"ancestors not complete within {MAX_CLOSURE_ROUNDS} rounds")
     return closure
 
 

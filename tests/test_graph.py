@@ -97,7 +97,7 @@ def test_connected_components_match_brute_force(spark):
 
 
 def test_long_chain_collapses_in_few_rounds(spark):
-    import specflow.operators.graph as graph
+    import specflow.operators.links as graph
 
     nodes = [f"n{i:04d}" for i in range(300)]
     links = [(nodes[i], f"k{i}") for i in range(299)] + [(nodes[i + 1], f"k{i}") for i in range(299)]
