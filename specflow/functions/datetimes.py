@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Trailing zone of an API datetime: Z, +HHMM, -HHMM or +HH:MM.
-ZONE_PATTERN = r"(Z|[+-]\d{2}:?\d{2})$"
-API_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ZONE_PATTERN = r"(Z|[+-]\d{2}:?\d{2})\z"
+API_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:

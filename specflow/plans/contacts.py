@@ -87,7 +87,7 @@ def contact_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.select("Id", F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size"))
 
 
-def approx_distinct_emails(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:
+def approx_distinct_emails(spark: SparkSession, folder: str, relative_error: float = 0.005) -> DataFrame:
     """Estimated distinct normalised mailboxes over all deliveries (HyperLogLog++)."""
     keys = contacts(spark, folder).select(normalize_email("Email").alias("email"))
     return keys.agg(F.approx_count_distinct("email", rsd=relative_error).cast("double").alias("n_emails"))

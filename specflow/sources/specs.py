@@ -91,6 +91,7 @@ def parse_spec_table(table_specs: DataFrame) -> DataFrame:
         F.when(valid, F.coalesce(query_object, _blank_to_null(s["src_table"]))).alias("object_name"),
         F.when(valid, source_columns).alias("source_columns"),
         F.when(valid, _blank_to_null(s["where"])).alias("where_clause"),
+        F.when(valid, _blank_to_null(s["limit"])).alias("limit_clause"),
         F.when(valid, F.nullif(limit_text, F.lit("")).try_cast("int")).alias("limit_rows"),
         F.when(valid, s["tgt_table"]).alias("target"),
         F.when(valid, rename).alias("columns_map"),
@@ -121,6 +122,8 @@ class TableSpec:
 def spec_from_row(row) -> TableSpec:
     """A TableSpec from a row of ``parse_spec_table``."""
     rename = row["columns_map"] or {}
+    if row["limit_clause"] is not None and row["limit_rows"] is None and row["query"] is None:
+        raise ValueError(f"spec {row['spec_file']!r} has a limit clause that can't be read: {row['limit_clause']!r}")
     return TableSpec(
         spec_file=row["spec_file"],
         target=row["target"],
@@ -156,8 +159,12 @@ def spark_predicate(where: str | None) -> str | None:
 
 
 def _null_tests(text: str) -> str:
-    text = re.sub(r"(?i)\s*(?:!=|<>)\s*null\b", " IS NOT NULL", text)
-    return re.sub(r"(?i)(?<![<>!=])\s*=\s*null\b", " IS NULL", text)
+    """Comparisons with ``null`` as nullness tests; quoted text stays as it is."""
+    parts = re.split(r"('(?:[^'\\]|\\.)*')", text)
+    for i in range(0, len(parts), 2):
+        part = re.sub(r"(?i)\s*(?:!=|<>)\s*null\b", " IS NOT NULL", parts[i])
+        parts[i] = re.sub(r"(?i)(?<![<>!=])\s*=\s*null\b", " IS NULL", part)
+    return "".join(parts)
 
 
 def spark_query(query: str, placeholder: str = "source") -> tuple[str, str]:

@@ -71,9 +71,9 @@ def test_stringify_and_key(spark):
 
 
 def test_surrogate_keys_follow_partitions(spark):
-    df = spark.sparkContext.parallelize(range(2), 2).mapPartitions(lambda _: [(1,), (2,), (3,)]).toDF(["col1"])
-    keys = sorted(r.WID for r in add_surrogate_key(df).collect())
-    assert keys == [1, 2, 3, 8589934593, 8589934594, 8589934595]
+    contacts_ = spark.range(0, 8, 1, numPartitions=2).withColumnRenamed("id", "ContactNumber")
+    keys = {r.ContactNumber: r.WID for r in add_surrogate_key(contacts_).collect()}
+    assert [keys[n] for n in range(8)] == [(n // 4 << 33) + n % 4 + 1 for n in range(8)]
 
 
 def test_renames_apply_at_once(spark):
