@@ -89,16 +89,17 @@ class FactorisationMachine:
         bins = [np.eye(len(edges) + 1, dtype=np.float32)[np.searchsorted(edges, stats[:, i], side="right")] for i, edges in enumerate(self.edges)]
         return np.concatenate([words, *bins], axis=1)
 
-    def margin(self, x: np.ndarray) -> np.ndarray:
+    def margin(self, x: np.ndarray, squares: np.ndarray | None = None) -> np.ndarray:
         sums = x @ self.factors
-        return self.bias[0] + x @ self.weights + 0.5 * ((sums**2).sum(1) - (x**2) @ (self.factors**2).sum(1))
+        squares = x**2 if squares is None else squares
+        return self.bias[0] + x @ self.weights + 0.5 * ((sums**2).sum(1) - squares @ (self.factors**2).sum(1))
 
     def fit(self, x: np.ndarray, labels: np.ndarray, steps: int, decay: float) -> None:
         squares = x**2
         values = [self.bias, self.weights, self.factors]
         moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
         for step in range(1, steps + 1):
-            error = (1 / (1 + np.exp(-self.margin(x))) - labels) / len(labels)
+            error = (1 / (1 + np.exp(-self.margin(x, squares))) - labels) / len(labels)
             sums = x @ self.factors
             slopes = [
                 error.sum(keepdims=True),
