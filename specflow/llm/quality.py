@@ -116,13 +116,17 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(self.margin(self.columns(*features(texts))).astype(np.float64), -30, 30)))
 
 
-def train(labelled: DataFrame, max_rows: int = 6000, rank: int = 8, bins: int = 12, steps: int = 150, decay: float = 1e-4, seed: int = 7, key: str = "doc_id", text: str = "text", label: str = "quality") -> FactorisationMachine:
+def train(documents: DataFrame, labels: DataFrame, max_rows: int = 6000, rank: int = 8, bins: int = 12, steps: int = 150, decay: float = 1e-4, seed: int = 7, key: str = "doc_id", text: str = "text", label: str = "quality") -> FactorisationMachine:
     """Fit on at most ``max_rows`` labelled texts, chosen by a hash of ``key``; only they reach the driver.
 
-    Null texts count as empty, and rows without a label are left out.
+    The choice is made among keys and labels, so no other text is moved.  Null
+    texts count as empty, and rows without a label are left out.
     """
-    ids = labelled.where(F.col(label).isNotNull()).select(F.col(key).alias("id")).orderBy(F.xxhash64("id"), "id").limit(max_rows)
-    rows = labelled.join(F.broadcast(ids), F.col(key) == F.col("id")).select("id", F.coalesce(text, F.lit("")).alias("text"), F.col(label).alias("wanted"))
+    known = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("id"), F.col(label).alias("wanted"))
+    known = known.join(documents.select(F.col(key).alias("id")), "id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    texts = documents.select(F.col(key).alias("text_id"), F.coalesce(text, F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(chosen), F.col("text_id") == F.col("id")).drop("text_id")
     sample = rows.toPandas().sort_values("id")
     return FactorisationMachine(sample["text"].tolist(), sample["wanted"].to_numpy(), rank, bins, steps, decay, seed)
 
@@ -146,16 +150,10 @@ def score(documents: DataFrame, model: FactorisationMachine, text: str = "text",
     return documents.select(*kept).mapInArrow(run, ", ".join([*fields, f"`{column}` double"]))
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Texts with their quality label."""
-    own = labels.where(F.col("quality").isNotNull()).select(F.col(key).alias("label_key"), "quality")
-    return documents.select(key, "text").join(own, F.col(key) == F.col("label_key")).drop("label_key")
-
-
 def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Score every document with a model that has not seen the labels of the held-out fold."""
     documents = read_table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 5) == 0
-    model = train(labelled_documents(documents.where(~held_out), read_table(spark, folder, "labels")))
+    model = train(documents.where(~held_out), read_table(spark, folder, "labels"))
     scored = score(documents.select("doc_id", "text"), model).drop("text")
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= threshold, 1).otherwise(0).alias("predicted"))

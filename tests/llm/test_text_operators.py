@@ -148,11 +148,11 @@ def test_classifiers_take_odd_texts(spark):
     labelled = spark.createDataFrame([(i, text, "en" if i % 2 else None, i % 2) for i, text in enumerate(ODD_TEXTS)], "doc_id long, text string, lang string, quality int")
     found = {row.doc_id: row for row in language.predict(labelled, language.train(labelled)).collect()}
     assert found[0].lang_pred == found[1].lang_pred == "und" and found[4].lang_pred == "en"
-    scores = quality.score(labelled, quality.train(labelled)).collect()
+    scores = quality.score(labelled, quality.train(labelled, labelled)).collect()
     assert len(scores) == len(ODD_TEXTS) and all(0 <= row.score <= 1 for row in scores)
     none = labelled.where("false")
     assert {row.lang_pred for row in language.predict(labelled, language.train(none)).collect()} == {"und"}
-    assert quality.score(none, quality.train(none)).count() == 0
+    assert quality.score(none, quality.train(none, none)).count() == 0
 
 
 def test_pair_sum_identity():
