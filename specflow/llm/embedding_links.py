@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.llm.pairs import link_table
-from specflow.llm.vectors import fingerprint, unit_rows, vector_table
+from specflow.llm.vectors import fingerprint, unit_rows, usable, vector_table
 from specflow.operators.links import link_components
 from specflow.session import cut_lineage, read_table
 
@@ -107,15 +107,16 @@ def near_duplicates(table: DataFrame, least: float = 0.9, tables: int = 8, seed:
     ``n_links`` counts the rows linked directly, ``component_id`` is the smallest
     key reachable and ``kept`` marks that row.  Equal vectors are compared once.
     Unusable vectors (null, zero, or with null or non-finite components) link
-    with nothing, and vectors of different length don't link.  With the
+    with nothing, nor do rows without a key, and vectors of different length don't
+    link.  Equal rows all get the same result.  With the
     default tables, a pair at the threshold shares a bucket in more than 99 of
     100 cases, and nearer pairs more often.  Larger tables use more rotations per
     bucket, so that buckets of unlike vectors stay small, and more probes to make
     up for it.  A large bucket is compared block by block.
     """
-    rows = table.select(F.col(key).alias("id"))
-    usable = vector_table(table, key, vector).select("*", *fingerprint(F.col("vector")))
-    classes = usable.groupBy("print_a", "print_b").agg(F.min(F.struct("id", "vector")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    takes_part = F.col(key).isNotNull() & usable(F.col(vector))
+    members = vector_table(table.where(takes_part), key, vector).select("*", *fingerprint(F.col("vector")))
+    classes = members.groupBy("print_a", "print_b").agg(F.min(F.struct("id", "vector")).alias("first"), F.count(F.lit(1)).alias("copies"))
     classes = cut_lineage(classes.select("first.*", "copies", "print_a", "print_b"))
     distinct, width = classes.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     corners = 2 << int(np.ceil(np.log2(max(2, width or 0))))
@@ -169,10 +170,11 @@ def near_duplicates(table: DataFrame, least: float = 0.9, tables: int = 8, seed:
     classes = classes.join(linked, "id", "left").join(components, "id", "left").select(
         "print_a", "print_b", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
-    members = usable.select("id", "print_a", "print_b").join(classes, ["print_a", "print_b"]).select(F.col("id").alias("member"), "n_links", "component_id")
-    result = rows.join(members, F.col("id") == F.col("member"), "left")
-    component = F.coalesce("component_id", "id")
-    return result.select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    linked = members.select("id", "print_a", "print_b").join(classes, ["print_a", "print_b"]).select("id", "n_links", "component_id")
+    others = table.where(~takes_part).select(F.col(key).alias("id"), F.lit(0).cast("long").alias("n_links"), F.col(key).alias("component_id"))
+    return linked.unionByName(others).select(
+        F.col("id").alias(key), "n_links", "component_id", F.col("component_id").eqNullSafe(F.col("id")).alias("kept")
+    )
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

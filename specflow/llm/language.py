@@ -85,10 +85,11 @@ def train(labelled: DataFrame, per_language: int = 300, landmarks: int = 256, ri
     Rows without text or language are left out.  The sample is what reaches the
     driver, so it is bounded by the number of languages, not by the table.
     """
-    rows = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(language).isNotNull()).select(F.col(key).alias("id"), F.col(language).alias("own"))
+    rows = labelled.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(language).alias("own"))
+    rows = rows.where(F.col("text").rlike(r"\p{L}") & F.col("own").isNotNull())
     turn = Window.partitionBy("own").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= per_language).select("id")
-    texts = labelled.join(F.broadcast(chosen), F.col(key) == F.col("id")).select(F.col(text).alias("text"), F.col(language).alias("own"), "id")
+    chosen = rows.select("id", "own").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= per_language).select("id").distinct()
+    texts = rows.join(F.broadcast(chosen), "id").select("text", "own", "id")
     sample = texts.toPandas().sort_values("id")
     return LanguageModel(sample["text"].tolist(), sample["own"].tolist(), landmarks, ridge)
 

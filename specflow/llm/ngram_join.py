@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,8 +171,9 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
     Documents link when their sets of ``words``-word n-grams have a Jaccard
     similarity of ``percent`` or more.  ``component_id`` is the smallest key
     reachable by links and ``n_links`` the number of documents linked directly.
-    Texts that are null or without words have an empty set and no links.  ``key``
-    must be unique and not null.
+    Texts that are null or without words have an empty set and no links.  Equal
+    rows all get the same result.  Where a key has several different texts, their
+    links count together and which text is compared is open.
     """
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -209,6 +211,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
 
     def compare(own: pa.Table) -> pa.Table:
         own = own.combine_chunks().sort_by([("family", "ascending"), ("row", "ascending"), ("column", "ascending"), ("id", "ascending")])
+        places = [pc.run_end_encode(own.column(c).combine_chunks()) for c in ("family", "row", "column", "id")]
+        own = own.take(pa.array(np.unique(np.concatenate([[0], *(x.run_ends.to_numpy()[:-1] for x in places)]))))  # equal rows once
         cell = own.select(["family", "row", "column"])
         ids = pa.array(np.arange(len(own)))
         starts = cell.append_column("at", ids).group_by(["family", "row", "column"]).aggregate([("at", "min")]).column("at_min").to_numpy()

@@ -184,10 +184,12 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
     ``n_spans`` (runs of removed bytes).  Characters cut apart by a removal are
     dropped from the text.  With ``digest``, only ``key`` and these counts are
     returned, with ``kept_sha256``, the digest of the exact remaining bytes.  A
-    null text counts as empty and stays null.  ``key`` must be unique and not null.
+    null text counts as empty and stays null.  Rows with equal or null keys are
+    told apart by their texts.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    row_id = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("print"))
+    rows = documents.select(row_id.alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,8 +262,8 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
     partly = strings.groupBy("slot").applyInArrow(match, f"id {kind}, start int, end int")
     spans = whole.unionByName(partly).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = spans.withColumnRenamed("id", "span_id")
-    kept = [] if digest else [c for c in documents.columns if c not in ("n_bytes", "n_removed", "n_spans", "spans", "span_id")]
-    source = packed(documents.select(*(kept or [key, text])), text).join(spans, F.col(key) == F.col("span_id"), "left").drop("span_id")
+    kept = [] if digest else [c for c in documents.columns if c not in ("n_bytes", "n_removed", "n_spans", "spans", "span_id", "row_id")]
+    source = packed(documents.select(*(kept or [key, text]), row_id.alias("row_id")), text).join(spans, F.col("row_id") == F.col("span_id"), "left").drop("span_id", "row_id")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -119,6 +119,17 @@ def test_repeated_strings_equal_brute_force(spark):
     assert repeats.remove_repeats(documents(spark, []), digest=True).count() == 0
 
 
+def test_repeated_and_missing_keys(spark):
+    passage = "lorem ipsum dolor sit amet consectetur " * 6
+    texts = [(1, passage), (1, passage), (1, passage + "y" * 500), (1, "short one"), (None, passage), (None, None), (4, passage + "tail")]
+    table = spark.createDataFrame([(i, text, "s", "en") for i, text in texts], "doc_id long, text string, span_id string, id string")
+    cut = repeats.remove_repeats(table, digest=True).collect()
+    assert sorted((r.n_bytes, r.n_removed) for r in cut) == [(0, 0), (9, 0), (234, 234), (234, 234), (234, 234), (238, 234), (734, 734)]
+    links = [(r.doc_id, r.n_links, r.component_id) for r in ngram_join.similar_documents(table, 3, 90).collect() if r.n_shingles == 6]
+    assert sorted(links, key=str) == [(1, 2, 1), (1, 2, 1), (None, 2, 1)]
+    assert language.predict(table, language.train(table, language="id")).count() == len(texts)
+
+
 def test_mix_reaches_targets(spark):
     texts = [None, "", *["w " * (20 + i % 50) for i in range(900)]]
     rows = mixture.mix_sources(documents(spark, texts, lambda i: None if i % 30 == 0 else "abc"[min(2, i % 7)]), block=16)

@@ -55,3 +55,11 @@ def test_neighbours_reach_recall(spark):
     few = neighbours.nearest(vectors(spark, rows[:3]), vectors(spark, rows[:3]))
     assert few.count() == 6
     assert neighbours.nearest(vectors(spark, ODD_VECTORS[:4]), table).count() == 0
+
+
+def test_repeated_rows_and_missing_keys_link_once(spark):
+    rows = [(2, [1.0, 0.0]), (2, [1.0, 0.0]), (1, [0.99, 0.01]), (None, [1.0, 0.0]), (5, None), (6, [0.0, 1.0])]
+    found = embedding_links.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(((r.vec_id, r.n_links, r.component_id, r.kept) for r in found), key=str) == [
+        (1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (5, 0, 5, True), (6, 0, 6, True), (None, 0, None, True),
+    ]
