@@ -43,7 +43,14 @@ QUERY_OBJECT_PATTERN = r"(?i)\bfrom\s+([A-Za-z_][A-Za-z0-9_]*)"
 # Select list of a query: the text between SELECT and FROM.
 QUERY_COLUMNS_PATTERN = r"(?is)^\s*select\s+(.*?)\s+from\s"
 WHERE_KEYWORD_PATTERN = r"(?is)^\s*where\s+"
-LIMIT_PATTERN = r"(?is)^\s*limit\s+(\d+)\s*$"
+# Raw limit clause: an ordering, a row cap and rows to skip, each optional.
+LIMIT_PATTERN = r"(?is)^\s*(?:order\s+by\s+(.+?)\s*)??(?:\blimit\s+(\d+)\s*)?(?:\boffset\s+(\d+)\s*)?$"
+SORT_PATTERN = r"(?i)^([\w.]+)(?:\s+(asc|desc))?(?:\s+nulls\s+(first|last))?$"
+# An unquoted date or datetime, with the field it is compared to where there is one.
+INSTANT_PATTERN = re.compile(
+    r"(?:([A-Za-z_][\w.]*)(\s*(?:<=|>=|!=|<>|=|<|>)\s*))?(?<![\w.:+-])"
+    r"(\d{4}-\d{2}-\d{2})(T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:?\d{2}))?(?![\w:-])"
+)
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -64,7 +71,7 @@ def parse_spec_table(table_specs: DataFrame) -> DataFrame:
 
     Columns: spec_file, is_spec (name ends in .json), valid (body parses),
     connection, query, src_table, object_name, source_columns, where_clause,
-    limit_rows, target, columns_map, final_columns.
+    limit_rows, offset_rows, ordering, target, columns_map, final_columns.
     """
     options = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"}
     parsed = table_specs.select(
@@ -79,7 +86,7 @@ def parse_spec_table(table_specs: DataFrame) -> DataFrame:
     )
     source_columns = F.when(query.isNotNull(), query_columns).otherwise(s["src_columns"])
     rename = F.coalesce(s["columns_map"], F.create_map().cast("map<string,string>"))
-    limit_text = F.regexp_extract(F.coalesce(s["limit"], F.lit("")), LIMIT_PATTERN, 1)
+    limit_part = lambda group: F.nullif(F.regexp_extract(s["limit"], LIMIT_PATTERN, group), F.lit(""))
     return parsed.select(
         "spec_file",
         "modified_at",
@@ -92,7 +99,9 @@ def parse_spec_table(table_specs: DataFrame) -> DataFrame:
         F.when(valid, source_columns).alias("source_columns"),
         F.when(valid, _blank_to_null(s["where"])).alias("where_clause"),
         F.when(valid, _blank_to_null(s["limit"])).alias("limit_clause"),
-        F.when(valid, F.nullif(limit_text, F.lit("")).try_cast("int")).alias("limit_rows"),
+        F.when(valid, limit_part(2).try_cast("int")).alias("limit_rows"),
+        F.when(valid, limit_part(3).try_cast("int")).alias("offset_rows"),
+        F.when(valid, limit_part(1)).alias("ordering"),
         F.when(valid, s["tgt_table"]).alias("target"),
         F.when(valid, rename).alias("columns_map"),
         F.when(valid, final_names(source_columns, rename)).alias("final_columns"),
@@ -113,6 +122,7 @@ class TableSpec:
     limit: int | None = None
     rename: tuple[tuple[str, str], ...] = ()
     order_by: tuple[str, ...] = field(default=())
+    offset: int | None = None
 
     @property
     def rename_map(self) -> dict[str, str]:
@@ -122,7 +132,10 @@ class TableSpec:
 def spec_from_row(row) -> TableSpec:
     """A TableSpec from a row of ``parse_spec_table``."""
     rename = row["columns_map"] or {}
-    if row["limit_clause"] is not None and row["limit_rows"] is None and row["query"] is None:
+    clause = (row["limit_clause"] or "").lower()
+    read = {"limit": row["limit_rows"], "offset": row["offset_rows"], "order by": row["ordering"]}
+    unread = [word for word in ("limit", "offset") if word in clause and read[word] is None]
+    if clause and row["query"] is None and (unread or all(value is None for value in read.values())):
         raise ValueError(f"spec {row['spec_file']!r} has a limit clause that can't be read: {row['limit_clause']!r}")
     return TableSpec(
         spec_file=row["spec_file"],
@@ -134,6 +147,8 @@ def spec_from_row(row) -> TableSpec:
         where=row["where_clause"],
         limit=row["limit_rows"],
         rename=tuple(rename.items()),
+        order_by=tuple(part.strip() for part in (row["ordering"] or "").split(",") if part.strip()),
+        offset=row["offset_rows"],
     )
 
 
@@ -149,21 +164,41 @@ def load_spec(table_specs: DataFrame, spec_file: str) -> TableSpec:
 def spark_predicate(where: str | None) -> str | None:
     """Spark SQL predicate for a raw ``WHERE`` clause of the source's query language.
 
-    The keyword is removed and comparisons with ``null`` become nullness
-    tests, as the source means them.  An empty clause gives None.
+    The keyword is removed, comparisons with ``null`` become nullness tests, as
+    the source means them, and unquoted dates and datetimes become typed
+    literals.  An empty clause gives None.
     """
     text = re.sub(WHERE_KEYWORD_PATTERN, "", where or "").strip()
     if not text:
         return None
-    return _null_tests(text)
+    return _spark_text(text)
 
 
-def _null_tests(text: str) -> str:
-    """Comparisons with ``null`` as nullness tests; quoted text stays as it is."""
+def sort_key(text: str) -> Column:
+    """Sort column for one part of an ordering; nulls come first unless it says otherwise, as in the source."""
+    match = re.match(SORT_PATTERN, text.strip())
+    if match is None:
+        raise ValueError(f"ordering can't be read: {text!r}")
+    name, direction, nulls = match.groups()
+    way = "desc" if (direction or "").lower() == "desc" else "asc"
+    return getattr(F.col(name), f"{way}_nulls_{(nulls or 'first').lower()}")()
+
+
+def _typed_instant(match: re.Match) -> str:
+    """A date or datetime as a typed literal, and the text field beside it as the same type."""
+    name, comparison, day, time = match.groups()
+    kind = "TIMESTAMP" if time else "DATE"
+    field_text = f"try_cast({name} AS {kind}){comparison}" if name else ""
+    return f"{field_text}{kind} '{day}{time or ''}'"
+
+
+def _spark_text(text: str) -> str:
+    """Null comparisons and unquoted dates in Spark's terms; quoted text stays as it is."""
     parts = re.split(r"('(?:[^'\\]|\\.)*')", text)
     for i in range(0, len(parts), 2):
         part = re.sub(r"(?i)\s*(?:!=|<>)\s*null\b", " IS NOT NULL", parts[i])
-        parts[i] = re.sub(r"(?i)(?<![<>!=])\s*=\s*null\b", " IS NULL", part)
+        part = re.sub(r"(?i)(?<![<>!=])\s*=\s*null\b", " IS NULL", part)
+        parts[i] = INSTANT_PATTERN.sub(_typed_instant, part)
     return "".join(parts)
 
 
@@ -178,7 +213,7 @@ def spark_query(query: str, placeholder: str = "source") -> tuple[str, str]:
     escaped = query.replace("{", "{{").replace("}", "}}")
     match = re.search(QUERY_OBJECT_PATTERN, escaped)
     text = escaped[: match.start(1)] + "{" + placeholder + "}" + escaped[match.end(1):]
-    return _null_tests(text), match.group(1)
+    return _spark_text(text), match.group(1)
 
 
 def rename_targets(columns: list[str], rename: Mapping[str, str]) -> list[str]:

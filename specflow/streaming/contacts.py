@@ -76,17 +76,19 @@ def start_contact_upsert(
 
 
 # ------------------------------------------------------- hourly modification counts
-HOURLY_DDL = "epoch BIGINT, window_start TIMESTAMP_NTZ, n_rows BIGINT, max_event_time TIMESTAMP_NTZ, base_epoch BIGINT"
+HOURLY_DDL = (
+    "epoch BIGINT, window_start TIMESTAMP_NTZ, n_rows BIGINT, batch_id BIGINT, max_event_time TIMESTAMP_NTZ, base_epoch BIGINT"
+)
 WATERMARK_DELAY_HOURS = 24
 COMPACT_EVERY = 96
 
 
-def _marker(markers: DataFrame, epoch_id: int):
-    """The state marker left by the micro-batch before ``epoch_id`` (None before the first)."""
-    columns = ("max_event_time", "base_epoch")
-    found = markers.where(F.col("epoch") == F.lit(epoch_id - 1)).select(*columns).first()
-    if found is None:
-        found = markers.where(F.col("epoch") < F.lit(epoch_id)).orderBy(F.desc("epoch")).select(*columns).first()
+def _markers_before(markers: DataFrame, epoch_id: int) -> DataFrame:
+    """The markers left by the last micro-batch before ``epoch_id`` that left any."""
+    found = markers.where(F.col("epoch") == F.lit(epoch_id - 1))
+    if found.isEmpty():
+        last = markers.where(F.col("epoch") < F.lit(epoch_id)).agg(F.max("epoch")).first()[0]
+        found = markers.where(F.col("epoch") == F.lit(last))
     return found
 
 
@@ -96,11 +98,13 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     """Count modifications per UTC hour with a watermark of ``delay_hours``.
 
-    A fetch batch's watermark is the greatest event time of all earlier
-    batches minus the delay; its rows older than that are dropped.  Each
+    A fetch batch's watermark is the greatest event time of all batches with
+    a smaller id minus the delay; its rows older than that are dropped.  So a
+    batch that is spread over several files counts the same however they are
+    dealt to micro-batches, as long as batches arrive in order.  Each
     micro-batch writes into its own partition of ``table`` (replaced on
-    replay): its partial counts and a marker row with the greatest event time
-    seen so far, so the next micro-batch reads only the previous marker.
+    replay): its partial counts, and per fetch batch seen so far a marker row
+    with its greatest event time, so the next micro-batch reads only these.
     Every ``compact_every`` micro-batches the partition holds the cumulative
     counts instead, and markers name that partition as the base, so readers
     sum one base and at most ``compact_every`` partial partitions.  A
@@ -119,14 +123,16 @@ def start_hourly_counts(
 
     def count_batch(events: DataFrame, epoch_id: int) -> None:
         state = events.sparkSession.table(name)
-        previous = _marker(state.where(F.col("window_start").isNull()), epoch_id)
-        earlier = previous["max_event_time"] if previous else None
-        base = previous["base_epoch"] if previous and previous["base_epoch"] is not None else 0
-        # One row per fetch batch of this micro-batch, so ordering them in one task is cheap.
-        per_batch = events.groupBy("batch_id").agg(F.max("event_time").alias("batch_max"))
+        previous = _markers_before(state.where(F.col("window_start").isNull()), epoch_id)
+        marker = previous.select("base_epoch").first()
+        base = marker["base_epoch"] if marker else 0
+        # One row per fetch batch, a few a day, so ordering them in one task is cheap.
+        maxima = events.groupBy("batch_id").agg(F.max("event_time").alias("max_event_time"))
+        maxima = previous.select("batch_id", "max_event_time").unionByName(maxima)
+        maxima = maxima.groupBy("batch_id").agg(F.max("max_event_time").alias("max_event_time"))
         before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.greatest(F.lit(earlier).cast("timestamp_ntz"), F.max("batch_max").over(before))
-        marks = per_batch.select("batch_id", (seen - F.make_dt_interval(F.lit(0), F.lit(delay_hours))).alias("watermark"))
+        seen = F.max("max_event_time").over(before)
+        marks = maxima.select("batch_id", (seen - F.make_dt_interval(F.lit(0), F.lit(delay_hours))).alias("watermark"))
         kept = events.join(marks, "batch_id").where(F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark")))
         counts = kept.groupBy(F.date_trunc("hour", "event_time").alias("window_start")).agg(F.count(F.lit(1)).alias("n_rows"))
         if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
@@ -137,17 +143,14 @@ def start_hourly_counts(
                 F.sum("n_rows").alias("n_rows")
             )
             base = epoch_id
-        latest = events.agg(
-            F.greatest(F.max("event_time"), F.lit(earlier).cast("timestamp_ntz")).alias("max_event_time")
-        )
         epoch = F.lit(epoch_id).cast("bigint").alias("epoch")
         rows = counts.select(
-            "window_start", "n_rows", F.lit(None).cast("timestamp_ntz").alias("max_event_time"),
-            F.lit(None).cast("bigint").alias("base_epoch"), epoch,
+            "window_start", "n_rows", F.lit(None).cast("bigint").alias("batch_id"),
+            F.lit(None).cast("timestamp_ntz").alias("max_event_time"), F.lit(None).cast("bigint").alias("base_epoch"), epoch,
         ).unionByName(
-            latest.select(
+            maxima.select(
                 F.lit(None).cast("timestamp_ntz").alias("window_start"), F.lit(None).cast("bigint").alias("n_rows"),
-                "max_event_time", F.lit(base).cast("bigint").alias("base_epoch"), epoch,
+                "batch_id", "max_event_time", F.lit(base).cast("bigint").alias("base_epoch"), epoch,
             )
         )
         overwrite_partitions(rows, table, only_present=True)

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from specflow.operators.extract import extract
 from specflow.sinks.files import read_csv_text, write_csv_text
 from specflow.sources import pages as P
 from specflow.sources.specs import load_spec, spark_predicate
@@ -23,11 +24,30 @@ def test_a_misfit_value_keeps_its_page(spark):
     assert {r.page_id for r in P.unreadable(parsed).collect()} == {1, 2, 4, 5}
 
 
-def test_unreadable_limit_is_an_error(spark):
-    body = json.dumps({"sfdc_connection": "c", "src_table": "Contact", "src_columns": ["Id"], "limit": "LIMIT 10 OFFSET 5", "tgt_table": "t"})
-    specs = spark.createDataFrame([("a.json", body, None)], "spec_file string, body string, modified_at timestamp")
+def spec_with(spark, **fields):
+    body = json.dumps({"sfdc_connection": "c", "src_table": "Contact", "src_columns": ["Id"], "tgt_table": "t", **fields})
+    return load_spec(spark.createDataFrame([("a.json", body, None)], "spec_file string, body string, modified_at timestamp"), "a.json")
+
+
+@pytest.mark.parametrize("clause", ["LIMIT ten", "10", "LIMIT 99999999999 OFFSET 5", "OFFSET 5 LIMIT 10"])
+def test_unreadable_limit_is_an_error(spark, clause):
     with pytest.raises(ValueError, match="limit clause"):
-        load_spec(specs, "a.json")
+        spec_with(spark, limit=clause)
+
+
+def test_incremental_filter_ordering_and_offset(spark):
+    rows = [
+        ("a", "2016-01-01T01:00:00.000+0200", "1990-05-01"), ("b", "2016-01-01T00:00:01.000+0000", "1990-05-02"),
+        ("c", "2015-12-31T23:30:00.000-0100", None), ("d", None, "1991-01-01"), ("e", "2017-01-01T00:00:00.000+0000", "not a date"),
+    ]
+    source = spark.createDataFrame(rows, "Id string, LastModifiedDate string, Birthdate string")
+    found = lambda **fields: [r.Id for r in extract(source, spec_with(spark, **fields)).collect()]
+    assert sorted(found(where="WHERE LastModifiedDate > 2016-01-01T00:00:00Z")) == ["b", "c", "e"]
+    assert sorted(found(where="WHERE LastModifiedDate <= 2016-01-01T02:00:01+02:00 AND Id != '2016-01-01'")) == ["a", "b"]
+    assert found(where="WHERE Birthdate = 1990-05-02") == ["b"]
+    assert found(limit="ORDER BY Birthdate DESC, Id LIMIT 2 OFFSET 1") == ["e", "d"]
+    assert found(limit="order by Id desc") == ["e", "d", "c", "b", "a"]
+    assert found(soql_query="SELECT Id FROM Contact WHERE LastModifiedDate >= 2017-01-01T00:00:00.000+0000") == ["e"]
 
 
 def test_quoted_text_is_not_rewritten():

@@ -121,3 +121,18 @@ def test_hourly_counts_survive_compaction_and_restart(spark, scratch):
     assert got == brute_hourly(rows)
     bases = {r.base_epoch for r in spark.table(table).where("window_start IS NULL").collect()}
     assert max(bases) >= 2
+
+
+def test_hourly_counts_do_not_depend_on_how_a_batch_is_split(spark, scratch):
+    # Made-up deliveries: batch 2 lands as two files, and its first file alone is three days ahead of its second.
+    rows = [
+        ("c1", "2015-01-01T01:10:00.000+0000", False, 1), ("c2", "2015-01-04T02:20:00.000+0000", False, 2),
+        ("c3", "2015-01-01T05:00:00.000+0000", False, 2), ("c4", "2015-01-02T00:00:00.000+0000", False, 3),
+    ]
+    for part in (rows[:1], rows[1:2], rows[2:3], rows[3:]):
+        land(spark, part, f"{scratch}/landing")
+    for files in (1, 10):
+        table = f"stream_case_split_{files}"
+        start_hourly_counts(spark, f"{scratch}/landing", f"{scratch}/ckpt{files}", table, files_per_trigger=files).awaitTermination()
+        hours = {r.window_start for r in hourly_counts(spark, table).collect()}
+        assert hours == {dt.datetime(2015, 1, 1, 1), dt.datetime(2015, 1, 4, 2), dt.datetime(2015, 1, 1, 5)}
