@@ -58,13 +58,3 @@ def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
         .select("Id", change.alias("change"), F.col("after_at").alias("modified_at"))
         .where(F.col("change").isNotNull())
     )
-
-
-def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
-    """New state of a keyed table after merging ``incoming`` rows.
-
-    Deleted winners stay in the state as tombstones so that an older row
-    arriving late cannot bring a removed record back; readers filter them.
-    """
-    rows = state.unionByName(incoming, allowMissingColumns=True)
-    return latest_by(rows, ["Id"], contact_order(), [c for c in rows.columns if c != "bucket"])

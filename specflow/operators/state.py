@@ -1,12 +1,14 @@
 """A keyed current-state table kept up to date by merging batches of versions.
 
-The table is a managed Parquet table partitioned by a hash bucket of the
-key.  A merge reads only the buckets the incoming rows touch, keeps the
-greatest version per key, materialises the result in the shared checkpoint
-folder and overwrites just those bucket partitions.  Deleted winners stay
-as tombstones, so merging is idempotent and order-independent: replaying a
-batch, or merging late and early batches in any grouping, leaves the same
-table.
+The table is a managed Parquet table partitioned by generation.  A merge appends
+the greatest version per key of its batch to the present generation, so it writes
+in proportion to the batch, and readers take the greatest version per key.  After a
+number of merges the reduced state is written as the next generation, and only
+then does a table property name it as the present one.  No write replaces rows
+that readers or a replay still need: after a crash at any point, merging the
+batch again leaves the same table.  Deleted winners stay as tombstones, so late,
+early and repeated batches may be merged in any order.  Generations before the
+present one are never read again and may be dropped.
 """
 
 from __future__ import annotations
@@ -14,72 +16,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specflow.operators.history import merge_state
 from specflow.operators.versions import latest_by, live
-from specflow.session import cut_lineage
 from specflow.sinks.tables import overwrite_partitions, quote_name
 from specflow.sources.objects import contact_order
 
 STATE_COLUMNS = ("Id", "AccountId", "Name", "Email", "Phone", "Score__c", "IsDeleted", "modified_at", "batch_id", "fetched_at")
 STATE_DDL = (
     "Id STRING, AccountId STRING, Name STRING, Email STRING, Phone STRING, Score__c DOUBLE, IsDeleted BOOLEAN, "
-    "modified_at TIMESTAMP_NTZ, batch_id BIGINT, fetched_at TIMESTAMP_NTZ, bucket INT"
+    "modified_at TIMESTAMP_NTZ, batch_id BIGINT, fetched_at TIMESTAMP_NTZ, generation BIGINT"
 )
 PUBLISHED_COLUMNS = ("Id", "AccountId", "Name", "Email", "Phone", "Score__c", "modified_at")
 
+GENERATION_PROPERTY = "specflow.generation"
+MERGES_PROPERTY = "specflow.merges"
 
-BUCKETS_PROPERTY = "specflow.buckets"
+
+def _reduced(versions: DataFrame) -> DataFrame:
+    return latest_by(versions, ["Id"], contact_order(), STATE_COLUMNS).select(*STATE_COLUMNS)
 
 
 class ContactStateTable:
-    """Current Contact state in managed table ``name`` with ``buckets`` hash partitions.
+    """Current Contact state in managed table ``name``, compacted every ``compact_every`` merges.
 
-    The bucket count is recorded as a table property when the table is
-    created; an existing table always keeps its recorded count, since keys
-    hashed with another count would be looked up in the wrong buckets.
+    One job at a time may write to the table; readers may run beside it.
     """
 
-    def __init__(self, spark: SparkSession, name: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, name: str, compact_every: int = 48):
         self.spark = spark
         self.name = name
-        self.buckets = self._recorded_buckets() or buckets
+        self.compact_every = compact_every
 
-    def _recorded_buckets(self) -> int | None:
-        if not self.spark.catalog.tableExists(self.name):
-            return None
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {quote_name(self.name)}").collect()
-        recorded = {r["key"]: r["value"] for r in rows}.get(BUCKETS_PROPERTY)
-        return int(recorded) if recorded else None
+    def create(self) -> None:
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(self.name)} ({STATE_DDL}) USING parquet PARTITIONED BY (generation)")
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("Id"), F.lit(self.buckets)).cast("int")
-        return rows.select(*STATE_COLUMNS).withColumn("bucket", bucket)
+    def _progress(self) -> tuple[int, int]:
+        """The present generation and the merges appended to it."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {quote_name(self.name)}").collect()
+        found = {r["key"]: r["value"] for r in rows}
+        return int(found.get(GENERATION_PROPERTY, 0)), int(found.get(MERGES_PROPERTY, 0))
 
-    def create(self) -> None:
+    def _record(self, generation: int, merges: int) -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote_name(self.name)} ({STATE_DDL}) USING parquet PARTITIONED BY (bucket) "
-            f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{self.buckets}')"
+            f"ALTER TABLE {quote_name(self.name)} SET TBLPROPERTIES "
+            f"('{GENERATION_PROPERTY}' = '{generation}', '{MERGES_PROPERTY}' = '{merges}')"
         )
 
+    def _start_generation(self, rows: DataFrame) -> None:
+        """Write ``rows`` as a new generation, then make it the present one."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {quote_name(self.name)}").collect()
+        new = 1 + max([self._progress()[0], *(int(r[0].split("=")[1]) for r in partitions)])
+        overwrite_partitions(rows.withColumn("generation", F.lit(new).cast("bigint")), self.name, only_present=True)
+        self._record(new, 0)
+
     def load(self, versions: DataFrame) -> None:
-        """Replace the whole table with the current versions among ``versions``."""
+        """Replace the whole state with the current versions among ``versions``."""
         self.create()
-        rows = self._bucketed(latest_by(versions, ["Id"], contact_order(), STATE_COLUMNS))
-        self._write(rows, overwrite_all=True)
+        self._start_generation(_reduced(versions))
 
     def merge(self, versions: DataFrame) -> None:
         """Merge a batch of versions (rows with ``modified_at``) into the table."""
         self.create()
-        incoming = self._bucketed(latest_by(versions, ["Id"], contact_order(), STATE_COLUMNS))
-        touched = incoming.select("bucket").distinct()
-        stored = self.spark.table(quote_name(self.name)).join(touched, "bucket", "left_semi")
-        merged = cut_lineage(merge_state(stored, incoming).select(*STATE_COLUMNS, "bucket"))
-        self._write(merged, overwrite_all=False)
-
-    def _write(self, rows: DataFrame, overwrite_all: bool) -> None:
-        table = self.spark.table(quote_name(self.name))
-        overwrite_partitions(rows.select(*table.columns), self.name, only_present=not overwrite_all)
+        generation, merges = self._progress()
+        rows = _reduced(versions).withColumn("generation", F.lit(generation).cast("bigint"))
+        rows.write.insertInto(quote_name(self.name))
+        self._record(generation, merges + 1)
+        if merges + 1 >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the reduced state as a new generation, so that readers reduce fewer rows."""
+        self._start_generation(self.state())
+
+    def state(self) -> DataFrame:
+        """The greatest version of every record, deleted ones included."""
+        present = F.col("generation") == F.lit(self._progress()[0])
+        return _reduced(self.spark.table(quote_name(self.name)).where(present))
 
     def current(self) -> DataFrame:
         """Published rows: live records only."""
-        return live(self.spark.table(quote_name(self.name))).select(*PUBLISHED_COLUMNS)
+        return live(self.state()).select(*PUBLISHED_COLUMNS)

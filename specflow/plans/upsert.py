@@ -37,7 +37,7 @@ def contact_upsert_merge(
     change nothing.
     """
     name = table or f"{ensure_database(spark, WAREHOUSE_DATABASE)}.contact_current"
-    store = ContactStateTable(spark, name, buckets=spark.sparkContext.defaultParallelism)
+    store = ContactStateTable(spark, name)
     versions = contact_versions(read_table(spark, folder, "contact_records"))
     last = merge_batches(store, versions, initial_cutoff, step)
     if last is not None and last > initial_cutoff:

@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from specflow.operators.history import changes_between, snapshot, validity_intervals
@@ -32,7 +33,7 @@ def test_merge_is_order_independent_and_idempotent(spark):
     expected = {("c1", "v2"), ("c3", "y")}
     batches = sorted({r[8] for r in ROWS})
     for i, order in enumerate(itertools.islice(itertools.permutations(batches), 0, 720, 97)):
-        store = ContactStateTable(spark, f"merge_case_{i}", buckets=3)
+        store = ContactStateTable(spark, f"merge_case_{i}", compact_every=3 + i)
         store.load(spark.createDataFrame([], COLUMNS))
         for b in order:
             batch = spark.createDataFrame([r for r in ROWS if r[8] == b], COLUMNS)
@@ -59,8 +60,8 @@ def test_validity_intervals_chain(spark):
     assert len([r for r in history if r.Id == "c3"]) == 1
 
 
-def test_full_load_replaces_every_bucket_whatever_the_session_mode(spark):
-    store = ContactStateTable(spark, "load_case", buckets=4)
+def test_full_load_replaces_everything_whatever_the_session_mode(spark):
+    store = ContactStateTable(spark, "load_case")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -83,10 +84,23 @@ def test_ties_resolve_the_same_way_under_any_partitioning(spark):
     assert len(picks) == 1
 
 
-def test_reopened_state_keeps_its_bucket_count(spark):
-    first = ContactStateTable(spark, "bucket_case", buckets=5)
-    first.load(spark.createDataFrame(ROWS, COLUMNS))
-    again = ContactStateTable(spark, "bucket_case", buckets=11)
-    assert again.buckets == 5
-    again.merge(spark.createDataFrame(ROWS, COLUMNS))
-    assert sorted(r.Id for r in again.current().collect()) == ["c1", "c3"]
+def test_interrupted_writes_lose_nothing(spark, monkeypatch):
+    versions = lambda *ids: spark.createDataFrame([r for r in ROWS if r[0] in ids], COLUMNS)
+    ids = lambda: sorted(r.Id for r in ContactStateTable(spark, "crash_case").current().collect())
+    store = ContactStateTable(spark, "crash_case", compact_every=2)
+    store.load(versions("c1"))
+    store.merge(versions("c2"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_record", stop)  # the rows are written, their progress is not
+        with pytest.raises(RuntimeError):
+            store.merge(versions("c3"))
+        with pytest.raises(RuntimeError):
+            store.compact()
+    assert ids() == ["c1", "c3"]
+    store.merge(versions("c3"))  # the batch comes again and completes the compaction
+    assert ids() == ["c1", "c3"]
+    assert spark.table("crash_case").where("generation = 3").count() == 3  # one row per record, the deleted one too

@@ -32,7 +32,7 @@ def land(spark, rows, folder):
 
 def test_upsert_stream_survives_restart(spark, scratch):
     rows = contact_rows()
-    store = ContactStateTable(spark, "stream_case_upsert", buckets=2)
+    store = ContactStateTable(spark, "stream_case_upsert", compact_every=2)
     land(spark, [r for r in rows if r[3] <= 2], f"{scratch}/landing")
     start_contact_upsert(spark, f"{scratch}/landing", f"{scratch}/ckpt", store).awaitTermination()
     land(spark, [r for r in rows if r[3] > 2], f"{scratch}/landing")
