@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -220,23 +220,33 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def with_starts(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
+def with_starts(tokens: DataFrame, key: str = "doc_id", checksums: bool = False) -> DataFrame:
     """``key, n_tokens, start``: each document's place in the stream of all ids in ascending ``key`` order.
 
     Works on files written in that order: totals per file (one row each) give
-    each file's start, and a window within each file does the rest.
+    each file's start, and a window within each file does the rest.  Every row
+    of the files gives one row; those without a key come first, and rows with
+    equal keys stand as in their file.  ``checksums`` adds ``ids_crc32``.
     """
-    rows = tokens.select(key, "n_tokens", F.input_file_name().alias("file"))
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    rows = tokens.select(key, "n_tokens", *place)
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("file_tokens"), F.min(key).alias("first"))
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("file_tokens").over(before), F.lit(0)).alias("file_start"))
-    within = Window.partitionBy("file").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    if checksums:
+        rows = id_checksums(tokens.select(key, "n_tokens", "ids", *place), key, ["n_tokens", "file", "row"])
+    within = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("offset", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
-    return placed.join(files, "file").select(key, "n_tokens", (F.col("file_start") + F.col("offset")).alias("start"))
+    start = (F.col("file_start") + F.col("offset")).alias("start")
+    return placed.join(files, "file").select(key, "n_tokens", start, *(["ids_crc32"] if checksums else []))
 
 
-def id_checksums(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``key, ids_crc32``: checksum of each document's ids as little-endian unsigned 32-bit integers."""
+def id_checksums(tokens: DataFrame, key: str = "doc_id", others: Sequence[str] = ()) -> DataFrame:
+    """``key, ids_crc32``: checksum of each document's ids as little-endian unsigned 32-bit integers.
+
+    The columns ``others`` stand between the two.
+    """
+    kept = [key, *others]
 
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,10 +254,10 @@ def id_checksums(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
             data = memoryview(lists.values.to_numpy().astype("<u4")).cast("B")
             bounds = (np.asarray(lists.offsets) * 4).tolist()
             sums = [zlib.crc32(data[a:b]) for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sums, pa.int64())], [key, "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(sums, pa.int64())], [*kept, "ids_crc32"])
 
-    kind = tokens.schema[key].dataType.simpleString()
-    return tokens.select(F.col(key).alias("key"), "ids").mapInArrow(checksum, f"`{key}` {kind}, ids_crc32 long")
+    fields = [f"`{c}` {tokens.schema[c].dataType.simpleString()}" for c in kept]
+    return tokens.select(*kept, "ids").mapInArrow(checksum, ", ".join([*fields, "ids_crc32 long"]))
 
 
 def length_histogram(documents: DataFrame, tokenizer_file: str, text: str = "text", band: int = 1024) -> DataFrame:
@@ -283,12 +293,14 @@ def length_histogram(documents: DataFrame, tokenizer_file: str, text: str = "tex
 
 
 def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Write the documents' token files, read them back, and report each document's place, length and checksum."""
+    """Write the documents' token files, read them back, and report each document's place, length and checksum.
+
+    Documents without a ``doc_id`` or with a repeated one have a row each, too.
+    """
     path = new_work_path(spark, "tokens")
     tokenizer_file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file, end_id=2)
-    tokens = read_token_files(spark, path)
-    return with_starts(tokens).join(id_checksums(tokens), "doc_id").select("doc_id", "start", "n_tokens", "ids_crc32")
+    return with_starts(read_token_files(spark, path), checksums=True).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def document_lengths(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators on texts against brute force, exact round trips and the tokenizer libraries."""
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -40,6 +41,15 @@ def test_token_files_equal_the_library(spark, scratch, word_tokenizer):
     assert sums == {i: zlib.crc32(np.array(ids, "<u4").tobytes()) for i, ids in enumerate(expected)}
 
 
+def test_token_report_holds_rows_with_missing_and_repeated_keys(spark, scratch, word_tokenizer):
+    rows = [(None, "one two"), (None, "three"), (2, "four five six"), (2, "seven"), (3, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = tokens.token_files(spark, scratch, os.path.dirname(word_tokenizer)).orderBy("start").collect()
+    assert [row.doc_id for row in found] == [None, None, 2, 2, 3]
+    assert [row.start for row in found] == [sum(row.n_tokens for row in found[:i]) for i in range(len(found))]
+    assert len({row.ids_crc32 for row in found}) == len(rows)
+
+
 def test_length_histogram_answers_every_limit(spark, word_tokenizer):
     texts = [None, "", *["one two"] * 3, "one", *[f"{'w ' * n}" for n in (7, 7, 30, 2000)]]
     rows = tokens.length_histogram(documents(spark, texts), word_tokenizer, band=8).orderBy("n_tokens").collect()
