@@ -70,6 +70,17 @@ def size_class(size: int) -> tuple[int, int]:
         number, low = number + 1, high
 
 
+def size_classes(smallest: int, size: int) -> Iterator[tuple[int, int]]:
+    """All size classes that hold sizes from ``smallest`` to ``size``.
+
+    A set has parts for each, so it meets linked sets of every smaller size.
+    """
+    while smallest <= size:
+        number, largest = size_class(smallest)
+        yield number, largest
+        smallest = largest + 1
+
+
 @cache
 def part_count(largest: int, percent: int) -> tuple[int, int]:
     """Parts for sets up to ``largest``, and how many may be empty for a common part to be certain.
@@ -96,7 +107,7 @@ def part_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ BASE))])
     found = []
     smallest = -(-size * percent // 100)
-    for number, largest in dict.fromkeys((size_class(smallest), size_class(size))):
+    for number, largest in size_classes(smallest, size):
         parts, spare = part_count(largest, percent)
         edges = np.searchsorted(grams, (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64))
         edges = np.concatenate([[0], edges, [size]])

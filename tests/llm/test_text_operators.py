@@ -108,6 +108,16 @@ def test_ngram_links_equal_brute_force(spark, monkeypatch, words, percent, block
     assert {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in rows} == {i: (len(sets[i]), len(linked[i]), component[i]) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("percent", [20, 50, 67, 80, 90])
+def test_linked_sets_have_a_part_in_common(percent):
+    random_ = np.random.default_rng(percent)
+    for size in range(1, 60):
+        grams = np.sort(random_.integers(0, 2**64, size * 100 // percent, dtype=np.uint64))
+        for own in range(size, len(grams) + 1):
+            some = np.sort(random_.permutation(grams[:own])[:size])
+            assert set(ngram_join.part_hashes(grams[:own], percent)) & set(ngram_join.part_hashes(some, percent)), (size, own)
+
+
 def test_repeated_strings_equal_brute_force(spark):
     random_ = random.Random(1)
     passage = "".join(random_.choice("abcdé ") for _ in range(300))
