@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from specflow.llm.vectors import fingerprint, unit_rows, vector_table
 from specflow.session import cut_lineage, read_table
 
-BLOCK_ROWS = 20_000  # vectors of a part that one task compares with queries
+BLOCK_ROWS = 20_000  # vectors of a part that one task compares with as many queries
 
 
 def neighbour_graph(rows: np.ndarray, count: int) -> np.ndarray:
@@ -105,6 +105,21 @@ def train_router(rows: np.ndarray, parts: int, neighbours: int, recall: float, s
     return router, int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))])
 
 
+def meetings(base: DataFrame, asked: DataFrame, queries: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``block`` and ``query_block``, so that each vector meets each of the ``queries`` sent to its part in one group.
+
+    A group holds about ``BLOCK_ROWS`` rows of either side at most.
+    """
+    blocks = F.broadcast(base.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")))  # one row per part
+    query_blocks = max(1, -(-queries // BLOCK_ROWS))
+    base = base.join(blocks, "part").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    base = base.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    asked = asked.join(blocks, "part").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    asked = asked.withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
+    columns = ["part", "block", "query_block", "id", "vector"]
+    return base.select(columns), asked.select(columns)
+
+
 def nearest(table: DataFrame, queries: DataFrame, count: int = 5, sample_rows: int = 8192, recall: float = 0.96, seed: int = 7, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id, rank, key, score``: the nearest rows of ``table`` for each row of ``queries`` by cosine.
 
@@ -141,10 +156,7 @@ def nearest(table: DataFrame, queries: DataFrame, count: int = 5, sample_rows: i
 
     schema = f"id {base.schema['id'].dataType.simpleString()}, vector {base.schema['vector'].dataType.simpleString()}, part int"
     base = cut_lineage(base.mapInArrow(place(1), schema))
-    blocks = base.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    blocks = F.broadcast(blocks)  # one row per part
-    base = base.join(blocks, "part").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    asked = asked.mapInArrow(place(probes), schema).join(blocks, "part").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    base, asked = meetings(base, asked.mapInArrow(place(probes), schema), asked.count())
 
     def compare(own: pa.Table, questions: pa.Table) -> pa.Table:
         ids, asking, scores = [], [], []
@@ -166,7 +178,8 @@ def nearest(table: DataFrame, queries: DataFrame, count: int = 5, sample_rows: i
         return pa.table({"query_id": join(asking, kind), "id": join(ids, kind), "score": join(scores, pa.float64())})
 
     kind = base.schema["id"].dataType.simpleString()
-    found = base.select("part", "block", "id", "vector").groupBy("part", "block").cogroup(asked.select("part", "block", "id", "vector").groupBy("part", "block")).applyInArrow(compare, f"query_id {kind}, id {kind}, score double")
+    group = ["part", "block", "query_block"]
+    found = base.groupBy(*group).cogroup(asked.groupBy(*group)).applyInArrow(compare, f"query_id {kind}, id {kind}, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")

@@ -57,6 +57,23 @@ def test_neighbours_reach_recall(spark):
     assert neighbours.nearest(vectors(spark, ODD_VECTORS[:4]), table).count() == 0
 
 
+def test_neighbour_groups_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
+    table = spark.range(400).selectExpr("id", "array(1.0) AS vector", "0 AS part")
+    group = ["part", "block", "query_block"]
+    base, asked = neighbours.meetings(table, table, 400)
+    for side in (base, asked):
+        assert max(row["count"] for row in side.groupBy(*group).count().collect()) < 100
+    met = base.withColumnRenamed("id", "own").join(asked, group).select("own", "id")
+    assert met.count() == met.distinct().count() == 400 * 400
+    rows = made_up(6, [1] * 200)
+    score = cosines(rows)
+    np.fill_diagonal(score, -2)
+    found = neighbours.nearest(vectors(spark, rows), vectors(spark, rows), recall=1.0).where("rank = 1").collect()
+    assert len(found) == len(rows)
+    assert sum(row.vec_id == score[row.query_id].argmax() for row in found) >= 0.9 * len(rows)
+
+
 def test_repeated_rows_and_missing_keys_link_once(spark):
     rows = [(2, [1.0, 0.0]), (2, [1.0, 0.0]), (1, [0.99, 0.01]), (None, [1.0, 0.0]), (5, None), (6, [0.0, 1.0])]
     found = embedding_links.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
