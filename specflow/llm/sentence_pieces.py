@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,7 @@ from specflow.llm.text import gather_runs, pieces, prefix_hashes, range_hashes,
 from specflow.session import read_table
 
 BATCH_BYTES = 4 << 20  # text whose distinct words are encoded together
+HANDED_BYTES = 1 << 20  # text whose ids are handed on together
 HASHED_BYTES = 2 << 20  # text hashed at a time
 REMEMBERED_WORDS = 200_000  # distinct words that a Python worker keeps from batch to batch
 CHECKED_WORDS = 50  # words that the library encodes as one text when it checks them
@@ -250,28 +251,28 @@ def codec(path: str) -> PieceCodec:
     return _codecs[path]
 
 
-def encode_pieces(documents: DataFrame, model_file: str, text: str = "text", decode: bool = False) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_file: str, text: str = "text", decode: bool = False, keep: Sequence[str] | None = None) -> DataFrame:
     """``documents`` with ``piece_ids``, begin and end ids included, and with ``decoded`` text if asked for.
 
     Every whole text is encoded; null counts as empty and gives the begin and
-    end ids alone.  A column named like a new one is replaced.  The model file
-    must be readable at the same path on every executor.
+    end ids alone.  ``keep`` lists the columns to hand on, all by default.  A
+    column named like a new one is replaced.  The model file must be readable at
+    the same path on every executor.
     """
     added = {"piece_ids": "array<int>"} | ({"decoded": "string"} if decode else {})
-    kept = [c for c in documents.columns if c not in added]
+    kept = [c for c in (documents.columns if keep is None else keep) if c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model_file)
         for batch in batches:
-            for part in pieces(batch, text, BATCH_BYTES):
+            for part in pieces(batch, text, HANDED_BYTES):
                 ids, offsets = own.encode(part.column(text))
                 ids = np.insert(ids, np.stack([offsets[:-1], offsets[1:]], 1).ravel(), np.tile([own.begin, own.end], len(part)))
                 offsets = offsets + 2 * np.arange(len(offsets))
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
                 columns = [*(part.column(c) for c in kept), lists]
-                if decode:
-                    values = ids.tolist()
-                    columns.append(pa.array([own.decode(values[a:b]) for a, b in zip(offsets.tolist(), offsets[1:].tolist())], pa.string()))
+                if decode:  # text by text, as lists of Python numbers take many times the room
+                    columns.append(pa.array((own.decode(ids[a:b].tolist()) for a, b in zip(offsets.tolist(), offsets[1:].tolist())), pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, [*kept, *added])
 
     fields = [f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept] + [f"{c} {kind}" for c, kind in added.items()]

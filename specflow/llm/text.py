@@ -22,20 +22,19 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
-_powers = np.ones(1, dtype=np.uint64)
-_inverses = np.ones(1, dtype=np.uint64)
+_LOW_BITS = 12  # powers are products of one for the high and one for the low bits of their exponent
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, for at least ``size`` positions."""
-    global _powers, _inverses
-    if len(_powers) < size:
-        steps = np.full(max(size, 1 << 20), BASE, dtype=np.uint64)
-        steps[0] = 1
-        _powers = np.cumprod(steps)
-        steps[1:] = BASE_INVERSE
-        _inverses = np.cumprod(steps)
-    return _powers, _inverses
+def _low_powers(base: np.uint64, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base`` modulo 2**64."""
+    steps = np.full(count, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+_LOW = _low_powers(BASE, 1 << _LOW_BITS)
+_LOW_INVERSE = _low_powers(BASE_INVERSE, 1 << _LOW_BITS)
+_STEP, _STEP_INVERSE = (np.uint64(pow(int(b), 1 << _LOW_BITS, 2**64)) for b in (BASE, BASE_INVERSE))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -47,17 +46,20 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """``len(data) + 1`` prefix sums from which ``range_hashes`` takes the hash of any range."""
-    powers, _ = _power_tables(len(data) + 1)
+    high = _low_powers(_STEP, (len(data) >> _LOW_BITS) + 1)
     sums = np.empty(len(data) + 1, dtype=np.uint64)
     sums[0] = 0
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
-    return sums
+    for i, power in enumerate(high):  # block by block, so that no other array of this size is needed
+        start = i << _LOW_BITS
+        part = data[start : start + len(_LOW)].astype(np.uint64) + np.uint64(1)
+        sums[start + 1 : start + 1 + len(part)] = part * _LOW[: len(part)] * power
+    return np.cumsum(sums, out=sums)
 
 
 def range_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash per byte range ``[start, end)``; equal bytes have equal hashes wherever they stand."""
-    _, inverses = _power_tables(len(prefixes))
-    return mix((prefixes[ends] - prefixes[starts]) * inverses[starts])
+    high = _low_powers(_STEP_INVERSE, (len(prefixes) >> _LOW_BITS) + 1)
+    return mix((prefixes[ends] - prefixes[starts]) * _LOW_INVERSE[starts & (len(_LOW) - 1)] * high[starts >> _LOW_BITS])
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
