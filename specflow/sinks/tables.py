@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from specflow.session import checkpoint_root
-
 
 def quote_name(name: str) -> str:
     """Backquoted, possibly database-qualified, table name."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
+def _folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create database ``name`` unless the catalog has it; returns the name.
 
-    Without an explicit ``location`` a new database is placed under the
-    shared checkpoint folder of this application, so a session whose catalog
-    is not persistent never collides with folders left by an earlier one.
+    Without a ``location`` it is placed in the catalog's warehouse folder.  If a
+    catalog that is gone left a folder of that name there, a new one beside it
+    is used and the old one stays as it is.
     """
     if not spark.catalog.databaseExists(name):
-        where = location or f"{checkpoint_root(spark)}/warehouse/{name}.db"
+        where = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}.db"
+        if location is None and _folder_exists(spark, where):
+            where = f"{where[:-3]}-{uuid.uuid4().hex[:12]}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION '{where}'")
     return name
 
@@ -37,6 +43,24 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def swap_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` aside and then put it in the place of managed table ``name``; returns the table.
+
+    Unlike with ``replace_table``, the old table stays whole and readable until
+    the new one is complete, and a failed write leaves it as it was.
+    """
+    spark = df.sparkSession
+    aside = f"{name}__{uuid.uuid4().hex[:12]}"
+    try:
+        df.write.format("parquet").saveAsTable(quote_name(aside))
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(aside)}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
+    spark.sql(f"ALTER TABLE {quote_name(aside)} RENAME TO {quote_name(name)}")
+    return spark.table(quote_name(name))
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` to SQL for the rest of the session."""
     df.createOrReplaceTempView(name)

@@ -37,7 +37,7 @@ OPPORTUNITY_RECORD = _fields([
 RECORD_SCHEMAS = {"Account": ACCOUNT_RECORD, "Opportunity": OPPORTUNITY_RECORD}
 
 
-def page_schema(record: T.StructType) -> T.StructType:
+def page_schema(record: T.DataType) -> T.StructType:
     """Schema of one response body with the given record layout."""
     return _fields([
         ("totalSize", T.LongType()), ("done", T.BooleanType()), ("nextRecordsUrl", T.StringType()),
@@ -45,12 +45,20 @@ def page_schema(record: T.StructType) -> T.StructType:
     ])
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(body: Column) -> Column:
-    """Whether a body is one complete JSON object, with nothing but white space after it."""
-    return F.coalesce(F.try_parse_json(body).isNotNull() & body.rlike(r"^\s*\{") & body.rlike(r"\}\s*\z"), F.lit(False))
+    """Whether a body is one complete JSON object, with nothing but white space around it.
+
+    The body is read as the first of two elements of an array, so whatever
+    follows the object breaks the array or adds to it.  Repeated names are allowed.
+    """
+    framed = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "array<string>", STRICT_JSON)
+    return F.coalesce(body.rlike(r"\A\s*\{") & (F.size(framed) == 2) & (F.try_element_at(framed, F.lit(2)) == "end"), F.lit(False))
 
 
-def parse_bodies(pages: DataFrame, record: T.StructType) -> DataFrame:
+def parse_bodies(pages: DataFrame, record: T.DataType) -> DataFrame:
     """Pages with their parsed body in column ``page``, which is null for unreadable bodies.
 
     A value that doesn't fit its field's type is null; the rest of its page stays.
@@ -75,7 +83,8 @@ def records(parsed: DataFrame, keep: tuple[str, ...] = ("page_id",), drop_metada
     ``position`` is the 0-based place of the record in its page's list;
     the per-record ``attributes`` metadata is dropped unless asked otherwise.
     """
-    exploded = readable(parsed).select(*keep, F.posexplode("page.records").alias("position", "record"))
+    # The outer form and a filter after it parse each body once; a filter before it would parse it again.
+    exploded = parsed.select(*keep, F.posexplode_outer("page.records").alias("position", "record")).where("position is not null")
     fields = [f.name for f in exploded.schema["record"].dataType.fields if not (drop_metadata and f.name == "attributes")]
     return exploded.select(*keep, F.col("position").cast("int").alias("position"), *[F.col(f"record.{n}").alias(n) for n in fields])
 
