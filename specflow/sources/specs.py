@@ -216,6 +216,19 @@ def spark_query(query: str, placeholder: str = "source") -> tuple[str, str]:
     return _spark_text(text), match.group(1)
 
 
+def query_parts(query: str) -> tuple[tuple[str, ...], str, str | None]:
+    """Columns, object and raw predicate of a query that selects records of one object.
+
+    Raises ValueError for a query with other clauses, which can't be answered range by range.
+    """
+    match = re.match(r"(?is)^\s*select\s+(.+?)\s+from\s+(\w+)\s*(?:where\s+(.+?))?\s*$", query)
+    unquoted = re.sub(r"'(?:[^'\\]|\\.)*'", "''", query)
+    if match is None or re.search(r"(?i)\b(group\s+by|order\s+by|having|limit|offset)\b", unquoted):
+        raise ValueError(f"query is not a plain selection of records: {query!r}")
+    columns, object_name, predicate = match.groups()
+    return tuple(c.strip() for c in columns.split(",")), object_name, predicate
+
+
 def rename_targets(columns: list[str], rename: Mapping[str, str]) -> list[str]:
     """Names of ``columns`` after renaming all at once (keys match case-insensitively)."""
     lowered: dict[str, str] = {}

@@ -1,9 +1,17 @@
 """Key-range API reads cover every record once, whatever the ranges and page size."""
 
+import json
+import os
+from datetime import datetime
+
+import pytest
 from api_stub import RECORDS
-from specflow.sources.api import KeyRange, KeyRangeReader, key_bounds, read_key_ranges
 from pyspark.sql import types as T
 
+from specflow.plans.ingest import ingest_from_api
+from specflow.sources.api import KeyRange, KeyRangeReader, key_bounds, read_key_ranges
+from specflow.sources.specs import TableSpec, query_parts
+
 
 def test_every_record_once_for_any_ranges(spark):
     expected = sorted((r["Id"], r["Amount"]) for r in RECORDS)
@@ -16,10 +24,39 @@ def test_every_record_once_for_any_ranges(spark):
 def test_retried_range_gives_the_same_rows():
     reader = KeyRangeReader(T.StructType([T.StructField("Id", T.StringType())]), {"client": "api_stub:make_client", "object": "Thing", "page_size": "9"})
     part = KeyRange(1, "Id010", "Id020")
-    assert list(reader.read(part)) == list(reader.read(part)) == [(f"Id{i:03d}",) for i in range(10, 20)]
+    rows = lambda: [row for batch in reader.read(part) for row in batch.to_pylist()]
+    assert rows() == rows() == [{"Id": f"Id{i:03d}"} for i in range(10, 20)]
 
 
 def test_bounds_split_known_keys(spark):
     keys = spark.createDataFrame([(r["Id"],) for r in RECORDS], "Id string")
     bounds = key_bounds(keys, 4)
     assert len(bounds) == 3 and bounds == sorted(bounds)
+
+
+FIELDS = "object_name string, name string, type string, length int, precision int, scale int, custom boolean, label string, nillable boolean, described_at timestamp"
+
+
+def test_a_spec_runs_against_the_api(spark, scratch):
+    described = [("Thing", "Id", "id", 18, 0, 0, False, "", False, None), ("Thing", "Amount", "double", 0, 18, 2, False, "", True, None)]
+    fields = spark.createDataFrame([(*row[:-1], datetime(2016, 1, 1)) for row in described], FIELDS)
+    spec = TableSpec("thing.json", "API_THING", query="SELECT Id, Amount FROM Thing WHERE Amount >= 150", rename=(("Id", "THING_ID"),))
+    log = f"{scratch}/requests"
+    os.mkdir(log)
+    view = ingest_from_api(spark, spec, "api_stub:make_client", fields, f"{scratch}/fields", ["Id100", "Id180"], page_size=7, log=log)
+    rows = view.collect()
+    assert view.columns == ["THING_ID", "Amount", "WID"]
+    assert sorted((r.THING_ID, r.Amount) for r in rows) == [(f"Id{i}", f"{i}.0") for i in range(150, 200)]
+    assert len({r.WID for r in rows}) == 50 and min(r.WID for r in rows) > 0
+    assert sorted(map(tuple, spark.table("API_THING").collect())) == sorted(map(tuple, rows))
+    asked = [json.loads(open(f"{log}/{name}").read()) for name in os.listdir(log)]
+    assert {(tuple(a["fields"]), a["predicate"]) for a in asked} == {(("Id", "Amount"), "Amount >= 150")}
+    assert [r.name for r in spark.read.json(f"{scratch}/fields/API_THING_schema").collect()] == ["Id"]
+
+
+def test_only_plain_selections_go_to_the_api():
+    assert query_parts("select A, b.C from X where Note = 'order by, limit'") == (("A", "b.C"), "X", "Note = 'order by, limit'")
+    assert query_parts(" SELECT Id FROM X ") == (("Id",), "X", None)
+    for query in ("SELECT Id FROM X LIMIT 5", "SELECT Id FROM X WHERE a = 1 ORDER BY Id", "DELETE X"):
+        with pytest.raises(ValueError):
+            query_parts(query)
