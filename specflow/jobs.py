@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from specflow.plans import (
-    accounts, catalog, contacts, exports, history, ingest, monitoring, opportunities, products, specs, staff, upsert,
+    accounts, catalog, contacts, described, exports, history, ingest, keyed, monitoring, opportunities, products, sales,
+    specs, staff, upsert,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -49,6 +50,12 @@ JOBS: dict[str, Job] = {
     "ingest_spec_to_view": ingest.ingest_spec_to_view,
     "ingest_spec_to_warehouse": ingest.ingest_spec_to_warehouse,
     "ingest_spec_folder": ingest.ingest_spec_folder,
+    "ingest_folder_to_warehouse": ingest.ingest_folder_to_warehouse,
+    "extract_changed_since": ingest.extract_changed_since,
+    "load_described_objects": described.load_described_objects,
+    "opportunity_account_star": sales.opportunity_account_star,
+    "opportunity_visits_while_open": sales.opportunity_visits_while_open,
+    "keyed_object_refresh": keyed.keyed_object_refresh,
     "validate_spec_folder": specs.validate_spec_folder,
     "spec_output_columns": specs.spec_output_columns,
     "spec_field_coverage": specs.spec_field_coverage,

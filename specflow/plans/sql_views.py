@@ -44,7 +44,7 @@ OPPORTUNITY_JSON = (
 )
 
 
-def page_records_sql(name: str, object_name: str, layout: str) -> str:
+def page_records_sql(name: str, object_name: str, layout: str, pages: str = "response_pages") -> str:
     """CTE ``name``: the records of readable pages of one object, with position and UTC instant."""
     return f"""{name} AS (
     SELECT page_id, requested_at, CAST(position - 1 AS INT) AS position, unnest(r),
@@ -53,7 +53,7 @@ def page_records_sql(name: str, object_name: str, layout: str) -> str:
         SELECT page_id, requested_at, unnest(j.records) AS r, generate_subscripts(j.records, 1) AS position
         FROM (
             SELECT page_id, requested_at, json_transform(body, '{layout}') AS j
-            FROM response_pages WHERE object_name = '{object_name}' AND json_valid(body)
+            FROM {pages} WHERE object_name = '{object_name}' AND json_valid(body)
         )
     )
 )"""

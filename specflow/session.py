@@ -59,6 +59,13 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/specflow/{name}/{uuid.uuid4().hex}"
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str] | None:
+    """Names in a folder of any file system that Spark reads, sorted; None if there is no such folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in files.listStatus(folder)) if files.exists(folder) else None
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)

@@ -7,17 +7,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from specflow.session import list_folder
+
 
 def quote_name(name: str) -> str:
     """Backquoted, possibly database-qualified, table name."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
-
-
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create database ``name`` unless the catalog has it; returns the name.
 
@@ -27,7 +24,7 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     """
     if not spark.catalog.databaseExists(name):
         where = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}.db"
-        if location is None and _folder_exists(spark, where):
+        if location is None and list_folder(spark, where) is not None:
             where = f"{where[:-3]}-{uuid.uuid4().hex[:12]}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION '{where}'")
     return name

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from specflow.functions.datetimes import api_instant
+
 ADDRESS = T.StructType([T.StructField(n, T.StringType()) for n in ("street", "city", "state", "postalCode", "country")])
 ATTRIBUTES = T.StructType([T.StructField("type", T.StringType()), T.StructField("url", T.StringType())])
 
@@ -34,7 +36,13 @@ OPPORTUNITY_RECORD = _fields([
     ("LeadSource", T.StringType()), ("Type", T.StringType()), ("CreatedDate", T.StringType()),
     ("LastModifiedDate", T.StringType()), ("IsDeleted", T.BooleanType()),
 ])
-RECORD_SCHEMAS = {"Account": ACCOUNT_RECORD, "Opportunity": OPPORTUNITY_RECORD}
+VISIT_RECORD = _fields([
+    ("Id", T.StringType()), ("Account__c", T.StringType()), ("Visited_At__c", T.StringType()), ("Outcome__c", T.StringType()),
+    ("LastModifiedDate", T.StringType()), ("IsDeleted", T.BooleanType()),
+])
+RECORD_SCHEMAS = {"Account": ACCOUNT_RECORD, "Opportunity": OPPORTUNITY_RECORD, "Visit__c": VISIT_RECORD}
+
+OPEN_RECORD = T.MapType(T.StringType(), T.VariantType())  # any object's record: JSON values by field name
 
 
 def page_schema(record: T.DataType) -> T.StructType:
@@ -89,6 +97,19 @@ def records(parsed: DataFrame, keep: tuple[str, ...] = ("page_id",), drop_metada
     return exploded.select(*keep, F.col("position").cast("int").alias("position"), *[F.col(f"record.{n}").alias(n) for n in fields])
 
 
+def open_records(parsed: DataFrame) -> DataFrame:
+    """Records of pages parsed with ``OPEN_RECORD``, whatever their object, with their page and modification instant.
+
+    Columns: ``object_name, page_id, requested_at, Id, modified_at, record``;
+    ``record`` maps each field's name to its JSON value.
+    """
+    exploded = parsed.select("object_name", "page_id", "requested_at", F.explode_outer("page.records").alias("record"))
+    text = lambda name: F.try_variant_get(F.try_element_at("record", F.lit(name)), "$", "string")
+    return exploded.where("record is not null").select(
+        "object_name", "page_id", "requested_at", text("Id").alias("Id"), api_instant(text("LastModifiedDate")).alias("modified_at"), "record"
+    )
+
+
 def object_pages(pages: DataFrame, object_name: str) -> DataFrame:
     """Saved pages of one object, with their bodies parsed."""
     return parse_bodies(pages.where(F.col("object_name") == object_name), RECORD_SCHEMAS[object_name])

@@ -11,13 +11,15 @@ values to plan one extract job per spec.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from specflow.functions.datetimes import api_instant
+
 CORRUPT_COLUMN = "_corrupt_record"
 SPEC_SUFFIX = ".json"
 
@@ -174,14 +176,30 @@ def spark_predicate(where: str | None) -> str | None:
     return _spark_text(text)
 
 
-def sort_key(text: str) -> Column:
-    """Sort column for one part of an ordering; nulls come first unless it says otherwise, as in the source."""
+def _read_ordering(text: str) -> tuple[str, Callable[[Column], Column]]:
+    """Field of one part of an ordering, and what gives a column the direction it asks for."""
     match = re.match(SORT_PATTERN, text.strip())
     if match is None:
         raise ValueError(f"ordering can't be read: {text!r}")
     name, direction, nulls = match.groups()
     way = "desc" if (direction or "").lower() == "desc" else "asc"
-    return getattr(F.col(name), f"{way}_nulls_{(nulls or 'first').lower()}")()
+    return name, lambda c: getattr(c, f"{way}_nulls_{(nulls or 'first').lower()}")()
+
+
+def sort_keys(df: DataFrame, parts: Sequence[str]) -> list[Column]:
+    """Sort columns for the parts of an ordering; nulls come first unless it says otherwise, as in the source.
+
+    Datetimes held as text sort by their instant, whatever their offset.
+    """
+    keys = []
+    for part in parts:
+        name, directed = _read_ordering(part)
+        if isinstance(df.select(name).schema[0].dataType, T.StringType):
+            instant = api_instant(name)
+            keys += [directed(instant), directed(F.when(instant.isNull(), F.col(name)))]
+        else:
+            keys.append(directed(F.col(name)))
+    return keys
 
 
 def _typed_instant(match: re.Match) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 
 TABLES = (
     "contact_records", "response_pages", "product_records", "product_families", "field_catalog", "table_specs",
-    "staff_lines",
+    "staff_lines", "object_pages", "object_fields",
 )
 
 
