@@ -125,15 +125,16 @@ def nearest(table: DataFrame, queries: DataFrame, count: int = 5, sample_rows: i
 
     A query never finds the row with its own key.  Equal scores rank by key.
     Unusable vectors (null, zero, or with null or non-finite components) and
-    those whose length differs from the commonest one take no part.  The router
+    those whose length differs from the commonest one take no part, and neither
+    do rows without a key; keys are taken to be unique.  The router
     learns from at most ``sample_rows`` vectors; every vector is indexed.  Of
     equal vectors only the ``count + 1`` smallest keys can be among any query's
     nearest, so the others are left out before the search.
     """
-    base = vector_table(table, key, vector)
+    base = vector_table(table.where(F.col(key).isNotNull()), key, vector)
     sizes = base.groupBy("size").count().orderBy(F.desc("count"), "size").first()
     total, size = (sizes["count"], sizes["size"]) if sizes else (0, 0)
-    base, asked = (x.where(F.col("size") == size).drop("size") for x in (base, vector_table(queries, key, vector)))
+    base, asked = (x.where(F.col("size") == size).drop("size") for x in (base, vector_table(queries.where(F.col(key).isNotNull()), key, vector)))
     equal = Window.partitionBy("print_a", "print_b").orderBy("id")
     base = base.select("*", *fingerprint(F.col("vector"))).withColumn("turn", F.row_number().over(equal))
     base = base.where(F.col("turn") <= count + 1).select("id", "vector")

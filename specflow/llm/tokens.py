@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from specflow.llm.text import LOWER, SPACE, gather_runs, pieces, prefix_hashes, range_hashes, text_bytes
-from specflow.session import new_work_path, read_table
+from specflow.session import cut_lineage, new_work_path, read_table
 
 BATCH_BYTES = 4 << 20  # text whose distinct words are encoded together
 HASHED_BYTES = 2 << 20  # text hashed at a time; the hash tables hold eight bytes for each
@@ -274,6 +274,7 @@ def length_histogram(documents: DataFrame, tokenizer_file: str, text: str = "tex
     documents = documents.select(F.col(text).alias("text"), F.lit(0).alias("doc"))
     counted = encode_documents(documents, tokenizer_file, key="doc").groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_documents"))
     counted = counted.withColumns({"band": F.floor(F.col("n_tokens") / band), "tokens": F.col("n_tokens") * F.col("n_documents")})
+    counted = cut_lineage(counted)  # one row for each length; the texts are encoded once
     totals = counted.groupBy("band").agg(F.sum("n_documents").alias("d"), F.sum("tokens").alias("t"))
     above = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(

@@ -57,6 +57,12 @@ def test_neighbours_reach_recall(spark):
     assert neighbours.nearest(vectors(spark, ODD_VECTORS[:4]), table).count() == 0
 
 
+def test_rows_without_a_key_are_no_neighbours(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (None, [1.0, 0.1]), (2, [0.0, 1.0]), (None, [1.0, 0.0])], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, table)
+    assert sorted((row.query_id, row.rank, row.vec_id) for row in found.collect()) == [(1, 1, 2), (2, 1, 1)]
+
+
 def test_neighbour_groups_are_bounded(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
     table = spark.range(400).selectExpr("id", "array(1.0) AS vector", "0 AS part")
