@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from specflow.plans import (
-    accounts, catalog, contacts, described, exports, history, ingest, keyed, monitoring, opportunities, products, sales,
-    specs, staff, upsert,
+    accounts, catalog, contacts, described, exports, history, ingest, keyed, monitoring, opportunities, privacy,
+    products, sales, specs, staff, upsert,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -56,6 +56,9 @@ JOBS: dict[str, Job] = {
     "opportunity_account_star": sales.opportunity_account_star,
     "opportunity_visits_while_open": sales.opportunity_visits_while_open,
     "keyed_object_refresh": keyed.keyed_object_refresh,
+    "contact_field_history": history.contact_field_history,
+    "contact_masked_copy": privacy.contact_masked_copy,
+    "purge_deleted_from_pages": privacy.purge_deleted_from_pages,
     "validate_spec_folder": specs.validate_spec_folder,
     "spec_output_columns": specs.spec_output_columns,
     "spec_field_coverage": specs.spec_field_coverage,

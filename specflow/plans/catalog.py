@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from specflow.functions.types import convert, legacy_target_type, target_type
 from specflow.plans.sql_views import CURRENT_CONTACTS, instant_sql
-from specflow.session import read_table
+from specflow.session import cut_lineage, read_table
 from specflow.sources.catalog import description_fields, latest_description
 from specflow.sources.objects import current_contacts
 
@@ -87,7 +87,7 @@ def cast_extract_to_types(spark: SparkSession, folder: str) -> DataFrame:
     """Current Contacts converted from delivered text to their described types; failures are counted and logged."""
     fields = description_fields(field_catalog(spark, folder), "Contact")
     contacts = current_contacts(read_table(spark, folder, "contact_records"))
-    typed, failures = typed_extract(contacts, fields)
+    typed, failures = typed_extract(cut_lineage(contacts.select(*CAST_COLUMNS)), fields)  # reduced once for both results
     log.info("values that failed conversion: %s", failures.first().asDict())
     return typed
 

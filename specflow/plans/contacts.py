@@ -55,12 +55,14 @@ def top_accounts_by_contacts(spark: SparkSession, folder: str, n: int = 10) -> D
 
 def null_safe_assistant_length(spark: SparkSession, folder: str) -> DataFrame:
     """Characters of each current Contact's AssistantName, null counting as zero."""
-    return latest_contact_versions(spark, folder).select("Id", null_safe_length("AssistantName").alias("assistant_len"))
+    contacts = current_contacts(read_table(spark, folder, "contact_records"))
+    return contacts.select("Id", null_safe_length("AssistantName").alias("assistant_len"))
 
 
 def prefixed_account_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each current Contact's AccountId behind the constant prefix; null stays null."""
-    return latest_contact_versions(spark, folder).select("Id", prefix_text("AccountId").alias("tagged"))
+    contacts = current_contacts(read_table(spark, folder, "contact_records"))
+    return contacts.select("Id", prefix_text("AccountId").alias("tagged"))
 
 
 def contact_email_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from specflow.functions.text import as_text
 from specflow.operators.history import changes_between, distinct_versions, snapshot, validity_intervals
+from specflow.operators.versions import latest_by
 from specflow.plans.sql_views import CONTACT_VERSIONS
 from specflow.session import read_table
-from specflow.sources.objects import contact_versions
+from specflow.sources.objects import contact_order, contact_versions
 
 # Start of fetch batch 1; every batch covers six hours from there.
 BATCH_EPOCH = dt.datetime(2015, 1, 1)
@@ -120,6 +123,35 @@ def contact_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+NOT_TRACKED = ("Id", "attributes", "CreatedDate", "LastModifiedDate", "batch_id", "fetched_at")
+
+
+def contact_field_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit trail of Contact fields: which one changed when, from which value to which.
+
+    Consecutive versions of a record are compared field by field.  Parts of an
+    address count as fields of their own; numbers are kept as numbers.
+    """
+    delivered = read_table(spark, folder, "contact_records")
+    versions = latest_by(contact_versions(delivered).where("modified_at is not null"), ["Id", "modified_at"], contact_order()[1:])
+    values = {}
+    for field in delivered.schema.fields:
+        if isinstance(field.dataType, T.StructType) and field.name not in NOT_TRACKED:
+            values |= {f"{field.name}.{part.name}": (F.col(field.name)[part.name], part.dataType) for part in field.dataType.fields}
+        elif field.name not in NOT_TRACKED:
+            values[field.name] = (F.col(field.name), field.dataType)
+    number = lambda value, kind: value if isinstance(kind, T.DoubleType) else F.lit(None).cast("double")
+    text = lambda value, kind: F.lit(None).cast("string") if isinstance(kind, T.DoubleType) else F.when(value.isNotNull(), as_text(value, kind))
+    now = F.array(*[F.struct(F.lit(name).alias("field"), text(*value).alias("text"), number(*value).alias("number")) for name, value in values.items()])
+    compared = versions.select("Id", "modified_at", now.alias("now")).withColumn("before", F.lag("now").over(Window.partitionBy("Id").orderBy("modified_at")))
+    pairs = F.filter(F.arrays_zip("before", "now"), lambda pair: ~pair["before"].eqNullSafe(pair["now"]))
+    changes = compared.where("before is not null").select("Id", F.col("modified_at").alias("changed_at"), F.explode(pairs).alias("pair"))
+    return changes.select(
+        "Id", "changed_at", "pair.now.field", F.col("pair.before.text").alias("old_text"), F.col("pair.now.text").alias("new_text"),
+        F.col("pair.before.number").alias("old_number"), F.col("pair.now.number").alias("new_number"),
+    )
+
+
 # ----------------------------------------------------------- reference SQL (DuckDB)
 
 

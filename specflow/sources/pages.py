@@ -100,13 +100,14 @@ def records(parsed: DataFrame, keep: tuple[str, ...] = ("page_id",), drop_metada
 def open_records(parsed: DataFrame) -> DataFrame:
     """Records of pages parsed with ``OPEN_RECORD``, whatever their object, with their page and modification instant.
 
-    Columns: ``object_name, page_id, requested_at, Id, modified_at, record``;
-    ``record`` maps each field's name to its JSON value.
+    Columns: ``object_name, page_id, requested_at, position, Id, modified_at,
+    record``; ``position`` is the 0-based place in the page's list and ``record``
+    maps each field's name to its JSON value.
     """
-    exploded = parsed.select("object_name", "page_id", "requested_at", F.explode_outer("page.records").alias("record"))
+    exploded = parsed.select("object_name", "page_id", "requested_at", F.posexplode_outer("page.records").alias("position", "record"))
     text = lambda name: F.try_variant_get(F.try_element_at("record", F.lit(name)), "$", "string")
     return exploded.where("record is not null").select(
-        "object_name", "page_id", "requested_at", text("Id").alias("Id"), api_instant(text("LastModifiedDate")).alias("modified_at"), "record"
+        "object_name", "page_id", "requested_at", "position", text("Id").alias("Id"), api_instant(text("LastModifiedDate")).alias("modified_at"), "record"
     )
 
 

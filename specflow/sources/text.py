@@ -9,7 +9,7 @@ null unless it is exactly an optionally signed decimal integer in int range.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,15 +26,21 @@ STAFF_SCHEMA = T.StructType([
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, value`` for every line of the text files under ``path``.
 
-    Each file is read whole by one task so that lines keep their numbers;
-    a final line break does not start another line.
+    Large files are read in splits by many tasks.  A line's number is the number
+    of lines in the splits of its file before its own, plus its place there, so
+    only one count per split is gathered.  Lines end at line feeds; a final one
+    does not start another line, and an empty file has none.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"), "value"
+    split = ["file", "start"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"), "value",
     )
-    body = F.regexp_replace("value", r"\n$", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "value")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
+    counts = lines.groupBy(*split).agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*split, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("offset"))
+    return lines.join(F.broadcast(offsets), split).select(
+        F.regexp_extract("file", r"([^/]+)$", 1).alias("file_name"), (F.col("row") + F.col("offset")).alias("line_no"), "value"
     )
 
 

@@ -18,8 +18,8 @@ def spec_table(spark, specs: dict):
 
 CONTACT_SPEC = {
     "sfdc_connection": "org_alpha", "soql_query": "", "src_table": "Contact",
-    "src_columns": ["AccountId", "Name", "IsDeleted"], "where": "WHERE Level__c = 'A' AND Email != null", "limit": "LIMIT 2",
-    "tgt_table": "T_CONTACT", "columns_map": {"AccountId": "ACCOUNT_ID", "Name": "ACCOUNT_NAME", "Missing": "X"},
+    "src_columns": ["Title", "Name", "IsDeleted"], "where": "WHERE Level__c = 'A' AND Email != null", "limit": "LIMIT 2",
+    "tgt_table": "T_CONTACT", "columns_map": {"Title": "JOB_TITLE", "Name": "PERSON", "Missing": "X"},
 }
 
 
@@ -27,7 +27,7 @@ def contacts(spark):
     return spark.createDataFrame(
         [("A1", "Ada", False, "A", "a@x"), (None, "Zoë, Jr.", True, "A", "b@x"), ("A3", "Cy", False, "B", "c@x"),
          ("A4", "Di", False, "A", None), ("A5", "Ed", False, "A", "e@x")],
-        "AccountId string, Name string, IsDeleted boolean, Level__c string, Email string",
+        "Title string, Name string, IsDeleted boolean, Level__c string, Email string",
     )
 
 
@@ -39,32 +39,32 @@ def test_predicate_rewrites_null_comparisons():
 
 
 def test_query_text_binds_its_object():
-    text, obj = spark_query("select AccountId, Name from Contact where Email = null")
-    assert obj == "Contact" and text == "select AccountId, Name from {source} where Email IS NULL"
+    text, obj = spark_query("select Title, Name from Contact where Email = null")
+    assert obj == "Contact" and text == "select Title, Name from {source} where Email IS NULL"
 
 
 def test_filter_uses_unselected_columns_then_limits_then_projects(spark):
     spec = load_spec(spec_table(spark, {"c.json": CONTACT_SPEC}), "c.json")
     out = transform_spec(contacts(spark), spec, as_text=False, key=None)
-    assert out.columns == ["ACCOUNT_ID", "ACCOUNT_NAME", "IsDeleted"]
+    assert out.columns == ["JOB_TITLE", "PERSON", "IsDeleted"]
     rows = out.collect()
-    assert len(rows) == 2 and {r.ACCOUNT_ID for r in rows} <= {"A1", None, "A5"}
+    assert len(rows) == 2 and {r.JOB_TITLE for r in rows} <= {"A1", None, "A5"}
 
 
 def test_query_overrides_columns_filter_and_limit(spark):
-    body = dict(CONTACT_SPEC, soql_query="SELECT Name, AccountId FROM Contact WHERE IsDeleted = true")
+    body = dict(CONTACT_SPEC, soql_query="SELECT Name, Title FROM Contact WHERE IsDeleted = true")
     spec = load_spec(spec_table(spark, {"q.json": body}), "q.json")
     rows = transform_spec(contacts(spark), spec, as_text=False, key=None).collect()
     assert [tuple(r) for r in rows] == [("Zoë, Jr.", None)]
 
 
 def test_stringify_and_key(spark):
-    spec = TableSpec("c.json", "T", object_name="Contact", columns=("AccountId", "Name", "IsDeleted"),
-                     rename=(("AccountId", "ACCOUNT_ID"),))
+    spec = TableSpec("c.json", "T", object_name="Contact", columns=("Title", "Name", "IsDeleted"),
+                     rename=(("Title", "JOB_TITLE"),))
     view = transform_spec(contacts(spark).repartition(3), spec)
     rows = view.collect()
-    assert view.columns == ["ACCOUNT_ID", "Name", "IsDeleted", "WID"]
-    assert {r.ACCOUNT_ID for r in rows} == {"A1", "None", "A3", "A4", "A5"}
+    assert view.columns == ["JOB_TITLE", "Name", "IsDeleted", "WID"]
+    assert {r.JOB_TITLE for r in rows} == {"A1", "None", "A3", "A4", "A5"}
     assert {r.IsDeleted for r in rows} == {"True", "False"}
     keys = [r.WID for r in rows]
     assert len(set(keys)) == len(keys) and min(keys) > 0

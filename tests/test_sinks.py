@@ -5,9 +5,10 @@ import json
 from pyspark.sql import functions as F
 
 from specflow.sinks.files import append_json, read_csv_text, read_json, write_csv_text
-from specflow.sinks.jdbc import read_jdbc_table, replace_jdbc_table
+from specflow.sinks.jdbc import range_predicates, read_jdbc_table, replace_jdbc_table
 from specflow.sinks.tables import ensure_database, replace_table
 from specflow.sources import pages as P
+from specflow.sources.text import read_lines
 
 # Made-up contact values for the test, chosen to stress delimited text.
 TRICKY = [
@@ -70,3 +71,33 @@ def test_pages_quarantine_and_positions(spark):
     assert rows == [(1, 0, "001A", "Acme"), (1, 1, "001B", None), (4, 0, "001A", "Acme"), (4, 1, "001B", None)]
     assert "attributes" not in P.records(parsed).columns
     assert [(r.page_id,) for r in P.unreadable(parsed).collect()] == [(3,)]
+
+
+def test_a_loaded_table_is_read_back_in_ranges(spark):
+    rows = [(i, float(i % 50) if i % 7 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "ID bigint, PRICE double")
+    url = "jdbc:derby:memory:ranges;create=true"
+    replace_jdbc_table(df, url, "PRICES", {})
+    predicates = range_predicates(df, "PRICE", 4)
+    back = read_jdbc_table(spark, url, "PRICES", predicates=predicates)
+    assert back.rdd.getNumPartitions() == len(predicates) == 4
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    assert range_predicates(df.where("PRICE is null"), "PRICE", 4) == ["1 = 1"]
+
+
+def test_lines_keep_their_numbers_across_splits(spark, scratch):
+    texts = {"long.csv": [f"line {i} " + "x" * (i % 40) for i in range(900)], "short.csv": ["", "a\rb", "", "é"], "empty.csv": []}
+    for name, lines in texts.items():
+        with open(f"{scratch}/{name}", "w", newline="") as file:
+            file.write("".join(line + "\n" for line in lines))
+    setting = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(setting, "1000")
+    try:
+        lines = read_lines(spark, scratch)
+        assert lines.rdd.getNumPartitions() > 10
+        found = {}
+        for row in lines.collect():
+            found.setdefault(row.file_name, {})[row.line_no] = row.value
+    finally:
+        spark.conf.unset(setting)
+    assert found == {name: dict(enumerate(own, 1)) for name, own in texts.items() if own}
