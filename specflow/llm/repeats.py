@@ -9,12 +9,16 @@ suffix array and Burrows-Wheeler transform, and the transforms are merged by
 iterative interleave refinement.  Each round extends the common prefixes by one
 symbol and splits the intervals of suffixes that share them; intervals left after
 as many rounds as a window has symbols are repeated windows.
+
+An anchor in a passage that very many texts share would bring all their strings
+together.  Its windows are matched in bands so narrow that few different strings
+can share a core; equal strings are counted first, and two of each are matched.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +30,10 @@ from specflow.session import cut_lineage, new_work_path, read_table
 
 ANCHOR_BYTES = 16
 BAND = 24  # window starts that are matched together
+FREQUENT_RUNS = 50_000  # different runs from which an anchor counts as frequent
+NARROW_BAND = 3  # the same for frequent anchors: strings around one core differ in two bytes at most
 PIECE_BYTES = 2 << 20  # text handled at a time
-GROUP_ROWS = 20_000  # strings merged in one group on average
+GROUP_RUNS = 3_000  # runs whose strings are merged in one group on average
 SHARDS = 4  # transforms merged in one group
 
 
@@ -126,10 +132,11 @@ def repeated_suffixes(shards: list[ShardTransform], depth: int) -> list[np.ndarr
     return [shard.suffixes[repeated[a:b]] for shard, a, b in zip(shards, bases, bases[1:])]
 
 
-def repeated_windows(cores: np.ndarray, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def repeated_windows(cores: np.ndarray, left: pa.Array, right: pa.Array, band: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and window starts (counted from the left flank's first byte) of windows that occur more than once.
 
     Each row is a string: the bytes ``left``, a symbol for ``core``, the bytes ``right``.
+    A window is the core's symbol with ``band - 1`` bytes around it.
     """
     code = np.unique(cores, return_inverse=True)[1]
     (left_data, left_at), (right_data, right_at) = text_bytes(left), text_bytes(right)
@@ -148,9 +155,9 @@ def repeated_windows(cores: np.ndarray, left: pa.Array, right: pa.Array) -> tupl
         base = starts[rows[0]]
         shards.append(ShardTransform(symbols[base : ends[rows[-1]] + 1], ends[rows] - base))
         firsts.append(base)
-    found = np.concatenate([own + base for own, base in zip(repeated_suffixes(shards, BAND), firsts)])
+    found = np.concatenate([own + base for own, base in zip(repeated_suffixes(shards, band), firsts)])
     row = np.searchsorted(ends, found)
-    inside = (found <= middle[row]) & (found + BAND > middle[row])  # windows hold the core
+    inside = (found <= middle[row]) & (found + band > middle[row])  # windows hold the core
     return row[inside], (found - starts[row])[inside]
 
 
@@ -175,47 +182,11 @@ def unpack(column: pa.Array) -> pa.Array:
     return pa.array(opened, pa.large_binary())
 
 
-def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text", digest: bool = False) -> DataFrame:
-    """Remove every byte that lies in a string of ``length`` bytes which also starts anywhere else.
-
-    Texts are UTF-8 bytes, matches never cross texts, overlapping occurrences
-    count, and strings are judged on the input, so all occurrences go.  Returns
-    ``documents`` with the remaining text, and with ``n_bytes``, ``n_removed`` and
-    ``n_spans`` (runs of removed bytes).  Characters cut apart by a removal are
-    dropped from the text.  With ``digest``, only ``key`` and these counts are
-    returned, with ``kept_sha256``, the digest of the exact remaining bytes.  A
-    null text counts as empty and stays null.  Rows with equal or null keys are
-    told apart by their texts.
-    """
-    spark = documents.sparkSession
-    row_id = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("print"))
-    rows = documents.select(row_id.alias("id"), F.col(text).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces(batch, "text", PIECE_BYTES):
-                data, offsets = text_bytes(part.column("text"))
-                owner, starts, ends, anchors, anchor_hashes, run_hashes = window_runs(data, offsets, length)
-                columns = [part.column("id").take(pa.array(owner)), *(pa.array((x - offsets[owner]).astype(np.int32)) for x in (starts, ends, anchors)), pa.array(anchor_hashes.view(np.int64)), pa.array(run_hashes.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "end", "place", "anchor", "run"])
-
-    runs = rows.where(F.octet_length("text") >= length).mapInArrow(cut, f"id {kind}, start int, end int, place int, anchor long, run long")
-    # Most anchors occur once.  The others' runs are saved, which costs far less than saving all.
-    common = cut_lineage(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"))
-    path = new_work_path(spark, "runs")
-    runs.join(common, "anchor").write.parquet(path)
-    runs = spark.read.parquet(path)
-    distinct = runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "end", "place")).alias("first"))
-    distinct = cut_lineage(distinct)
-    whole = runs.join(distinct.where("copies > 1").select("run"), "run").select("id", "start", "end")
-
-    mixed = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.min("copies").alias("least")).where("runs > 1 and least = 1").select("anchor")
-    open_ = distinct.join(mixed, "anchor").select("first.*", (F.col("copies") == 1).alias("open"))
-    open_ = open_.groupBy("id").agg(F.collect_list(F.struct("start", "end", "place", "open")).alias("runs"))
-    core = length - BAND + 1
+def band_strings(length: int, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut the runs of compressed texts into strings, each around the bytes that ``width`` neighbouring windows share."""
 
-    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        core = length - width + 1
         for batch in batches:
             for part in pieces(batch, "text", PIECE_BYTES // 2):
                 data, offsets = text_bytes(unpack(part.column("text")))
@@ -223,11 +194,11 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
                 owner = np.repeat(np.arange(len(part)), np.diff(np.asarray(lists.offsets)))
                 start, end, place, still = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
                 start, last, place = start + offsets[owner], end + offsets[owner] - length, place + offsets[owner]
-                low, high = (place - last) // BAND, (place - start) // BAND
+                low, high = (place - last) // width, (place - start) // width
                 row = np.repeat(np.arange(len(owner)), high - low + 1)
                 band = gather_runs(np.arange(int(high.max(initial=0)) + 1), low, high - low + 1)
-                middle = place[row] - band * BAND  # where the bytes that all windows of the band share begin
-                first = np.maximum(start[row], middle - BAND + 1)
+                middle = place[row] - band * width  # where the bytes that all windows of the band share begin
+                first = np.maximum(start[row], middle - width + 1)
                 stop = np.minimum(last[row], middle) + length
                 hashes = range_hashes(prefix_hashes(data), middle, middle + core)
                 flank = lambda a, b: pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(a), [None, pa.py_buffer(np.concatenate([[0], np.cumsum(b - a)]).astype(np.int64)), pa.py_buffer(gather_runs(data, a, b - a))]).cast(pa.binary())
@@ -236,9 +207,11 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
                     ["id", "first", "open", "core", "left", "right"],
                 )
 
-    strings = packed(rows, "text").join(open_, "id").mapInArrow(bands, f"id {kind}, first int, open boolean, core long, left binary, right binary")
-    slots = max(1, distinct.count() // GROUP_ROWS)
-    strings = strings.withColumn("slot", F.pmod(F.xxhash64("core"), F.lit(slots)))
+    return strings
+
+
+def string_matcher(length: int, width: int) -> Callable[[pa.Table], pa.Table]:
+    """Find the spans of strings around shared cores whose windows occur more than once in the group."""
 
     def match(own: pa.Table) -> pa.Table:
         cores = own.column("core").to_numpy()
@@ -248,7 +221,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
         starts = row = np.zeros(0, dtype=np.int64)
         if len(own):
             flanks = [own.column(c).combine_chunks() for c in ("left", "right")]
-            row, offset = repeated_windows(own.column("core").to_numpy(), *flanks)
+            row, offset = repeated_windows(own.column("core").to_numpy(), *flanks, width)
             still = own.column("open").to_numpy(zero_copy_only=False)[row]
             order = np.lexsort((offset[still], row[still]))
             row, offset = row[still][order], offset[still][order]
@@ -259,8 +232,66 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
         closes = np.append(opens[1:], True)[: len(row)]
         return pa.table({"id": ids.take(pa.array(row[opens])), "start": pa.array(starts[opens].astype(np.int32)), "end": pa.array((starts[closes] + length).astype(np.int32))})
 
-    partly = strings.groupBy("slot").applyInArrow(match, f"id {kind}, start int, end int")
-    spans = whole.unionByName(partly).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return match
+
+
+def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text", digest: bool = False) -> DataFrame:
+    """Remove every byte that lies in a string of ``length`` bytes which also starts anywhere else.
+
+    Texts are UTF-8 bytes, matches never cross texts, overlapping occurrences
+    count, and strings are judged on the input, so all occurrences go.  Returns
+    ``documents`` with the remaining text, and with ``n_bytes``, ``n_removed`` and
+    ``n_spans`` (runs of removed bytes).  Characters cut apart by a removal are
+    dropped from the text.  With ``digest``, only ``key`` and these counts are
+    returned, with ``kept_sha256``, the digest of the exact remaining bytes.  A
+    null text counts as empty and stays null.  Rows with equal or null keys are
+    told apart by their texts.
+    """
+    spark = documents.sparkSession
+    row_id = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("print"))
+    rows = documents.select(row_id.alias("id"), F.col(text).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text", PIECE_BYTES):
+                data, offsets = text_bytes(part.column("text"))
+                owner, starts, ends, anchors, anchor_hashes, run_hashes = window_runs(data, offsets, length)
+                columns = [part.column("id").take(pa.array(owner)), *(pa.array((x - offsets[owner]).astype(np.int32)) for x in (starts, ends, anchors)), pa.array(anchor_hashes.view(np.int64)), pa.array(run_hashes.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "end", "place", "anchor", "run"])
+
+    runs = rows.where(F.octet_length("text") >= length).mapInArrow(cut, f"id {kind}, start int, end int, place int, anchor long, run long")
+    # Most anchors occur once.  The others' runs are saved, which costs far less than saving all.
+    common = cut_lineage(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"))
+    path = new_work_path(spark, "runs")
+    runs.join(common, "anchor").write.parquet(path)
+    runs = spark.read.parquet(path)
+    distinct = runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "end", "place")).alias("first"))
+    distinct = cut_lineage(distinct)
+    whole = runs.join(distinct.where("copies > 1").select("run"), "run").select("id", "start", "end")
+
+    mixed = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.min("copies").alias("least")).where("runs > 1 and least = 1")
+    open_ = distinct.join(mixed, "anchor").select("first.*", (F.col("copies") == 1).alias("open"), "runs")
+    texts = packed(rows, "text")
+
+    def strings(chosen: DataFrame, width: int) -> DataFrame:
+        lists = chosen.groupBy("id").agg(F.collect_list(F.struct("start", "end", "place", "open")).alias("runs"))
+        return texts.join(lists, "id").mapInArrow(band_strings(length, width), f"id {kind}, first int, open boolean, core long, left binary, right binary")
+
+    slots = max(1, distinct.count() // GROUP_RUNS)
+    usual = strings(open_.where(F.col("runs") <= FREQUENT_RUNS), BAND).withColumn("slot", F.pmod(F.xxhash64("core"), F.lit(slots)))
+    partly = usual.groupBy("slot").applyInArrow(string_matcher(length, BAND), f"id {kind}, start int, end int")
+
+    spans = whole.unionByName(partly)
+    if not cut_lineage(mixed.where(F.col("runs") > FREQUENT_RUNS).select("anchor")).isEmpty():
+        frequent = strings(open_.where(F.col("runs") > FREQUENT_RUNS), NARROW_BAND).withColumn("string", F.struct("core", "left", "right"))
+        counted = frequent.groupBy("string").agg(F.least(F.count(F.lit(1)), F.lit(2)).alias("copies"))
+        pairs = counted.select(F.col("string").alias("id"), F.lit(0).alias("first"), F.lit(True).alias("open"), "string.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        pairs = pairs.withColumn("slot", F.pmod(F.xxhash64("core"), F.lit(slots * BAND // NARROW_BAND)))
+        found = pairs.groupBy("slot").applyInArrow(string_matcher(length, NARROW_BAND), "id struct<core: long, left: binary, right: binary>, start int, end int").distinct()
+        often = frequent.where("open").join(found.withColumnRenamed("id", "string"), "string").select("id", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))
+        spans = spans.unionByName(often)
+    spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     spans = spans.withColumnRenamed("id", "span_id")
     kept = [] if digest else [c for c in documents.columns if c not in ("n_bytes", "n_removed", "n_spans", "spans", "span_id", "row_id")]
     source = packed(documents.select(*(kept or [key, text]), row_id.alias("row_id")), text).join(spans, F.col("row_id") == F.col("span_id"), "left").drop("span_id", "row_id")

@@ -118,7 +118,9 @@ def test_linked_sets_have_a_part_in_common(percent):
             assert set(ngram_join.part_hashes(grams[:own], percent)) & set(ngram_join.part_hashes(some, percent)), (size, own)
 
 
-def test_repeated_strings_equal_brute_force(spark):
+@pytest.mark.parametrize("frequent_runs", [repeats.FREQUENT_RUNS, 1])
+def test_repeated_strings_equal_brute_force(spark, monkeypatch, frequent_runs):
+    monkeypatch.setattr(repeats, "FREQUENT_RUNS", frequent_runs)
     random_ = random.Random(1)
     passage = "".join(random_.choice("abcdé ") for _ in range(300))
     texts = [None, "", "short", "z" * 450, *[passage[random_.randrange(90) : random_.randrange(210, 300)].join(["".join(random_.choice("xyzü ") for _ in range(150)) for _ in range(2)]) for _ in range(12)], passage, passage]
