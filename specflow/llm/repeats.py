@@ -246,6 +246,8 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
     returned, with ``kept_sha256``, the digest of the exact remaining bytes.  A
     null text counts as empty and stays null.  Rows with equal or null keys are
     told apart by their texts.
+    Input columns named ``spans``, ``span_id`` or ``row_id`` are left out, and those
+    named like the counts are replaced.
     """
     spark = documents.sparkSession
     row_id = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("print"))
