@@ -1,12 +1,11 @@
 """Parent-chain operators over a forest of records that point to their parent.
 
-``ultimate_parent`` uses pointer doubling: every round each node jumps to
-its pointer's pointer, so a chain of depth d resolves in about log2(d)
-rounds, each one a many-to-one join.  ``subtree_totals`` builds the
-(descendant, ancestor) closure semi-naively: each round extends only the
-pairs found in the previous round, and pairs already known are removed so
-that parent cycles terminate.  Every round's result is checkpointed to the
-shared checkpoint folder, which cuts the lineage and survives executor loss.
+Both operators use pointer doubling: every round each node's pointer jumps as far
+again as it already reaches, so chains of depth d take about log2(d) rounds, and
+each round handles at most one row per node.  Nodes whose chain has ended take no
+further part in the joins, so the many nodes below one top do not meet again.
+Every round's result is checkpointed to the shared checkpoint folder, which
+cuts the lineage and survives executor loss.
 """
 
 from __future__ import annotations
@@ -14,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specflow.operators.links import link_components
 from specflow.session import cut_lineage
 
-MAX_ROUNDS = 64
-# Safety bound for the closure; each round adds at least one new pair, so it ends well before.
-MAX_CLOSURE_ROUNDS = 1_000_000
+MAX_ROUNDS = 64  # enough for chains of 2**63 nodes
 
 
 def _parent_edges(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -35,86 +33,77 @@ def ultimate_parent(nodes: DataFrame, key: str = "Id", parent: str = "ParentId")
     leading into one, get null ``top_id`` and ``depth``.
     """
     edges = _parent_edges(nodes, key, parent)
-    state = (
-        nodes.select(F.col(key).alias("node"))
-        .join(edges.withColumnRenamed("child", "node"), "node", "left")
-        .select(
+    state = nodes.select(F.col(key).alias("node")).join(edges.withColumnRenamed("child", "node"), "node", "left")
+    state = cut_lineage(
+        state.select(
             "node",
             F.coalesce("parent", "node").alias("ptr"),
-            F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
-            F.col("parent").isNull().alias("is_root"),
+            F.col("parent").isNotNull().cast("long").alias("dist"),
+            F.col("parent").isNull().alias("done"),
         )
     )
-    state = cut_lineage(state)
-    roots = state.where("is_root").select(F.col("node").alias("ptr"))
-    resolved_before = -1
+    open_before = None
     for _ in range(MAX_ROUNDS):
-        resolved = state.join(roots, "ptr", "left_semi").count()
-        if resolved == resolved_before:
+        open_ = state.where("not done")
+        n_open = open_.count()
+        if n_open in (0, open_before):  # what stays open leads into a cycle
             break
-        resolved_before = resolved
-        hop = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("next_ptr"), F.col("dist").alias("next_dist"))
-        state = cut_lineage(
-            state.join(hop, "ptr", "left").select(
-                "node",
-                F.col("next_ptr").alias("ptr"),
-                (F.col("dist") + F.col("next_dist")).alias("dist"),
-                "is_root",
-            )
-        )
+        open_before = n_open
+        hop = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("next"), F.col("dist").alias("further"), F.col("done").alias("ends"))
+        moved = open_.join(hop, "ptr").select("node", F.col("next").alias("ptr"), (F.col("dist") + F.col("further")).alias("dist"), F.col("ends").alias("done"))
+        state = cut_lineage(state.where("done").unionByName(moved))
     else:
         raise RuntimeError(f"parent chains not resolved within {MAX_ROUNDS} rounds")
-    done = roots.withColumn("done", F.lit(True))
-    return state.join(done, "ptr", "left").select(
+    return state.select(
         F.col("node").alias(key),
         F.when(F.col("done"), F.col("ptr")).alias("top_id"),
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
     )
 
 
-def ancestor_closure(nodes: DataFrame, key: str = "Id", parent: str = "ParentId") -> DataFrame:
-    """Distinct ``(descendant, ancestor)`` pairs over parent links (a cycle member is its own ancestor)."""
-    edges = cut_lineage(_parent_edges(nodes, key, parent))
-    step = edges.select(F.col("child").alias("via"), F.col("parent").alias("ancestor"))
-    closure = edges.select(F.col("child").alias("descendant"), F.col("parent").alias("ancestor"))
-    delta = closure
-    for _ in range(MAX_CLOSURE_ROUNDS):
-        extended = (
-            delta.select("descendant", F.col("ancestor").alias("via"))
-            .join(step, "via")
-            .select("descendant", "ancestor")
-            .distinct()
-            .join(closure, ["descendant", "ancestor"], "left_anti")
-        )
-        delta = cut_lineage(extended)
-        if delta.isEmpty():
-            break
-        closure = cut_lineage(closure.unionByName(delta))
-    else:
-        raise RuntimeError(f"ancestors not complete within {MAX_CLOSURE_ROUNDS} rounds")
-    return closure
-
-
 def subtree_totals(nodes: DataFrame, value: str, key: str = "Id", parent: str = "ParentId") -> DataFrame:
     """``Id, n_descendants, subtree_revenue``: size and value sum of each node's subtree.
 
     The subtree holds the node and all nodes below it; members of a parent
-    cycle count once each.  Null values add nothing.
+    cycle share one subtree, in which each counts once.  Null values add nothing.
+
+    After k rounds a node's sums cover the nodes fewer than 2**k steps below it.
+    The next round adds the sums of the nodes exactly 2**k steps below.
     """
-    closure = ancestor_closure(nodes, key, parent)
-    values = nodes.select(F.col(key).alias("descendant"), F.col(value).alias("value"))
-    below = (
-        closure.where(F.col("descendant") != F.col("ancestor"))
-        .join(values, "descendant", "left")
-        .groupBy("ancestor")
-        .agg(F.count(F.lit(1)).alias("n_descendants"), F.sum("value").alias("below_value"))
-    )
-    return (
-        nodes.select(F.col(key).alias("ancestor"), F.col(value).alias("own_value"))
-        .join(below, "ancestor", "left")
-        .select(
-            F.col("ancestor").alias(key),
-            F.coalesce("n_descendants", F.lit(0)).cast("bigint").alias("n_descendants"),
-            (F.coalesce("own_value", F.lit(0.0)) + F.coalesce("below_value", F.lit(0.0))).alias("subtree_revenue"),
+    own = cut_lineage(nodes.select(F.col(key).alias("node"), F.lit(1).cast("long").alias("size"), F.coalesce(F.col(value), F.lit(0.0)).alias("total")))
+    edges = cut_lineage(_parent_edges(nodes, key, parent))
+    sums, up = own, edges.select(F.col("child").alias("node"), F.col("parent").alias("ptr"))
+    reached_before = None
+    for _ in range(MAX_ROUNDS):
+        reached = up.select(F.col("ptr").alias("node")).distinct()
+        n_reached = reached.count()
+        if n_reached in (0, reached_before):  # only cycles can be climbed for ever
+            break
+        reached_before = n_reached
+        below = up.join(sums, "node").groupBy(F.col("ptr").alias("node")).agg(F.sum("size").alias("more"), F.sum("total").alias("added"))
+        sums = cut_lineage(
+            sums.join(below, "node", "left").select(
+                "node",
+                (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"),
+                (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total"),
+            )
         )
-    )
+        up = cut_lineage(up.join(up.select(F.col("node").alias("ptr"), F.col("ptr").alias("next")), "ptr").select("node", F.col("next").alias("ptr")))
+    else:
+        raise RuntimeError(f"subtrees not summed within {MAX_ROUNDS} rounds")
+    if n_reached:
+        sums = _with_cycle_totals(own, sums, edges, cut_lineage(reached))
+    return sums.select(F.col("node").alias(key), (F.col("size") - 1).alias("n_descendants"), F.col("total").alias("subtree_revenue"))
+
+
+def _with_cycle_totals(own: DataFrame, sums: DataFrame, edges: DataFrame, cyclic: DataFrame) -> DataFrame:
+    """``sums`` with the rows of ``cyclic`` nodes replaced by the totals of their whole cycle and all below it."""
+    links = edges.join(cyclic.withColumnRenamed("node", "child"), "child", "left_semi")
+    found = link_components(links, "child", "parent")
+    cycles = cut_lineage(cyclic.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("cycle")))
+    apart = sums.join(cyclic, "node", "left_anti")
+    hanging = edges.join(cyclic.withColumnRenamed("node", "parent"), "parent", "left_semi").join(apart.withColumnRenamed("node", "child"), "child")
+    parts = own.join(cyclic, "node", "left_semi").unionByName(hanging.select(F.col("parent").alias("node"), "size", "total"))
+    by_node = parts.groupBy("node").agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
+    totals = by_node.join(cycles, "node").groupBy("cycle").agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
+    return apart.unionByName(cycles.join(totals, "cycle").select("node", "size", "total"))

@@ -66,6 +66,21 @@ def test_subtree_totals_match_brute_force(spark):
         assert got == brute_subtree(parents, values)
 
 
+def test_deep_chain_with_a_hot_parent_and_a_ring(spark):
+    parents = {f"c{i:03d}": f"c{i - 1:03d}" if i else None for i in range(100)}
+    parents |= {f"h{i:03d}": "c001" for i in range(200)}  # most nodes share one parent
+    parents |= {f"r{i}": f"r{(i + 1) % 7}" for i in range(7)} | {"t0": "r3", "t1": "t0", "t2": "t0"}
+    values = {node: float(i % 11) for i, node in enumerate(parents)}
+    nodes = spark.createDataFrame([(k, v, values[k]) for k, v in parents.items()], "Id string, ParentId string, AnnualRevenue double")
+    assert {r.Id: (r.n_descendants, r.subtree_revenue) for r in subtree_totals(nodes, "AnnualRevenue").collect()} == brute_subtree(parents, values)
+    assert {r.Id: (r.top_id, r.depth) for r in ultimate_parent(nodes).collect()} == brute_top(parents)
+
+
+def test_hierarchies_of_no_nodes_are_empty(spark):
+    nodes = spark.createDataFrame([], "Id string, ParentId string, AnnualRevenue double")
+    assert subtree_totals(nodes, "AnnualRevenue").isEmpty() and ultimate_parent(nodes).isEmpty()
+
+
 def test_connected_components_match_brute_force(spark):
     rng = random.Random(7)
     nodes = [f"c{i:03d}" for i in range(80)]
