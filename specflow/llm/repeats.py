@@ -35,6 +35,7 @@ NARROW_BAND = 3  # the same for frequent anchors: strings around one core differ
 PIECE_BYTES = 2 << 20  # text handled at a time
 GROUP_RUNS = 3_000  # runs whose strings are merged in one group on average
 SHARDS = 4  # transforms merged in one group
+HOT_RUNS = 1_000  # runs of which each holds this part of all copies, so there are no more of them
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -270,7 +271,13 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
     runs = spark.read.parquet(path)
     distinct = runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "end", "place")).alias("first"))
     distinct = cut_lineage(distinct)
-    whole = runs.join(distinct.where("copies > 1").select("run"), "run").select("id", "start", "end")
+    # A run with very many copies would gather them in one task; there are few such runs, so they go to the copies.
+    several = cut_lineage(distinct.where("copies > 1").select("anchor", "run", "copies"))
+    often_copied = F.col("copies") * HOT_RUNS >= several.agg(F.sum("copies")).scalar()
+    hot = F.broadcast(several.where(often_copied).select("anchor", "run", F.lit(True).alias("hot")))
+    marked = runs.join(hot, ["anchor", "run"], "left")
+    dealt = marked.where("hot is null").join(several.where(~often_copied).select("anchor", "run"), ["anchor", "run"])
+    whole = marked.where("hot").select("id", "start", "end").unionByName(dealt.select("id", "start", "end"))
 
     mixed = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.min("copies").alias("least")).where("runs > 1 and least = 1")
     open_ = distinct.join(mixed, "anchor").select("first.*", (F.col("copies") == 1).alias("open"), "runs")
