@@ -9,8 +9,9 @@ merging batches one by one, all at once or twice gives the same table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specflow.operators.versions import latest_by, live
@@ -44,17 +45,20 @@ def validity_intervals(versions: DataFrame) -> DataFrame:
     )
 
 
-def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``Id, change, modified_at``: inserts, updates and deletes from one snapshot to another."""
-    a = before.select("Id", F.col("modified_at").alias("before_at"))
-    b = after.select("Id", F.col("modified_at").alias("after_at"))
+def changes_between(versions: DataFrame, before: Column, after: Column, delivery: Sequence[str]) -> DataFrame:
+    """``Id, change, modified_at``: records inserted, updated or deleted from one state to another.
+
+    Each state is what the rows that meet its condition add up to: per Id the
+    greatest ``modified_at``, then the greatest ``delivery`` columns, deleted records
+    left out.  One grouping finds both, so the rows are read and shuffled once,
+    and only the newest of each task travel.
+    """
+    newest = F.struct("modified_at", *delivery, F.coalesce("IsDeleted", F.lit(False)).alias("deleted"))
+    states = versions.where(before | after).groupBy("Id").agg(F.max(F.when(before, newest)).alias("old"), F.max(F.when(after, newest)).alias("new"))
+    was, is_ = (F.coalesce(~F.col(f"{state}.deleted"), F.lit(False)) for state in ("old", "new"))
     change = (
-        F.when(F.col("before_at").isNull(), F.lit("insert"))
-        .when(F.col("after_at").isNull(), F.lit("delete"))
-        .when(~F.col("before_at").eqNullSafe(F.col("after_at")), F.lit("update"))
-    )
-    return (
-        a.join(b, "Id", "full_outer")
-        .select("Id", change.alias("change"), F.col("after_at").alias("modified_at"))
-        .where(F.col("change").isNotNull())
+        F.when(is_ & ~was, F.lit("insert"))
+        .when(was & ~is_, F.lit("delete"))
+        .when(was & is_ & ~F.col("old.modified_at").eqNullSafe(F.col("new.modified_at")), F.lit("update"))
     )
+    return states.select("Id", change.alias("change"), F.when(is_, F.col("new.modified_at")).alias("modified_at")).where("change is not null")

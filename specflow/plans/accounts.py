@@ -14,7 +14,7 @@ from specflow.operators.versions import live
 from specflow.plans.contacts import account_contact_counts, live_contacts
 from specflow.plans.sql_views import CURRENT_ACCOUNTS, CURRENT_CONTACTS, CURRENT_OPPORTUNITIES
 from specflow.session import cut_lineage, read_table
-from specflow.sources.objects import current_accounts, current_opportunities
+from specflow.sources.objects import current_accounts, current_opportunities, page_records
 
 ACCOUNT_COLUMNS = ("Id", "Name", "ParentId", "Industry", "Type", "AnnualRevenue", "NumberOfEmployees", "IsDeleted", "modified_at")
 
@@ -106,12 +106,8 @@ def account_change_capture(
     The state at a cutoff is the current live version of each Account among
     pages requested at or before it.
     """
-    frame = pages(spark, folder)
-
-    def state_at(cutoff: dt.datetime) -> DataFrame:
-        return live(current_accounts(frame.where(F.col("requested_at") <= F.lit(cutoff).cast("timestamp_ntz"))))
-
-    return changes_between(state_at(first), state_at(second))
+    by = lambda cutoff: F.col("requested_at") <= F.lit(cutoff).cast("timestamp_ntz")
+    return changes_between(page_records(pages(spark, folder), "Account"), by(first), by(second), ("requested_at", "page_id"))
 
 
 def account_ultimate_parent(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ def contact_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_change_capture(spark: SparkSession, folder: str, first_batch: int = 1000, second_batch: int = 2000) -> DataFrame:
     """Contacts inserted, updated or deleted between the states after two fetch batches."""
-    rows = versions(spark, folder)
-    return changes_between(snapshot(rows, max_batch=first_batch), snapshot(rows, max_batch=second_batch))
+    batch = F.col("batch_id")
+    return changes_between(versions(spark, folder), batch <= first_batch, batch <= second_batch, ("batch_id", "fetched_at"))
 
 
 def home_batch(instant: F.Column) -> F.Column:
@@ -95,32 +96,25 @@ def daily_contact_changes(spark: SparkSession, folder: str) -> DataFrame:
 def contact_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, empty texts and distinct values of every column of the raw deliveries.
 
-    One aggregation pass computes all columns' figures; distinct counts use
-    each column's own type, so structs compare as whole values.
+    Each column is read by itself and counted by value first, so neither wide rows
+    nor a frequent value's repeats are shuffled.  Structs compare as whole values.
     """
     raw = read_table(spark, folder, "contact_records")
-    text = {f.name for f in raw.schema.fields if f.dataType.typeName() == "string"}
-    metrics = [F.count(F.lit(1)).alias("n_rows")]
-    for name in raw.columns:
-        c = F.col(f"`{name}`")
-        metrics += [
-            F.count(F.when(c.isNull(), F.lit(1))).alias(f"{name}__null"),
-            (F.count(F.when(c == F.lit(""), F.lit(1))) if name in text else F.lit(0).cast("bigint")).alias(f"{name}__empty"),
-            F.count_distinct(c).alias(f"{name}__distinct"),
-        ]
-    wide = raw.agg(*metrics)
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(f"`{name}__null`").alias("n_null"),
-            F.col(f"`{name}__empty`").alias("n_empty"),
-            F.col(f"`{name}__distinct`").alias("n_distinct"),
+
+    def profile(field: T.StructField) -> DataFrame:
+        value, rows = F.col("value"), F.col("n")
+        is_empty = value == "" if isinstance(field.dataType, T.StringType) else F.lit(False)
+        total = lambda condition: F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
+        values = raw.select(F.col(f"`{field.name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            F.lit(field.name).alias("column_name"),
+            total(F.lit(True)).alias("n_rows"),
+            total(value.isNull()).alias("n_null"),
+            total(is_empty).alias("n_empty"),
+            F.count("value").alias("n_distinct"),
         )
-        for name in raw.columns
-    ]
-    return wide.select("n_rows", F.explode(F.array(*entries)).alias("e")).select(
-        "e.column_name", "n_rows", "e.n_null", "e.n_empty", "e.n_distinct"
-    )
+
+    return functools.reduce(DataFrame.unionByName, map(profile, raw.schema.fields))
 
 
 NOT_TRACKED = ("Id", "attributes", "CreatedDate", "LastModifiedDate", "batch_id", "fetched_at")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from specflow.functions.datetimes import api_date, api_instant
 from specflow.functions.text import as_text, normalize_email, normalize_phone, null_safe_length, prefix_text
-from specflow.functions.types import convert, legacy_target_type, target_type
+from specflow.functions.types import convert, ddl_type, legacy_target_type, spark_type, target_type
 
 
 def test_api_instant_applies_offsets(spark):
@@ -95,3 +95,9 @@ def test_convert_rounds_from_shortest_text_and_maps_booleans(spark):
     assert [r.d for r in rows] == [Decimal("1.01"), Decimal("10000000.00"), Decimal("0.00"), None]
     assert [r.b for r in rows] == [Decimal(1), Decimal(0), None, Decimal(1)]
     assert [r.s for r in rows] == [dt.datetime(1964, 9, 17), None, None, None]
+
+
+def test_incomplete_descriptions_lose_no_values():
+    assert spark_type("double", precision=0, scale=2) == T.DecimalType(38, 2)
+    assert ddl_type("double", None, None, 4) == "DECIMAL(38,4)"
+    assert ddl_type("string", 0, None, None) is None and ddl_type("string", 18, None, None) == "VARCHAR(18)"

@@ -47,8 +47,11 @@ def test_snapshots_and_changes(spark):
     early = snapshot(versions, max_batch=2)
     late = snapshot(versions, max_batch=6)
     assert {(r.Id, r.Name) for r in early.collect()} == {("c1", "v1"), ("c2", "x"), ("c3", "y")}
-    changes = {(r.Id, r.change) for r in changes_between(early, late).collect()}
-    assert changes == {("c1", "update"), ("c2", "delete")}
+    batch = F.col("batch_id")
+    changes = changes_between(versions, batch <= 2, batch <= 6, ("batch_id", "fetched_at")).collect()
+    assert {tuple(r) for r in changes} == {("c1", "update", t(3)), ("c2", "delete", None)}
+    first = changes_between(versions, batch <= 0, batch <= 4, ("batch_id", "fetched_at")).collect()
+    assert {tuple(r) for r in first} == {("c1", "insert", t(3)), ("c3", "insert", t(2))}
     as_of = snapshot(versions, as_of=t(2))
     assert {(r.Id, r.Name) for r in as_of.collect()} == {("c1", "v0-late"), ("c2", "x-late"), ("c3", "y")}
 
