@@ -59,6 +59,12 @@ def test_preview_rows_come_from_the_view(spark, sf001):
     assert len(preview) == 20 and all(tuple(r) in view for r in preview)
 
 
+def test_enriched_export_tells_empty_industries_from_missing_ones(spark, tmp_path):
+    rows = [("c1", "Ann", None, "a1", "One", ""), ("c2", "Bo", "", "a2", "Two", None), ("c3", "Cy", "c@x", "a3", "", "Oil/Gas = 1%"), ("c4", "Di", None, None, None, "007")]
+    back = exports.export_by_industry(spark.createDataFrame(rows, exports.ENRICHED_SCHEMA), str(tmp_path / "contacts"))
+    assert sorted(map(tuple, back.collect())) == rows
+
+
 def test_enriched_export_replaces_its_folder(spark, sf001, tmp_path):
     path = str(tmp_path / "by_industry")
     first = exports.contact_enriched_export(spark, sf001, path).count()

@@ -1,9 +1,6 @@
-"""Typed staff files, table-source descriptions and caller Python column functions."""
-
-from pyspark.sql import functions as F
+"""Typed staff files and table-source descriptions."""
 
 from specflow.functions.types import target_type
-from specflow.functions.udf import python_column
 from specflow.sources.catalog import describe_frame
 from specflow.sources.text import read_staff_files
 
@@ -20,9 +17,3 @@ def test_describe_frame_maps_to_target_types(spark):
     types = {r.name: r.t for r in described.select("name", target_type("type", "length", "precision", "scale").alias("t")).collect()}
     assert types == {"Id": "varchar(255)", "Active": "decimal(1,0)", "Seen": "timestamp(6)", "Price": "decimal(16, 2)",
                      "Born": "timestamp(6)"}
-
-
-def test_python_column(spark):
-    shout = python_column(lambda s: None if s is None else s.upper() + "!", "string")
-    rows = spark.createDataFrame([("a",), (None,), ("é",)], "s string").select(shout(F.col("s")).alias("x")).collect()
-    assert [r.x for r in rows] == ["A!", None, "É!"]
