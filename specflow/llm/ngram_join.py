@@ -18,7 +18,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specflow.llm.pairs import link_table
@@ -176,6 +176,15 @@ def tree_join(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(left) if left else np.zeros(0, np.int64), np.concatenate(right) if right else np.zeros(0, np.int64)
 
 
+def leader_links(parts: DataFrame) -> DataFrame:
+    """``id, leader`` for each ``id`` with a ``part`` that a smaller one has too; the leader is the smallest.
+
+    Parts are many times as many as documents, so they are shuffled only once.
+    """
+    so_far = Window.partitionBy("part").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return parts.select("id", F.first("id").over(so_far).alias("leader")).where("id != leader").distinct()
+
+
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_shingles, component_id, n_links`` for every document.
 
@@ -207,9 +216,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, k
     classes = described.where("size > 0").groupBy(*same_set).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     classes = cut_lineage(classes)
     parts = described.select("id", "parts").join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("parts").alias("part"))
-    leaders = parts.groupBy("part").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    near = parts.join(leaders, "part").where("id != leader").select("id", "leader").distinct()
-    families = cut_lineage(link_components(near, "id", "leader").select(F.col("node").alias("id"), F.col("component").alias("family")))
+    families = cut_lineage(link_components(leader_links(parts), "id", "leader").select(F.col("node").alias("id"), F.col("component").alias("family")))
 
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     cells = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))

@@ -76,7 +76,11 @@ class FactorisationMachine:
         self.weights = np.zeros(width, dtype=np.float32)
         self.factors = random.normal(0, 0.02, (width, rank)).astype(np.float32)
         if parts and len(set(labels)) > 1:
-            self.fit(np.concatenate([self.columns(*part) for part in parts]), labels.astype(np.float32), steps, decay)
+            x = np.empty((len(stats), width), dtype=np.float32)
+            for end in np.cumsum([len(own) for own, _ in parts]).tolist():
+                own = self.columns(*parts.pop(0))  # each part is let go once it is copied
+                x[end - len(own) : end] = own
+            self.fit(x, labels.astype(np.float32), steps, decay)
 
     @staticmethod
     def parts(texts: pa.Array) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -194,3 +195,19 @@ def test_pair_sum_identity():
     x = machine.columns(words, stats)
     every = [sum(float(a[i] * a[j] * (machine.factors[i] @ machine.factors[j])) for i in np.flatnonzero(a) for j in np.flatnonzero(a) if i < j) for a in x]
     assert machine.margin(x) == pytest.approx(every, abs=1e-4)
+
+
+def test_parts_of_ngram_sets_are_shuffled_once(spark):
+    parts = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (3, 8), (4, 8), (5, 9)], "id long, part long")
+    links = ngram_join.leader_links(parts)
+    assert {tuple(r) for r in links.collect()} == {(2, 1), (3, 1), (4, 3)}
+    assert links._jdf.queryExecution().sparkPlan().toString().count("LocalTableScan") + links._jdf.queryExecution().sparkPlan().toString().count("ExistingRDD") == 1
+
+
+def test_training_keeps_few_copies_of_its_features():
+    texts = [f"word{i} and word{i % 7} more" for i in range(3000)]
+    tracemalloc.start()
+    quality.FactorisationMachine(texts, np.arange(3000) % 2, rank=2, bins=12, steps=1, decay=1e-4, seed=7)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2.6 * 3000 * quality.WORD_COLUMNS * 4
