@@ -42,13 +42,15 @@ def _to_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | None) -
 
 def start_page_ingest(
     spark: SparkSession, landing: str, records_path: str, quarantine_path: str, checkpoint: str,
-    object_name: str = "Opportunity", files_per_trigger: int = 1, trigger: dict | None = None,
+    object_name: str = "Opportunity", files_per_trigger: int | None = 1, trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """Append one row per record of every readable landed page; quarantine the others.
 
-    Returns the two running queries (records and quarantine).
+    Returns the two running queries (records and quarantine).  Without
+    ``files_per_trigger`` a micro-batch takes all files that have landed.
     """
-    pages = spark.readStream.schema(PAGE_TABLE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    pages = spark.readStream.schema(PAGE_TABLE_SCHEMA).options(**limit).parquet(landing)
     parsed = P.object_pages(pages, object_name)
     records = P.records(parsed, keep=("page_id",)).select(*OPPORTUNITY_STREAM_COLUMNS)
     return [
@@ -73,12 +75,17 @@ def landed_file_name(path: F.Column) -> F.Column:
 
 
 def start_staff_ingest(
-    spark: SparkSession, landing: str, output_path: str, checkpoint: str, files_per_trigger: int = 1,
-    trigger: dict | None = None,
+    spark: SparkSession, landing: str, output_path: str, checkpoint: str, files_per_trigger: int | None = None,
+    trigger: dict | None = None, bytes_per_trigger: int = 1 << 30,
 ) -> StreamingQuery:
-    """Parse each staff file landing under ``landing`` once; rows keep file name and line number."""
+    """Parse each staff file landing under ``landing`` once; rows keep file name and line number.
+
+    Staff files are small and many, so unless ``files_per_trigger`` is given, a
+    micro-batch is bounded by the bytes of its files and not by their number.
+    """
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {"maxBytesPerTrigger": bytes_per_trigger}
     files = (
-        spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", files_per_trigger)
+        spark.readStream.format("text").option("wholetext", "true").options(**limit)
         .option("recursiveFileLookup", "true")
         .load(landing)
         .select(landed_file_name(F.col("_metadata.file_path")).alias("file_name"), "value")

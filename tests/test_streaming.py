@@ -136,3 +136,15 @@ def test_hourly_counts_do_not_depend_on_how_a_batch_is_split(spark, scratch):
         start_hourly_counts(spark, f"{scratch}/landing", f"{scratch}/ckpt{files}", table, files_per_trigger=files).awaitTermination()
         hours = {r.window_start for r in hourly_counts(spark, table).collect()}
         assert hours == {dt.datetime(2015, 1, 1, 1), dt.datetime(2015, 1, 4, 2), dt.datetime(2015, 1, 1, 5)}
+
+
+def test_many_staff_files_take_one_micro_batch(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/landing")
+    for i in range(12):
+        with open(f"{scratch}/landing/s{i:02}.csv", "w") as f:
+            f.write(f"{i},Ann,30\n")
+    start_staff_ingest(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 12
+    assert [name for name in os.listdir(f"{scratch}/ckpt/commits") if name.isdigit()] == ["0"]
