@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from specflow.functions.datetimes import api_instant
-from specflow.operators.state import ContactStateTable
+from specflow.operators.state import STATE_COLUMNS, ContactStateTable
 from specflow.sinks.tables import overwrite_partitions, quote_name
 from specflow.sources.objects import contact_versions
 from specflow.sources.pages import ADDRESS, ATTRIBUTES
@@ -38,13 +38,13 @@ CONTACT_RECORD_SCHEMA = T.StructType([
 ])
 
 
-def contact_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Contact rows from Parquet files landing in ``landing``, oldest file first."""
-    return (
-        spark.readStream.schema(CONTACT_RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+def contact_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Contact rows from Parquet files landing in ``landing``, oldest file first.
+
+    Without ``files_per_trigger`` a micro-batch takes all files that have landed.
+    """
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    return spark.readStream.schema(CONTACT_RECORD_SCHEMA).options(**limit).parquet(landing)
 
 
 # Default trigger: consume what has landed, then stop (a scheduled run).  Pass
@@ -53,21 +53,18 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def start_contact_upsert(
-    spark: SparkSession, landing: str, checkpoint: str, store: ContactStateTable, files_per_trigger: int = 1,
+    spark: SparkSession, landing: str, checkpoint: str, store: ContactStateTable, files_per_trigger: int | None = 1,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Merge every landed micro-batch into ``store`` (by default until the landed files are consumed)."""
     store.create()
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            store.merge(contact_versions(batch))
-        finally:
-            batch.unpersist()
+        store.merge(contact_versions(batch))
 
     return (
         contact_stream(spark, landing, files_per_trigger)
+        .select(*[c for c in STATE_COLUMNS if c != "modified_at"], "LastModifiedDate")
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
@@ -93,7 +90,7 @@ def _markers_before(markers: DataFrame, epoch_id: int) -> DataFrame:
 
 
 def start_hourly_counts(
-    spark: SparkSession, landing: str, checkpoint: str, table: str, files_per_trigger: int = 1,
+    spark: SparkSession, landing: str, checkpoint: str, table: str, files_per_trigger: int | None = 1,
     delay_hours: int = WATERMARK_DELAY_HOURS, trigger: dict | None = None, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Count modifications per UTC hour with a watermark of ``delay_hours``.
@@ -157,6 +154,7 @@ def start_hourly_counts(
 
     return (
         contact_stream(spark, landing, files_per_trigger)
+        .select("batch_id", "LastModifiedDate")
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))

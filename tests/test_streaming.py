@@ -148,3 +148,13 @@ def test_many_staff_files_take_one_micro_batch(spark, scratch):
     start_staff_ingest(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 12
     assert [name for name in os.listdir(f"{scratch}/ckpt/commits") if name.isdigit()] == ["0"]
+
+
+def test_upserts_take_all_landed_files_at_once_when_unlimited(spark, scratch):
+    import os
+
+    store = ContactStateTable(spark, "stream_case_unlimited")
+    land(spark, contact_rows(), f"{scratch}/landing")
+    start_contact_upsert(spark, f"{scratch}/landing", f"{scratch}/ckpt", store, files_per_trigger=None).awaitTermination()
+    assert sorted(r.Id for r in store.current().collect()) == ["c1", "c3", "c4", "c5"]
+    assert [name for name in os.listdir(f"{scratch}/ckpt/commits") if name.isdigit()] == ["0"]
