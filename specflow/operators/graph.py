@@ -3,7 +3,8 @@
 Every record of a key is linked to the key's smallest record, so the number of
 links follows the number of (record, key) pairs.  A hot key (one mailbox on a
 third of the rows) is pre-aggregated map-side, and its records are salted over
-several tasks when that smallest record is joined back to them.
+several tasks when that smallest record is joined back to them.  So are the
+records of a component that holds many of them when they get its size.
 """
 
 from __future__ import annotations
@@ -30,4 +31,5 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "Id", k
     labels = nodes.select(node).distinct().join(found, node, "left").select(node, F.coalesce("component", node).alias("label"))
     labels = cut_lineage(labels)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "component_size")
+    large = cut_lineage(hot_keys(labels, "label"))
+    return salted_join(labels, sizes, "label", "inner", large).select(node, F.col("label").alias("component"), "component_size")

@@ -1,5 +1,6 @@
 import random
 
+from specflow.operators import links
 from specflow.operators.links import link_components
 
 
@@ -41,3 +42,14 @@ def test_random_links_and_text_ids(spark):
 
 def test_no_links(spark):
     assert found(spark, []) == {}
+
+
+def test_links_of_a_busy_node_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(links, "HOT_LINKS", 100)
+    stars = spark.range(1, 1001).selectExpr("id AS high", "0L AS low")
+    assert links._busy_nodes(stars) == [0]
+    joined = links._with_hubs(stars, "low", spark.sql("SELECT 0L AS node, 0L AS hub"), [0])
+    assert joined.count() == 1000 and joined.select("salt").distinct().count() > links.SALTS // 2
+    pairs = stars.unionByName(spark.range(1001, 1400).selectExpr("id AS high", "id - 1000 AS low"))
+    found = link_components(pairs, "high", "low").collect()
+    assert {(r.node, r.component) for r in found} == {(i, 0) for i in range(1400)} and len(found) == 1400
