@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from json import JSONDecoder
 
 import pyarrow as pa
@@ -13,6 +13,7 @@ from specflow.sources import pages as P
 
 PAGE = ["object_name", "page_id"]
 BLANK = " \t\r\n"
+PAGE_ROWS = 16  # pages whose texts Python holds at a time
 _decode = JSONDecoder(strict=False).raw_decode
 
 
@@ -48,6 +49,13 @@ def cut_records(body: str, places: set[int]) -> str:
     return body
 
 
+def few_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of at most ``PAGE_ROWS``."""
+    for batch in batches:
+        for start in range(0, len(batch), PAGE_ROWS):
+            yield batch.slice(start, PAGE_ROWS)
+
+
 def purge_deleted(pages: DataFrame) -> DataFrame:
     """Readable pages without the records whose latest version is deleted: ``object_name, page_id, n_removed, n_kept, body``.
 
@@ -65,7 +73,7 @@ def purge_deleted(pages: DataFrame) -> DataFrame:
     counted = parsed.where("page is not null").select(*PAGE, "body", F.coalesce(F.size("page.records"), F.lit(0)).alias("n_records"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_pages(batches):
             found = batch.column("places").to_pylist()
             bodies = [cut_records(body, set(own)) if own else body for body, own in zip(batch.column("body").to_pylist(), found)]
             removed = [len(own or ()) for own in found]

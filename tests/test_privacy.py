@@ -2,7 +2,9 @@
 
 import json
 
-from specflow.operators.purge import cut_records, purge_deleted
+import pyarrow as pa
+
+from specflow.operators.purge import cut_records, few_pages, purge_deleted
 from specflow.plans.history import contact_field_history
 from specflow.plans.privacy import contact_masked_copy, purge_deleted_from_pages
 from specflow.sources.objects import contact_versions
@@ -92,3 +94,12 @@ def test_field_changes_lead_from_the_first_version_to_the_last(spark, data_dir):
             assert state[change.field] == old != new
             state[change.field] = new
         assert state == fields(own[times[-1]][1])
+
+
+def test_pages_are_cut_a_few_at_a_time(spark):
+    whole = pa.RecordBatch.from_pydict({"page_id": list(range(40))})
+    assert [len(part) for part in few_pages([whole])] == [16, 16, 8]
+    body = json.dumps({"records": [{"Id": "a", "IsDeleted": True}, {"Id": "b"}]})
+    pages = spark.range(40).coalesce(1).selectExpr("id AS page_id", "'Account' AS object_name", "timestamp_ntz'2015-01-01' AS requested_at", f"'{body}' AS body")
+    rows = purge_deleted(pages).collect()
+    assert len(rows) == 40 and {(r.n_removed, r.n_kept, r.body) for r in rows} == {(1, 1, '{"records": [{"Id": "b"}]}')}
