@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from specflow.session import few_rows_at_a_time
 from specflow.sources import pages as P
 from specflow.sources.text import parse_staff
 
@@ -53,10 +54,11 @@ def start_page_ingest(
     pages = spark.readStream.schema(PAGE_TABLE_SCHEMA).options(**limit).parquet(landing)
     parsed = P.object_pages(pages, object_name)
     records = P.records(parsed, keep=("page_id",)).select(*OPPORTUNITY_STREAM_COLUMNS)
-    return [
-        _to_files(records, records_path, f"{checkpoint}/records", trigger),
-        _to_files(P.unreadable(parsed), quarantine_path, f"{checkpoint}/quarantine", trigger),
-    ]
+    with few_rows_at_a_time(spark):
+        return [
+            _to_files(records, records_path, f"{checkpoint}/records", trigger),
+            _to_files(P.unreadable(parsed), quarantine_path, f"{checkpoint}/quarantine", trigger),
+        ]
 
 
 STAFF_STREAM_SCHEMA = T.StructType([

@@ -2,10 +2,13 @@
 
 import datetime as dt
 import json
+import tempfile
 
 from pyspark.sql import functions as F
 
 from specflow.operators.state import ContactStateTable
+from specflow.session import READ_ROWS
+from specflow.streaming import files
 from specflow.streaming.contacts import CONTACT_RECORD_SCHEMA, hourly_counts, start_contact_upsert, start_hourly_counts
 from specflow.streaming.files import start_page_ingest, start_staff_ingest
 
@@ -158,3 +161,11 @@ def test_upserts_take_all_landed_files_at_once_when_unlimited(spark, scratch):
     start_contact_upsert(spark, f"{scratch}/landing", f"{scratch}/ckpt", store, files_per_trigger=None).awaitTermination()
     assert sorted(r.Id for r in store.current().collect()) == ["c1", "c3", "c4", "c5"]
     assert [name for name in os.listdir(f"{scratch}/ckpt/commits") if name.isdigit()] == ["0"]
+
+
+def test_page_streams_read_few_rows_at_a_time(spark, scratch, monkeypatch):
+    before, during = spark.conf.get(READ_ROWS), []
+    monkeypatch.setattr(files, "_to_files", lambda *args: during.append(int(spark.conf.get(READ_ROWS))))
+    start_page_ingest(spark, tempfile.mkdtemp(dir=scratch), f"{scratch}/records", f"{scratch}/bad", f"{scratch}/ckpt")
+    assert len(during) == 2 and max(during) <= 100
+    assert spark.conf.get(READ_ROWS) == before
