@@ -267,17 +267,16 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
     # Most anchors occur once.  The others' runs are saved, which costs far less than saving all.
     common = cut_lineage(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"))
     path = new_work_path(spark, "runs")
-    runs.join(common, "anchor").write.parquet(path)
+    runs.join(common, "anchor", "left_semi").write.parquet(path)
     runs = spark.read.parquet(path)
     distinct = runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "end", "place")).alias("first"))
     distinct = cut_lineage(distinct)
     # A run with very many copies would gather them in one task; there are few such runs, so they go to the copies.
     several = cut_lineage(distinct.where("copies > 1").select("anchor", "run", "copies"))
     often_copied = F.col("copies") * HOT_RUNS >= several.agg(F.sum("copies")).scalar()
-    hot = F.broadcast(several.where(often_copied).select("anchor", "run", F.lit(True).alias("hot")))
-    marked = runs.join(hot, ["anchor", "run"], "left")
-    dealt = marked.where("hot is null").join(several.where(~often_copied).select("anchor", "run"), ["anchor", "run"])
-    whole = marked.where("hot").select("id", "start", "end").unionByName(dealt.select("id", "start", "end"))
+    hot = F.broadcast(several.where(often_copied))
+    dealt = runs.join(hot, ["anchor", "run"], "left_anti").join(several.where(~often_copied), ["anchor", "run"], "left_semi")
+    whole = runs.join(hot, ["anchor", "run"], "left_semi").unionByName(dealt).select("id", "start", "end")
 
     mixed = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.min("copies").alias("least")).where("runs > 1 and least = 1")
     open_ = distinct.join(mixed, "anchor").select("first.*", (F.col("copies") == 1).alias("open"), "runs")
