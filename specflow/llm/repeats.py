@@ -2,7 +2,8 @@
 
 Every window of the given length belongs to the run of neighbouring windows that
 share its anchor, a short string picked by hash.  Runs that occur twice as a
-whole need no closer look.  Where an anchor repeats within different runs, their
+whole need no closer look; copies that are read together are found on the spot,
+so a passage in very many texts is compared once for each batch of them.  Where an anchor repeats within different runs, their
 windows are matched byte by byte: bytes that all windows of a narrow band
 have in common become one symbol, each shard of the resulting strings gets its
 suffix array and Burrows-Wheeler transform, and the transforms are merged by
@@ -35,7 +36,6 @@ NARROW_BAND = 3  # the same for frequent anchors: strings around one core differ
 PIECE_BYTES = 2 << 20  # text handled at a time
 GROUP_RUNS = 3_000  # runs whose strings are merged in one group on average
 SHARDS = 4  # transforms merged in one group
-HOT_RUNS = 1_000  # runs of which each holds this part of all copies, so there are no more of them
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,6 +74,45 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     return owner[starts], starts, ends, anchors[starts], hashes[anchors[starts]], range_hashes(sums, starts, ends)
 
 
+def run_cutter(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut texts into runs, and return each different run of the texts read together once, with its number of copies.
+
+    ``stretches`` holds the spans of neighbouring runs that have copies among these
+    texts, beside the run that each span begins with.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text", PIECE_BYTES):
+                data, offsets = text_bytes(part.column("text"))
+                owner, starts, ends, anchors, anchor_hashes, run_hashes = window_runs(data, offsets, length)
+                starts, ends, anchors = starts - offsets[owner], ends - offsets[owner], anchors - offsets[owner]
+                order = np.lexsort((run_hashes, anchor_hashes))
+                fresh = np.ones(len(order), dtype=bool)
+                fresh[1:] = (np.diff(anchor_hashes[order]) != 0) | (np.diff(run_hashes[order]) != 0)
+                first = order[fresh]
+                code = np.empty(len(order), dtype=np.int64)
+                code[order] = np.cumsum(fresh) - 1
+                copies = np.bincount(code, minlength=len(first))
+                # Neighbouring runs of a text overlap, so those with copies make one span.
+                repeated = copies[code] > 1
+                joined = repeated[1:] & repeated[:-1] & (owner[1:] == owner[:-1])
+                opens, closes = repeated.copy(), repeated.copy()
+                opens[1:] &= ~joined
+                closes[:-1] &= ~joined
+                opens, closes = np.flatnonzero(opens), np.flatnonzero(closes)
+                by_run = np.argsort(code[opens], kind="stable")
+                opens, closes = opens[by_run], closes[by_run]
+                ids = part.column("id")
+                spans = pa.StructArray.from_arrays([ids.take(pa.array(owner[opens])), pa.array(starts[opens].astype(np.int32)), pa.array(ends[closes].astype(np.int32))], ["id", "start", "end"])
+                bounds = np.concatenate([[0], np.cumsum(np.bincount(code[opens], minlength=len(first)))])
+                columns = [ids.take(pa.array(owner[first])), *(pa.array(x[first].astype(np.int32)) for x in (starts, ends, anchors)), *(pa.array(x[first].view(np.int64)) for x in (anchor_hashes, run_hashes))]
+                columns += [pa.array(copies.astype(np.int64)), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), spans)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "end", "place", "anchor", "run", "copies", "stretches"])
+
+    return cut
+
+
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Suffix array by prefix doubling."""
     rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
@@ -255,28 +294,18 @@ def remove_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id",
     rows = documents.select(row_id.alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces(batch, "text", PIECE_BYTES):
-                data, offsets = text_bytes(part.column("text"))
-                owner, starts, ends, anchors, anchor_hashes, run_hashes = window_runs(data, offsets, length)
-                columns = [part.column("id").take(pa.array(owner)), *(pa.array((x - offsets[owner]).astype(np.int32)) for x in (starts, ends, anchors)), pa.array(anchor_hashes.view(np.int64)), pa.array(run_hashes.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "end", "place", "anchor", "run"])
-
-    runs = rows.where(F.octet_length("text") >= length).mapInArrow(cut, f"id {kind}, start int, end int, place int, anchor long, run long")
+    fields = f"id {kind}, start int, end int, place int, anchor long, run long, copies long, stretches array<struct<id: {kind}, start: int, end: int>>"
+    runs = rows.where(F.octet_length("text") >= length).mapInArrow(run_cutter(length), fields)
     # Most anchors occur once.  The others' runs are saved, which costs far less than saving all.
-    common = cut_lineage(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"))
+    common = cut_lineage(runs.groupBy("anchor").agg(F.sum("copies").alias("times")).where("times > 1").select("anchor"))
     path = new_work_path(spark, "runs")
     runs.join(common, "anchor", "left_semi").write.parquet(path)
     runs = spark.read.parquet(path)
-    distinct = runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "end", "place")).alias("first"))
+    distinct = runs.groupBy("anchor", "run").agg(F.sum("copies").alias("copies"), F.min(F.struct("id", "start", "end", "place")).alias("first"))
     distinct = cut_lineage(distinct)
-    # A run with very many copies would gather them in one task; there are few such runs, so they go to the copies.
-    several = cut_lineage(distinct.where("copies > 1").select("anchor", "run", "copies"))
-    often_copied = F.col("copies") * HOT_RUNS >= several.agg(F.sum("copies")).scalar()
-    hot = F.broadcast(several.where(often_copied))
-    dealt = runs.join(hot, ["anchor", "run"], "left_anti").join(several.where(~often_copied), ["anchor", "run"], "left_semi")
-    whole = runs.join(hot, ["anchor", "run"], "left_semi").unionByName(dealt).select("id", "start", "end")
+    # Copies read together are in the stretches; the others have theirs in texts read elsewhere.
+    apart = runs.where("copies = 1").join(distinct.where("copies > 1"), ["anchor", "run"], "left_semi")
+    whole = runs.select(F.inline("stretches")).unionByName(apart.select("id", "start", "end"))
 
     mixed = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.min("copies").alias("least")).where("runs > 1 and least = 1")
     open_ = distinct.join(mixed, "anchor").select("first.*", (F.col("copies") == 1).alias("open"), "runs")

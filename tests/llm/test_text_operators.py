@@ -142,6 +142,19 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch, frequent_runs):
     assert repeats.remove_repeats(documents(spark, []), digest=True).count() == 0
 
 
+@pytest.mark.parametrize("texts", [10, 1000])
+def test_copies_read_together_are_joined_once(texts):
+    random_ = random.Random(5)
+    passage = "".join(random_.choice("abcd ") for _ in range(1500))
+    batch = pa.RecordBatch.from_pydict({"id": list(range(texts)), "text": [passage] * texts})
+    rows = pa.Table.from_batches(repeats.run_cutter(200)([batch])).to_pylist()
+    alone = repeats.window_runs(np.frombuffer(passage.encode(), np.uint8), np.array([0, len(passage)]), 200)
+    assert len(rows) == len(alone[0])
+    assert {row["copies"] for row in rows} == {texts}
+    spans = [tuple(span.values()) for row in rows for span in row["stretches"]]
+    assert sorted(spans) == [(i, 0, len(passage)) for i in range(texts)]
+
+
 def test_repeated_and_missing_keys(spark):
     passage = "lorem ipsum dolor sit amet consectetur " * 6
     texts = [(1, passage), (1, passage), (1, passage + "y" * 500), (1, "short one"), (None, passage), (None, None), (4, passage + "tail")]
