op6_embedding_links: hash vectors side by side and settle shared buckets table by table

Symptom: Linking 51,282 vectors took 1392 s of Python CPU per GB of input, as much as all of the JVM's work.
Evidence: The stage that compares buckets ran 40 s with 9 s of JVM CPU, and the one that hashes vectors 18 s with 1 s. A profile showed the Hadamard transform adding numbers across short rows, and near pairs searching all bucket codes for the first one they share.
Fix: Vectors now stand side by side in the transform, so each step adds whole rows of memory; bucket codes are the same. The first shared bucket is sought table by table, where near pairs mostly meet at once.
Effect: at 0.6 GB of input CPU 281 -> 329 s, shuffle 1.52 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 3487 -> 1952 s, shuffle 32.33 -> 31.99 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 52 -> 43 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 1089 -> 446 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 72 -> 18 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -27,22 +27,24 @@ GROUP_ROWS = 20_000  # rows of all buckets that one group of rows holds on avera
 SMALL_BUCKET = 48  # up to this size, pairs of many buckets are compared together
 
 
-def hadamard(rows: np.ndarray) -> np.ndarray:
-    """Fast Walsh-Hadamard transform of each row; the row length must be a power of two."""
-    width, half = rows.shape[1], 1
+def hadamard(columns: np.ndarray) -> np.ndarray:
+    """Fast Walsh-Hadamard transform of each column; the column length must be a power of two.
+
+    Vectors stand side by side, so that each step adds whole rows of memory.
+    """
+    width, half = len(columns), 1
     while half < width:
-        rows = rows.reshape(len(rows), -1, 2, half)
-        rows = np.stack([rows[:, :, 0] + rows[:, :, 1], rows[:, :, 0] - rows[:, :, 1]], axis=2)
+        pairs = columns.reshape(-1, 2, half, columns.shape[1])
+        columns = np.stack([pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]], axis=1).reshape(width, -1)
         half *= 2
-        rows = rows.reshape(len(rows), width)
-    return rows / np.sqrt(width)
+    return columns / np.sqrt(width)
 
 
 def bucket_codes(rows: np.ndarray, tables: int, rotations: int, probes: int, seed: int = 7) -> np.ndarray:
-    """``tables * probes`` different bucket codes per unit row, ascending."""
+    """``probes`` different bucket codes per unit row and table, ascending within the table."""
     width = 1 << max(1, int(np.ceil(np.log2(rows.shape[1]))))
-    padded = np.zeros((len(rows), width))
-    padded[:, : rows.shape[1]] = rows
+    padded = np.zeros((width, len(rows)))
+    padded[: rows.shape[1]] = rows.T
     random = np.random.default_rng([seed, rows.shape[1]])
     codes = []
     for table in range(tables):
@@ -51,7 +53,8 @@ def bucket_codes(rows: np.ndarray, tables: int, rotations: int, probes: int, see
         for _ in range(rotations):
             turned = padded
             for _ in range(3):
-                turned = hadamard(turned * random.choice([-1.0, 1.0], width))
+                turned = hadamard(turned * random.choice([-1.0, 1.0], width)[:, None])
+            turned = np.ascontiguousarray(turned.T)
             options = np.argsort(-np.abs(turned), axis=1)[:, : min(4, width)]
             value = np.take_along_axis(turned, options, axis=1)
             size = np.abs(value)
@@ -60,20 +63,24 @@ def bucket_codes(rows: np.ndarray, tables: int, rotations: int, probes: int, see
             loss = (loss[:, :, None] + ((size[:, :1] - size) ** 2)[:, None, :]).reshape(len(rows), -1)
             keep = np.argsort(loss, axis=1, kind="stable")[:, :probes]
             best, loss = np.take_along_axis(best, keep, axis=1), np.take_along_axis(loss, keep, axis=1)
-        codes.append(best * tables + table)
-    return np.sort(np.concatenate(codes, axis=1), axis=1)
+        codes.append(np.sort(best * tables + table, axis=1))
+    return np.stack(codes, axis=1)
 
 
-def first_shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Smallest code that both ascending code rows hold, pair by pair; -1 without one."""
+def first_shared(codes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Code of the first bucket that the rows at ``left`` and ``right`` share, pair by pair; -1 without one.
+
+    Tables are taken in turn, and the smallest shared code of a table first.  Near
+    vectors mostly meet in the first table, so few pairs are left for the others.
+    """
     first = np.full(len(left), -1, dtype=np.int64)
     open_ = np.arange(len(left))
-    for column in range(left.shape[1]):
-        if not len(open_):
-            break
-        hit = (right[open_] == left[open_, column][:, None]).any(axis=1)
-        first[open_[hit]] = left[open_[hit], column]
-        open_ = open_[~hit]
+    for table in range(codes.shape[1]):
+        own, other = codes[left[open_], table], codes[right[open_], table]
+        for column in range(codes.shape[2]):
+            hit = (other == own[:, column, None]).any(axis=1)
+            first[open_[hit]] = own[hit, column]
+            own, other, open_ = own[~hit], other[~hit], open_[~hit]
     return first
 
 
@@ -132,7 +139,7 @@ def near_duplicates(table: DataFrame, least: float = 0.9, tables: int = 8, seed:
                 for start in range(0, len(part), 2048):
                     own = part.slice(start, 2048)
                     codes = bucket_codes(unit_rows(own.column("vector")), tables, rotations, probes, seed)
-                    codes = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * codes.shape[1], pa.int32()), pa.array(codes.ravel(), pa.int64()))
+                    codes = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * codes[0].size, pa.int32()), pa.array(codes.ravel(), pa.int64()))
                     yield pa.RecordBatch.from_arrays([own.column("id"), own.column("vector"), own.column("copies"), own.column("size"), codes], ["id", "vector", "copies", "size", "codes"])
 
     hashed = classes.select("id", "vector", "copies", F.size("vector").alias("size"))
@@ -152,14 +159,14 @@ def near_duplicates(table: DataFrame, least: float = 0.9, tables: int = 8, seed:
     def compare(own: pa.Table) -> pa.Table:
         own = own.sort_by([("code", "ascending"), ("row", "ascending"), ("column", "ascending"), ("id", "ascending")])
         rows = unit_rows(own.column("vector").combine_chunks())
-        codes = own.column("codes").combine_chunks().flatten().to_numpy().reshape(len(own), -1)
+        codes = own.column("codes").combine_chunks().flatten().to_numpy().reshape(len(own), tables, -1)
         code = own.column("code").to_numpy()
         low, high, block = (own.column(c).to_numpy() for c in ("row", "column", "block"))
         starts = np.flatnonzero(np.concatenate([[True], (code[1:] != code[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])]))
         pairs = []
         for a, b in bucket_pairs(rows, np.append(starts, len(own)), block == high, (low != high)[starts], least):
             for x, y in zip(np.array_split(a, len(a) // 100_000 + 1), np.array_split(b, len(b) // 100_000 + 1)):
-                counted = first_shared(codes[x], codes[y]) == code[x]  # a pair counts in the first bucket that both share
+                counted = first_shared(codes, x, y) == code[x]  # a pair counts in the first bucket that both share
                 pairs.append((x[counted], y[counted]))
         a, b = (np.concatenate(x) for x in zip(*pairs))
         return link_table(own.column("id").combine_chunks(), own.column("copies").to_numpy(), a, b)

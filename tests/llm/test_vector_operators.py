@@ -42,6 +42,23 @@ def test_duplicates_equal_brute_force(spark, monkeypatch):
     assert embedding_links.near_duplicates(vectors(spark, [])).count() == 0
 
 
+def test_transform_and_shared_buckets_equal_their_definitions():
+    random = np.random.default_rng(3)
+    rows = random.normal(size=(20, 8))
+    matrix = np.array([[(-1) ** (i & j).bit_count() for j in range(8)] for i in range(8)]) / np.sqrt(8)
+    assert np.allclose(embedding_links.hadamard(rows.T), matrix @ rows.T)
+    codes = embedding_links.bucket_codes(rows / np.linalg.norm(rows, axis=1, keepdims=True), tables=3, rotations=2, probes=4)
+    assert codes.shape == (20, 3, 4) and (np.diff(codes, axis=2) > 0).all()
+    left, right = np.triu_indices(20, 1)
+    expected = []
+    for a, b in zip(codes[left], codes[right]):
+        shared = [min(set(own) & set(other)) for own, other in zip(a.tolist(), b.tolist()) if set(own) & set(other)]
+        expected.append(shared[0] if shared else -1)
+    assert embedding_links.first_shared(codes, left, right).tolist() == expected
+    assert embedding_links.first_shared(codes, right, left).tolist() == expected  # a pair counts once, whichever row comes first
+    assert len(set(expected)) > 5 and -1 in expected
+
+
 def test_neighbours_reach_recall(spark):
     rows = made_up(4, [1] * 300 + [40] * 30)
     score = cosines(rows)
