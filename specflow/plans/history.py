contact_field_history: shuffle deliveries once, by record

Symptom: The audit trail of Contact fields shuffled 460 MB for an input of 0.07 GB.
Evidence: Deliveries were dealt by record and instant to drop repeats (155 MB), then again by record to compare versions (306 MB), the second time with a list of named values per row.
Fix: Deliveries are dealt by record before repeats are dropped. Versions are then compared in the same task, and the lists of values no longer travel. Repeats within one read task now travel too, as they are dropped after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 568 -> 444 s, shuffle 4.66 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 369 -> 176 MB; at 6 GB of input CPU 2096 -> 1539 s, shuffle 28.18 -> 9.28 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.33 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 570 -> 143 MB; with hot keys, at 1 GB of input CPU 528 -> 434 s, shuffle 4.66 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 369 -> 176 MB.

@@ -127,7 +127,9 @@ def contact_field_history(spark: SparkSession, folder: str) -> DataFrame:
     address count as fields of their own; numbers are kept as numbers.
     """
     delivered = read_table(spark, folder, "contact_records")
-    versions = latest_by(contact_versions(delivered).where("modified_at is not null"), ["Id", "modified_at"], contact_order()[1:])
+    # Dealt by record once: repeats are dropped and versions compared where the rows then are.
+    by_record = contact_versions(delivered).where("modified_at is not null").repartition("Id")
+    versions = latest_by(by_record, ["Id", "modified_at"], contact_order()[1:])
     values = {}
     for field in delivered.schema.fields:
         if isinstance(field.dataType, T.StructType) and field.name not in NOT_TRACKED:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from specflow.operators.history import changes_between, snapshot, validity_intervals
 from specflow.operators.state import ContactStateTable
+from specflow.plans.history import contact_field_history
 
 COLUMNS = "Id string, AccountId string, Name string, Email string, Phone string, Score__c double, IsDeleted boolean, " \
           "modified_at timestamp_ntz, batch_id bigint, fetched_at timestamp_ntz"
@@ -107,3 +108,44 @@ def test_interrupted_writes_lose_nothing(spark, monkeypatch):
     store.merge(versions("c3"))  # the batch comes again and completes the compaction
     assert ids() == ["c1", "c3"]
     assert spark.table("crash_case").where("generation = 3").count() == 3  # one row per record, the deleted one too
+
+
+DELIVERED = "Id string, attributes struct<type: string>, Name string, Email string, Score__c double, MailingAddress struct<city: string, state: string>, " \
+            "LastModifiedDate string, IsDeleted boolean, batch_id bigint, fetched_at timestamp_ntz"
+
+
+def delivered(spark, folder, rows):
+    spark.createDataFrame(rows, DELIVERED).repartition(3).write.parquet(f"{folder}/contact_records.parquet")
+
+
+def exchanges(df):
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange " in line]
+
+
+def test_field_history_shuffles_deliveries_once(spark, scratch):
+    at = "2015-01-0{}T10:00:00.000+0000".format
+    rows = [
+        ("c1", None, "old", None, 1.0, None, at(1), False, 1, t(1)),
+        ("c1", None, "old", None, 1.0, None, at(1), False, 1, t(1)),  # exact repeat
+        ("c1", None, "lost", "x", 5.0, None, at(2), False, 2, t(2)),  # the same version came again in a later batch
+        ("c1", None, "new", "", 1.0, ("Ulm", None), "2015-01-02T12:00:00.000+0200", False, 3, t(3)),
+        ("c1", None, "new", None, float("nan"), (None, None), at(3), True, 4, t(4)),
+        ("c1", None, "unreadable", None, None, None, "yesterday", False, 5, t(5)),
+        ("c2", None, "single", None, None, None, at(1), False, 1, t(1)),
+        (None, None, "a", None, float("nan"), None, at(1), None, 1, t(1)),
+        (None, None, "b", None, float("nan"), None, at(2), None, 1, t(1)),
+    ]
+    delivered(spark, scratch, rows)
+    history = contact_field_history(spark, scratch)
+    assert len(exchanges(history)) == 1
+    second, third = (dt.datetime(2015, 1, day, 10) for day in (2, 3))
+    assert sorted((tuple(row) for row in history.collect()), key=str) == sorted([
+        ("c1", second, "Name", "old", "new", None, None),
+        ("c1", second, "Email", None, "", None, None),
+        ("c1", second, "MailingAddress.city", None, "Ulm", None, None),
+        ("c1", third, "Email", "", None, None, None),
+        ("c1", third, "Score__c", None, None, 1.0, pytest.approx(float("nan"), nan_ok=True)),
+        ("c1", third, "MailingAddress.city", "Ulm", None, None, None),
+        ("c1", third, "IsDeleted", "False", "True", None, None),
+        (None, second, "Name", "a", "b", None, None),
+    ], key=str)
