batch_delivery_stats: shuffle a hash of each row instead of the whole row

Symptom: The delivery figures per batch shuffled 219 MB for an input of 0.07 GB.
Evidence: 198 MB of it were whole rows, grouped only to count exact repeats.
Fix: Rows are told apart by a 128-bit hash of all columns, within one batch and record id. Nulls are part of the hash, so the same values in other columns count as another row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 286 -> 248 s, shuffle 2.23 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 997 -> 704 s, shuffle 13.40 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.95 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 224 -> 274 s, shuffle 2.26 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -58,14 +58,24 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return late.groupBy("batch_id").agg(F.count(F.lit(1)).alias("late_rows"), F.max("lag").alias("max_lag"))
 
 
+def with_parts(value: F.Column, kind: T.DataType) -> list[F.Column]:
+    """A value and, for a struct, all values inside it."""
+    parts = kind.fields if isinstance(kind, T.StructType) else []
+    return [value, *(inner for part in parts for inner in with_parts(value[part.name], part.dataType))]
+
+
 def batch_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: rows, distinct ids, exact repeats, deletions, first and last fetch.
 
-    Whole rows are grouped once (a single shuffle); every per-batch figure is
-    then a cheap aggregate over those groups.
+    Repeats are rows of one record in one batch with the same 128-bit hash of all
+    columns, so that only the hash is shuffled and not the whole row.  Hashes pass
+    over nulls; which values are null is hashed too, to tell such rows apart.
     """
     raw = read_table(spark, folder, "contact_records")
-    whole = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    nulls = [value.isNull() for field in raw.schema.fields for value in with_parts(F.col(f"`{field.name}`"), field.dataType)]
+    prints = [F.xxhash64(F.lit(seed), *raw.columns, *nulls).alias(f"print_{seed}") for seed in (1, 2)]
+    rows = raw.select("batch_id", "Id", "IsDeleted", "fetched_at", *prints)
+    whole = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
     return whole.groupBy("batch_id").agg(
         F.sum("copies").alias("n_rows"),
         F.count_distinct("Id").alias("n_ids"),

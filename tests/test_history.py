@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from specflow.operators.history import changes_between, snapshot, validity_intervals
 from specflow.operators.state import ContactStateTable
-from specflow.plans.history import contact_field_history
+from specflow.plans.history import batch_delivery_stats, contact_field_history
 
 COLUMNS = "Id string, AccountId string, Name string, Email string, Phone string, Score__c double, IsDeleted boolean, " \
           "modified_at timestamp_ntz, batch_id bigint, fetched_at timestamp_ntz"
@@ -149,3 +149,27 @@ def test_field_history_shuffles_deliveries_once(spark, scratch):
         ("c1", third, "IsDeleted", "False", "True", None, None),
         (None, second, "Name", "a", "b", None, None),
     ], key=str)
+
+
+def test_delivery_stats_tell_rows_apart_without_shuffling_them(spark, scratch):
+    same = ("c1", ("Contact",), "n", None, 0.0, None, "x", True, 1, t(1))
+    rows = [
+        same,
+        same,
+        (*same[:4], -0.0, *same[5:]),  # zeros are equal whatever their sign
+        (*same[:2], None, "n", *same[4:]),  # the same values in other columns
+        (*same[:5], (None, None), *same[6:]),  # an address without values is not a missing one
+        (*same[:5], ("Ulm", None), *same[6:]),
+        (*same[:5], (None, "Ulm"), *same[6:]),
+        (None, *same[1:7], None, 1, t(3)),
+        (None, *same[1:7], None, 1, t(3)),
+        ("c1", None, "n", None, float("nan"), None, "x", False, 2, t(2)),
+        ("c1", None, "n", None, float("nan"), None, "x", False, 2, t(2)),
+        ("c2", None, "n", None, None, None, "x", False, None, t(2)),
+    ]
+    delivered(spark, scratch, rows)
+    stats = batch_delivery_stats(spark, scratch)
+    assert exchanges(stats) and not [line for line in exchanges(stats) if "Name" in line or "MailingAddress" in line]
+    assert {tuple(row) for row in stats.collect()} == {
+        (1, 9, 1, 3, 7, t(1), t(3)), (2, 2, 1, 1, 0, t(2), t(2)), (None, 1, 1, 0, 0, t(2), t(2)),
+    }
